@@ -154,7 +154,7 @@ def latest_feed_orders(feed_rows: DataFrame) -> DataFrame:
     partially in every task, so an order re-sent many times never gathers its
     copies in one task.  Rows without an order id are dropped.
     """
-    ranked = F.struct(*LINE_META, *[c for c in ORDER_COLUMNS if c != "order_id"])
+    ranked = F.struct("arrived_at", "file_name", "line_no", *[c for c in ORDER_COLUMNS if c != "order_id"])
     latest = (
         feed_rows.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
