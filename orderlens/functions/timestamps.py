@@ -56,6 +56,18 @@ _STRICT = (
 _LENIENT = r"^\s*(\d{1,9})-\s*(\d{1,9})-\s*(\d{1,9})T\s*(\d{1,9}):\s*(\d{1,9}):\s*(\d{1,9})\.\s*(\d{1,9})(Z|[+-]\d{2}:\d{2})"
 
 
+def _groups(text: Column, pattern: str, n: int) -> tuple[Column, list[Column]]:
+    """Whether ``pattern`` matches at the start of ``text``, and its ``n`` groups ('' if unset).
+
+    One ``rlike`` and one ``regexp_replace`` per row, instead of one regex
+    match per group.
+    """
+    matched = text.rlike(pattern)
+    joined = F.regexp_replace(text, pattern + r"(?s:.*)$", "|".join(f"${i}" for i in range(1, n + 1)))
+    parts = F.split(joined, r"\|")
+    return matched, [F.get(parts, i) for i in range(n)]
+
+
 def _offset_seconds(zone: Column) -> Column:
     sign = F.when(zone.substr(1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh = zone.substr(2, 2).try_cast("int")
@@ -70,12 +82,10 @@ def _zone_ok(zone: Column, max_hours: int) -> Column:
 
 
 def _lenient(text: Column) -> Column:
-    g = [F.regexp_extract(text, _LENIENT, i) for i in range(1, 9)]
+    matched, g = _groups(text, _LENIENT, 8)
     y, mo, d, h, mi, s, frac = (x.try_cast("bigint") for x in g[:7])
     zone = g[7]
-    plausible = (
-        F.regexp_extract(text, _LENIENT, 0) != ""
-    ) & y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & _zone_ok(zone, 23)
+    plausible = matched & y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & _zone_ok(zone, 23)
     first_of_month = F.add_months(
         F.make_date(F.when(plausible, y).cast("int"), F.lit(1), F.lit(1)),
         F.when(plausible, mo - 1).cast("int"),
@@ -93,9 +103,8 @@ def _lenient(text: Column) -> Column:
 
 
 def _strict(text: Column) -> Column:
-    g = [F.regexp_extract(text, _STRICT, i) for i in range(1, 9)]
+    matched, g = _groups(text, _STRICT, 8)
     y, mo, d, h, mi, s, frac, zone = g
-    matched = F.regexp_extract(text, _STRICT, 0) != ""
     has_time = h != ""
     fraction = F.rpad(frac.substr(1, 6), 6, "0")
     seconds = F.when(has_time, F.concat(s, F.lit("."), fraction)).otherwise(F.lit("0")).try_cast(

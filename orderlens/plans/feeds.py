@@ -32,6 +32,8 @@ from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from orderlens.sources.files import typed_orders, typed_payments
 
 LINE_KEYS = ("file_name", "line_no")
+# Largest list of file names joined by broadcast (about 100 bytes per name).
+MAX_BROADCAST_FILE_NAMES = 200_000
 LINE_META = ("file_name", "line_no", "arrived_at")
 
 
@@ -214,7 +216,11 @@ def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str)
     n_files = new_files.count()
     if n_files == 0:
         return 0
-    fresh = lines.join(new_files, "file_name", "left_semi")
+    # One file can hold a large share of all lines, so the lines are not
+    # shuffled by file name: the list of new names is broadcast when its
+    # counted size allows it.
+    names = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILE_NAMES else new_files
+    fresh = lines.join(names, "file_name", "left_semi")
     rows = parse_payment_lines(fresh).withColumn("source_file", F.col("file_name")).select(
         *PAYMENT_COLUMNS, "source_file"
     )
