@@ -226,3 +226,53 @@ def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str)
     )
     write_per_file(rows, store_path)
     return n_files
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """One row per file: ``file_name``, ``arrived_at``, ``line_count`` and a content fingerprint.
+
+    The fingerprint is a pair of sums of per-line hashes of (line number,
+    text), so it depends on every line and its position; sums aggregate
+    partially, so even a very large file is summarised without gathering its
+    lines in one task.
+    """
+    h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("second"), "line", "line_no").cast("decimal(38,0)")
+    return lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(h1).alias("_h1"),
+        F.sum(h2).alias("_h2"),
+    )
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Files whose content repeats an earlier file delivered under another name.
+
+    For every group of files with identical content, the first to arrive
+    (then the smallest name) is the original; each other member is listed
+    with ``original_file`` and both arrival times.  Loading both would double
+    their rows, so this is what a loader consults before trusting a rename.
+    """
+    prints = file_fingerprints(lines)
+    key = ["line_count", "_h1", "_h2"]
+    originals = prints.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_name")).alias("first"))
+    return (
+        prints.join(originals, key)
+        .where(F.col("file_name") != F.col("first.file_name"))
+        .select(
+            "file_name",
+            "arrived_at",
+            F.col("first.file_name").alias("original_file"),
+            F.col("first.arrived_at").alias("original_arrived_at"),
+            "line_count",
+        )
+    )
+
+
+def redelivered_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-deliveries in both feeds, tagged ``orders`` or ``payments``."""
+    orders = redelivered_files(tables.order_feed_lines(spark, tables_dir)).withColumn("feed", F.lit("orders"))
+    payments = redelivered_files(tables.payment_feed_lines(spark, tables_dir)).withColumn("feed", F.lit("payments"))
+    cols = ["feed", "file_name", "arrived_at", "original_file", "original_arrived_at", "line_count"]
+    return orders.select(*cols).unionByName(payments.select(*cols))
