@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans.report import declined_legitimate_report
+from orderlens.plans.report import balanced_declined_legitimate_report
 from orderlens.sources.files import read_orders, read_payments, write_report
 
 
@@ -27,14 +27,15 @@ def run_report_job(
 
     Reads the order CSV files and payment JSON Lines files with their fixed
     schemas, writes the sorted report to ``output_path`` as Parquet, replacing
-    earlier output, and returns the number of rows written.  The inputs are
-    scanned once: the row count is observed during the write.  A rerun after a
+    earlier output, and returns the number of rows written.  Hot order ids are
+    found first (small jobs over the key columns) and spread over several join
+    tasks; the row count is observed during the write, not counted apart.  A rerun after a
     stopped or failed run replaces whatever the folder holds with one full
     report.
     """
     orders = read_orders(spark, orders_path, sep=sep)
     payments = read_payments(spark, payments_path)
-    report = declined_legitimate_report(orders, payments, year=year)
+    report = balanced_declined_legitimate_report(orders, payments, year=year)
     return write_report(report, output_path)
 
 

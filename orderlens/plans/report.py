@@ -22,6 +22,7 @@ from orderlens.functions.timestamps import utc_year
 from orderlens.operators.filters import orders_in_year, payments_by_outcome
 from orderlens.operators.joins import orders_join_payments
 from orderlens.operators.ordering import sort_report
+from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join
 from orderlens.schemas import REPORT_COLUMNS, REPORT_SORT_KEYS
 
 _SPREAD = "_payment_row"
@@ -41,6 +42,30 @@ def _report_payments(payments: DataFrame, approved: bool, is_fraud: bool, spread
     return p.withColumn(_SPREAD, F.monotonically_increasing_id()) if spread else p
 
 
+def _pairs(o: DataFrame, p: DataFrame, hot_keys: HotKeys | None) -> DataFrame:
+    if hot_keys:
+        return salted_inner_join(o, p, "order_id", hot_keys, right_row_id=_SPREAD)
+    return orders_join_payments(o, p)
+
+
+def report_hot_keys(
+    orders: DataFrame,
+    payments: DataFrame,
+    year: int | None = 2025,
+    approved: bool = False,
+    is_fraud: bool = False,
+    time_zone: str = "UTC",
+) -> HotKeys:
+    """Order ids that would overload a join task among the rows a report joins.
+
+    Runs small Spark jobs over the key columns of the filtered inputs (all
+    years when ``year`` is None); pass the result as ``hot_keys``.
+    """
+    o = orders if year is None else orders_in_year(orders, year, time_zone)
+    p = payments_by_outcome(payments, approved, is_fraud)
+    return find_hot_keys(o.select("order_id"), p.select("order_id"), "order_id")
+
+
 def payment_outcome_report(
     orders: DataFrame,
     payments: DataFrame,
@@ -49,6 +74,7 @@ def payment_outcome_report(
     is_fraud: bool = False,
     time_zone: str = "UTC",
     ordered: bool = True,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Orders of ``year`` paired with each payment of the given status and verdict.
 
@@ -60,10 +86,13 @@ def payment_outcome_report(
     With ``ordered`` the rows are sorted by state, payment method and creation
     time, then order id and total, ascending with NULLs first and text in byte
     order.  ``time_zone`` decides which instants belong to ``year``.
+
+    ``hot_keys`` (from ``report_hot_keys``) spreads hot order ids over several
+    join tasks; without it Spark's adaptive skew-join handling applies.
     """
     o = _report_orders(orders, year, time_zone)
-    p = _report_payments(payments, approved, is_fraud, spread=ordered)
-    joined = orders_join_payments(o, p)
+    p = _report_payments(payments, approved, is_fraud, spread=ordered or bool(hot_keys))
+    joined = _pairs(o, p, hot_keys)
     if not ordered:
         return joined.select(*REPORT_COLUMNS)
     return sort_report(joined.select(*REPORT_COLUMNS, _SPREAD), REPORT_SORT_KEYS, spread=_SPREAD)
@@ -75,14 +104,32 @@ def declined_legitimate_report(
     year: int = 2025,
     time_zone: str = "UTC",
     ordered: bool = True,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Orders of ``year`` with each of their declined-but-legitimate attempts."""
     return payment_outcome_report(
-        orders, payments, year=year, approved=False, is_fraud=False, time_zone=time_zone, ordered=ordered
+        orders,
+        payments,
+        year=year,
+        approved=False,
+        is_fraud=False,
+        time_zone=time_zone,
+        ordered=ordered,
+        hot_keys=hot_keys,
     )
 
 
-def declined_legitimate_report_by_year(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def balanced_declined_legitimate_report(
+    orders: DataFrame, payments: DataFrame, year: int = 2025, time_zone: str = "UTC", ordered: bool = True
+) -> DataFrame:
+    """``declined_legitimate_report`` with hot order ids found first and spread (runs small jobs)."""
+    hot = report_hot_keys(orders, payments, year=year, time_zone=time_zone)
+    return declined_legitimate_report(orders, payments, year=year, time_zone=time_zone, ordered=ordered, hot_keys=hot)
+
+
+def declined_legitimate_report_by_year(
+    orders: DataFrame, payments: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """The declined-but-legitimate report for every calendar year at once.
 
     ``report_year`` is the UTC year of ``created_at``; orders without a
@@ -96,5 +143,5 @@ def declined_legitimate_report_by_year(orders: DataFrame, payments: DataFrame) -
         "created_at",
         order_total().alias("total_amount"),
     )
-    p = _report_payments(payments, approved=False, is_fraud=False, spread=False)
-    return orders_join_payments(o, p).select("report_year", *REPORT_COLUMNS)
+    p = _report_payments(payments, approved=False, is_fraud=False, spread=bool(hot_keys))
+    return _pairs(o, p, hot_keys).select("report_year", *REPORT_COLUMNS)

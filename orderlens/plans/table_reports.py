@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import tables
 from orderlens.functions.fraud import fraud_check_columns
 from orderlens.functions.money import ORDER_TOTAL_SQL, order_total
-from orderlens.operators import aggregates, filters, joins, ordering
+from orderlens.operators import aggregates, filters, ordering, skew
 from orderlens.plans import report
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS, REPORT_SORT_KEYS
 
@@ -91,9 +91,10 @@ DECLINED_LEGITIMATE_PAYMENTS_SQL = (
 
 
 def orders_join_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order row paired with every payment row of the same order id."""
+    """Every order row paired with every payment row of the same order id (hot ids spread)."""
     orders, payments = _both(spark, tables_dir)
-    return joins.orders_join_payments(orders, payments).select(*ORDER_COLUMNS, *PAYMENT_COLUMNS[1:])
+    hot = skew.find_hot_keys(orders.select("order_id"), payments.select("order_id"), "order_id")
+    return skew.salted_inner_join(orders, payments, "order_id", hot).select(*ORDER_COLUMNS, *PAYMENT_COLUMNS[1:])
 
 
 ORDERS_JOIN_PAYMENTS_SQL = (
@@ -118,7 +119,7 @@ FRAUD_CHECK_FIELDS_SQL = (
 def declined_legitimate_report(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     """The flagship report: orders of ``year`` with their declined-but-legitimate attempts, sorted."""
     orders, payments = _both(spark, tables_dir)
-    return report.declined_legitimate_report(orders, payments, year=year)
+    return report.balanced_declined_legitimate_report(orders, payments, year=year)
 
 
 DECLINED_LEGITIMATE_REPORT_SQL = DECLINED_LEGITIMATE_REPORT_ROWS_SQL + " ORDER BY " + REPORT_ORDER_SQL
@@ -133,7 +134,10 @@ def payment_outcome_report(
 ) -> DataFrame:
     """The report with its three settings; by default declined attempts judged fraudulent in 2024."""
     orders, payments = _both(spark, tables_dir)
-    return report.payment_outcome_report(orders, payments, year=year, approved=approved, is_fraud=is_fraud)
+    hot = report.report_hot_keys(orders, payments, year=year, approved=approved, is_fraud=is_fraud)
+    return report.payment_outcome_report(
+        orders, payments, year=year, approved=approved, is_fraud=is_fraud, hot_keys=hot
+    )
 
 
 PAYMENT_OUTCOME_REPORT_SQL = (
@@ -153,7 +157,7 @@ def declined_legitimate_report_local_time(
 ) -> DataFrame:
     """The report with the order's year read in Brazil's official time zone (unordered)."""
     orders, payments = _both(spark, tables_dir)
-    return report.declined_legitimate_report(orders, payments, year=year, time_zone=time_zone, ordered=False)
+    return report.balanced_declined_legitimate_report(orders, payments, year=year, time_zone=time_zone, ordered=False)
 
 
 DECLINED_LEGITIMATE_REPORT_LOCAL_TIME_SQL = PAYMENT_OUTCOME_REPORT_SQL_TEMPLATE.format(
@@ -166,7 +170,7 @@ DECLINED_LEGITIMATE_REPORT_LOCAL_TIME_SQL = PAYMENT_OUTCOME_REPORT_SQL_TEMPLATE.
 
 def _unordered_report(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
     orders, payments = _both(spark, tables_dir)
-    return report.declined_legitimate_report(orders, payments, year=year, ordered=False)
+    return report.balanced_declined_legitimate_report(orders, payments, year=year, ordered=False)
 
 
 def report_row_count(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
