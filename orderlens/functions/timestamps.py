@@ -42,12 +42,10 @@ def utc_year(ts: str | Column) -> Column:
 # Layouts read from order files.
 #
 # Strict layout: yyyy-mm-dd, optionally followed by T or a space and
-# hh:mm:ss, an optional fraction (digits past the sixth are dropped) and an
-# optional zone Z or +hh:mm / -hh:mm.  Without a zone the text is UTC.
-_STRICT = (
-    r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?\s*$"
-)
+# hh:mm:ss, an optional fraction of one to six digits and an optional zone Z
+# or +hh:mm / -hh:mm.  Without a zone the text is UTC.
+_STRICT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)? *$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2}) *$"
 # Lenient layout used by order files written with a T, a fraction and a zone
 # all present (yyyy-MM-dd'T'HH:mm:ss.SSSXXX read by a lenient calendar): the
 # fraction is a whole number of milliseconds (".5" is 5 ms, ".123456" is
@@ -56,18 +54,6 @@ _STRICT = (
 _LENIENT = r"^\s*(\d{1,9})-\s*(\d{1,9})-\s*(\d{1,9})T\s*(\d{1,9}):\s*(\d{1,9}):\s*(\d{1,9})\.\s*(\d{1,9})(Z|[+-]\d{2}:\d{2})"
 
 
-def _groups(text: Column, pattern: str, n: int) -> tuple[Column, list[Column]]:
-    """Whether ``pattern`` matches at the start of ``text``, and its ``n`` groups ('' if unset).
-
-    One ``rlike`` and one ``regexp_replace`` per row, instead of one regex
-    match per group.
-    """
-    matched = text.rlike(pattern)
-    joined = F.regexp_replace(text, pattern + r"(?s:.*)$", "|".join(f"${i}" for i in range(1, n + 1)))
-    parts = F.split(joined, r"\|")
-    return matched, [F.get(parts, i) for i in range(n)]
-
-
 def _offset_seconds(zone: Column) -> Column:
     sign = F.when(zone.substr(1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh = zone.substr(2, 2).try_cast("int")
@@ -75,55 +61,36 @@ def _offset_seconds(zone: Column) -> Column:
     return F.when(zone == "Z", F.lit(0)).otherwise(sign * (hh * 3600 + mm * 60))
 
 
-def _zone_ok(zone: Column, max_hours: int) -> Column:
+def _lenient_from_parts(p: Column) -> Column:
+    y, mo, d, h, mi, s, frac = (F.get(p, i).try_cast("bigint") for i in range(7))
+    zone = F.get(p, 7)
     hh = zone.substr(2, 2).try_cast("int")
     mm = zone.substr(5, 2).try_cast("int")
-    return (zone == "") | (zone == "Z") | ((hh <= max_hours) & (mm <= 59))
+    zone_ok = (zone == "Z") | ((hh <= 23) & (mm <= 59))
+    ok = y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & zone_ok
+    first_of_month = F.add_months(
+        F.make_date(F.when(ok, y).cast("int"), F.lit(1), F.lit(1)), F.when(ok, mo - 1).cast("int")
+    )
+    day = F.date_add(first_of_month, F.when(ok, d - 1).cast("int"))
+    seconds = F.unix_date(day).cast("bigint") * 86_400 + h * 3600 + mi * 60 + s - _offset_seconds(zone)
+    return F.when(ok, F.timestamp_micros(seconds * 1_000_000 + frac * 1000))
 
 
 def _lenient(text: Column) -> Column:
-    matched, g = _groups(text, _LENIENT, 8)
-    y, mo, d, h, mi, s, frac = (x.try_cast("bigint") for x in g[:7])
-    zone = g[7]
-    plausible = matched & y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & _zone_ok(zone, 23)
-    first_of_month = F.add_months(
-        F.make_date(F.when(plausible, y).cast("int"), F.lit(1), F.lit(1)),
-        F.when(plausible, mo - 1).cast("int"),
-    )
-    day = F.date_add(first_of_month, F.when(plausible, d - 1).cast("int"))
-    seconds = (
-        F.unix_date(day).cast("bigint") * 86_400
-        + h * 3600
-        + mi * 60
-        + s
-        - _offset_seconds(zone)
-    )
-    micros = seconds * 1_000_000 + frac * 1000
-    return F.when(plausible, F.timestamp_micros(micros))
+    # The eight groups are split out once and bound to a lambda variable, so
+    # the arithmetic refers to them without repeating the regex.
+    joined = F.regexp_replace(text, _LENIENT + r"(?s:.*)$", "|".join(f"${i}" for i in range(1, 9)))
+    parts = F.array(F.split(joined, r"\|"))
+    return F.when(text.rlike(_LENIENT), F.get(F.transform(parts, _lenient_from_parts), 0))
 
 
 def _strict(text: Column) -> Column:
-    matched, g = _groups(text, _STRICT, 8)
-    y, mo, d, h, mi, s, frac, zone = g
-    has_time = h != ""
-    fraction = F.rpad(frac.substr(1, 6), 6, "0")
-    seconds = F.when(has_time, F.concat(s, F.lit("."), fraction)).otherwise(F.lit("0")).try_cast(
-        "decimal(8,6)"
-    )
-    tz = F.when((zone == "") | (zone == "Z"), F.lit("UTC")).otherwise(zone)
-    ok = matched & _zone_ok(zone, 18)
-    return F.when(
-        ok,
-        F.try_make_timestamp(
-            y.try_cast("int"),
-            mo.try_cast("int"),
-            d.try_cast("int"),
-            F.when(has_time, h.try_cast("int")).otherwise(F.lit(0)),
-            F.when(has_time, mi.try_cast("int")).otherwise(F.lit(0)),
-            seconds,
-            tz,
-        ),
-    )
+    # The layout is checked first; the cast then validates the date.  A zone
+    # is always spelled out (Z when absent), so the session zone plays no part.
+    t = F.trim(text)
+    with_time = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00"))).otherwise(t)
+    zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    return F.when(text.rlike(_STRICT), zoned.try_cast("timestamp"))
 
 
 def parse_order_timestamp(text: str | Column) -> Column:
@@ -137,8 +104,9 @@ def parse_order_timestamp(text: str | Column) -> Column:
     Other layouts (``02/01/2026 10:11``), other impossible dates, free text and
     empty text give NULL.
 
-    The parser is built from built-in string and date functions, so it is the
-    same under any session time zone and parser policy.
+    Built from built-in functions: a layout check by regular expression, then
+    a cast with the zone spelled out, so the result is the same under any
+    session time zone and parser policy.
     """
     t = _col(text)
     return F.coalesce(_lenient(t), _strict(t))
