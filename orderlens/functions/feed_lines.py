@@ -58,7 +58,7 @@ _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _WHOLE = r"^[+-]?[0-9]+$"
 
 
-def order_line_rejection(line: str | Column, sep: str = ";") -> Column:
+def order_line_rejection(line: str | Column, sep: str = ";", fields: str | Column | None = None) -> Column:
     """Reason an order data line is rejected, or NULL if it is well formed.
 
     Checks, first failure wins: ``field_count`` (not exactly seven fields),
@@ -67,8 +67,16 @@ def order_line_rejection(line: str | Column, sep: str = ";") -> Column:
     number), ``bad_created_at`` (not an instant the order reader accepts),
     ``bad_customer_id`` (not a whole number).  Empty fields other than the
     order id are allowed.
+
+    ``fields`` may name a column already holding ``order_line_text_fields``:
+    the checks refer to the fields several times, and Spark does not share a
+    computation between the branches of a CASE, so a caller that splits the
+    line once in its own column splits it once per row.
     """
-    f = order_line_text_fields(line, sep)
+    if fields is None:
+        f = order_line_text_fields(line, sep)
+    else:
+        f = F.col(fields) if isinstance(fields, str) else fields
     f1, f3, f4, f5, f7 = (f.getField(f"f{i}") for i in (1, 3, 4, 5, 7))
     return (
         F.when(order_field_count(line, sep) != ORDER_FIELD_COUNT, F.lit("field_count"))
@@ -128,7 +136,12 @@ def _object_types_ok(o: Column) -> Column:
     )
 
 
-def payment_line_rejection(line: str | Column) -> Column:
+def _missing_id(o: Column) -> Column:
+    id_value = F.variant_get(o, "$.id_pedido", "variant")
+    return id_value.isNull() | F.is_variant_null(id_value)
+
+
+def payment_line_rejection(line: str | Column, parsed: str | Column | None = None) -> Column:
     """Reason a non-empty payment line is rejected, or NULL if it is well formed.
 
     Checks, first failure wins: ``not_json`` (not one complete JSON value),
@@ -139,30 +152,33 @@ def payment_line_rejection(line: str | Column) -> Column:
     ``avaliacao_fraude`` not an object, or inside it ``fraude`` not a boolean
     or ``score`` not a number; JSON null is allowed except for the order id).
     Keys match by exact name; other keys are ignored.
+
+    Object lines, nearly all of them, are checked directly; only array lines
+    go through the per-element lambda functions.  ``parsed`` may name a column
+    already holding ``try_parse_json(line)``, so that each line is parsed once
+    (Spark does not share a computation between the branches of a CASE).
     """
     c = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(c)
+    if parsed is None:
+        v = F.try_parse_json(c)
+    else:
+        v = F.col(parsed) if isinstance(parsed, str) else parsed
     text = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    is_object = text.startswith("{")
+    is_array = text.startswith("[")
     # The JSON parser stops after the first value; a line that continues past
     # its closing bracket is not one complete value.
-    unclosed = (text.startswith("{") & ~text.endswith("}")) | (text.startswith("[") & ~text.endswith("]"))
-    kind = F.schema_of_variant(v)
-    objects = (
-        F.when(kind.startswith("OBJECT"), F.array(v))
-        .when(kind.startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
-    )
-    all_objects = objects.isNotNull() & F.forall(
-        objects, lambda o: F.schema_of_variant(o).startswith("OBJECT")
-    )
-    missing_id = F.exists(
-        objects,
-        lambda o: F.variant_get(o, "$.id_pedido", "variant").isNull()
-        | F.is_variant_null(F.variant_get(o, "$.id_pedido", "variant")),
+    unclosed = (is_object & ~text.endswith("}")) | (is_array & ~text.endswith("]"))
+    elements = F.try_variant_get(v, "$", "array<variant>")
+    array_reason = (
+        F.when(~F.forall(elements, lambda o: F.schema_of_variant(o).startswith("OBJECT")), F.lit("not_object"))
+        .when(F.exists(elements, _missing_id), F.lit("missing_order_id"))
+        .when(F.exists(elements, lambda o: ~_object_types_ok(o)), F.lit("bad_type"))
     )
-    bad_type = F.exists(objects, lambda o: ~_object_types_ok(o))
+    object_reason = F.when(_missing_id(v), F.lit("missing_order_id")).when(~_object_types_ok(v), F.lit("bad_type"))
     return (
         F.when(v.isNull() | unclosed, F.lit("not_json"))
-        .when(~all_objects, F.lit("not_object"))
-        .when(missing_id, F.lit("missing_order_id"))
-        .when(bad_type, F.lit("bad_type"))
+        .when(is_object, object_reason)
+        .when(is_array, array_reason)
+        .otherwise(F.lit("not_object"))
     )

@@ -88,9 +88,8 @@ def _strict(text: Column) -> Column:
     # The layout is checked first; the cast then validates the date.  A zone
     # is always spelled out (Z when absent), so the session zone plays no part.
     t = F.trim(text)
-    with_time = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00:00"))).otherwise(t)
-    zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))
-    return F.when(text.rlike(_STRICT), zoned.try_cast("timestamp"))
+    suffix = F.when(F.length(t) == 10, F.lit("T00:00:00Z")).when(~t.rlike(_HAS_ZONE), F.lit("Z")).otherwise(F.lit(""))
+    return F.when(text.rlike(_STRICT), F.concat(t, suffix).try_cast("timestamp"))
 
 
 def parse_order_timestamp(text: str | Column) -> Column:

@@ -3,10 +3,10 @@
 A retry storm can put a large share of all payment attempts on one order id,
 and an order stored many times can do the same on the order side.  A plain
 shuffle join sends every row of a key to one task.  ``find_hot_keys`` finds
-such keys with a bounded frequent-items sketch and exact counts of the few
-candidates; ``salted_inner_join`` then splits each hot key's rows over
-several salt values on its heavy side and copies only that key's rows on the
-other side, so each task gets about one average partition of work.
+such keys from a sample of the key columns; ``salted_inner_join`` then splits
+each hot key's rows over several salt values on its heavy side and copies
+only that key's rows on the other side, so no task takes more than about
+``max_rows_per_task`` rows of one key.
 """
 
 from __future__ import annotations
@@ -31,54 +31,47 @@ class HotKeys:
         return bool(self.left or self.right)
 
 
-def key_counts(df: DataFrame, key: str, support: float) -> tuple[dict[str, int], int]:
-    """Exact row counts of the keys holding at least ``support`` of the non-NULL keys, and that total.
-
-    ``freqItems`` gives at most ``1/support`` candidates in one pass (partial
-    sketches per task, no shuffle of rows); one more aggregate counts the
-    candidates exactly, grouping all other keys into a single NULL group.
-    Both results are bounded by ``1/support`` rows.
-    """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    first = keys.stat.freqItems([key], support).first()
-    candidates = [c for c in (first[0] if first else []) if c is not None]
-    if not candidates:
-        return {}, 0
-    tagged = keys.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("k"))
-    counted = tagged.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()
-    total = sum(r.n for r in counted)
-    return {r.k: r.n for r in counted if r.k is not None and r.n >= support * total}, total
-
-
-def _buckets(counts: dict[str, int], total: int, partitions: int, max_buckets: int) -> dict[str, int]:
-    if total == 0:
-        return {}
-    per_partition = max(1.0, total / partitions)
-    out = {k: min(max_buckets, math.ceil(n / per_partition)) for k, n in counts.items()}
-    return {k: b for k, b in out.items() if b > 1}
-
-
 def find_hot_keys(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    support: float = 0.001,
-    partitions: int | None = None,
-    max_buckets: int = 4096,
+    max_rows_per_task: int = 1_000_000,
+    fraction: float = 0.01,
+    max_keys: int = 10_000,
+    seed: int = 17,
 ) -> HotKeys:
-    """Keys of either side whose rows would overload one of ``partitions`` join tasks.
-
-    A key is hot on a side when it holds at least ``support`` of that side's
-    rows and more than one average partition; it gets as many salt buckets as
-    average partitions it fills (at most ``max_buckets``).  Runs two small
-    Spark jobs per side over the key column only.
+    """Keys of either side with more rows than one join task should take.
+
+    One Spark job: the key columns of both sides are sampled (``fraction``
+    of the rows), counted per (side, key) with partial aggregation, and only
+    keys whose estimated count exceeds half of ``max_rows_per_task`` come
+    back -- at most ``max_keys`` of them, the largest first.  Each gets
+    ``ceil(estimate / max_rows_per_task)`` salt buckets.  Keys that are not
+    returned simply take the ordinary join path, so the estimate only steers
+    balance, never the result.  A key hot on both sides is salted on the
+    right and copied on the left.
     """
-    spark = left.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    right_counts, right_total = key_counts(right, key, support)
-    left_counts, left_total = key_counts(left, key, support)
-    hot_right = _buckets(right_counts, right_total, n, max_buckets)
-    hot_left = {k: b for k, b in _buckets(left_counts, left_total, n, max_buckets).items() if k not in hot_right}
+    k = F.col(key)
+    tagged = left.where(k.isNotNull()).select(F.lit("left").alias("_side"), k.alias("_k")).unionByName(
+        right.where(k.isNotNull()).select(F.lit("right").alias("_side"), k.alias("_k"))
+    )
+    threshold = max(1, int(max_rows_per_task * fraction / 2))
+    counted = (
+        tagged.sample(fraction=fraction, seed=seed)
+        .groupBy("_side", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= threshold)
+        .orderBy(F.col("_n").desc())
+        .limit(max_keys)
+        .collect()
+    )
+    sides: dict[str, dict[str, int]] = {"left": {}, "right": {}}
+    for row in counted:
+        buckets = math.ceil(row["_n"] / fraction / max_rows_per_task)
+        if buckets > 1:
+            sides[row["_side"]][row["_k"]] = buckets
+    hot_right = sides["right"]
+    hot_left = {key_: b for key_, b in sides["left"].items() if key_ not in hot_right}
     return HotKeys(left=hot_left, right=hot_right)
 
 

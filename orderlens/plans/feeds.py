@@ -87,12 +87,14 @@ def _classified(data: DataFrame, reason) -> DataFrame:
 
 def classify_order_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Every order data line with ``status`` ('valid' or 'rejected') and ``reason``."""
-    return _classified(order_data_lines(lines), order_line_rejection("line", sep))
+    data = order_data_lines(lines).withColumn("_fields", order_line_text_fields("line", sep))
+    return _classified(data, order_line_rejection("line", sep, fields="_fields")).drop("_fields")
 
 
 def classify_payment_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank payment line with ``status`` ('valid' or 'rejected') and ``reason``."""
-    return _classified(payment_data_lines(lines), payment_line_rejection("line"))
+    data = payment_data_lines(lines).withColumn("_json", F.try_parse_json("line"))
+    return _classified(data, payment_line_rejection("line", parsed="_json")).drop("_json")
 
 
 def write_per_file(rows: DataFrame, path: str) -> None:

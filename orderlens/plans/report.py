@@ -55,15 +55,17 @@ def report_hot_keys(
     approved: bool = False,
     is_fraud: bool = False,
     time_zone: str = "UTC",
+    **detect,
 ) -> HotKeys:
     """Order ids that would overload a join task among the rows a report joins.
 
-    Runs small Spark jobs over the key columns of the filtered inputs (all
-    years when ``year`` is None); pass the result as ``hot_keys``.
+    Runs one small Spark job over a sample of the key columns of the filtered
+    inputs (all years when ``year`` is None); pass the result as ``hot_keys``.
+    ``detect`` goes to ``operators.skew.find_hot_keys``.
     """
     o = orders if year is None else orders_in_year(orders, year, time_zone)
     p = payments_by_outcome(payments, approved, is_fraud)
-    return find_hot_keys(o.select("order_id"), p.select("order_id"), "order_id")
+    return find_hot_keys(o.select("order_id"), p.select("order_id"), "order_id", **detect)
 
 
 def payment_outcome_report(

@@ -2,12 +2,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.skew import HotKeys, find_hot_keys, key_counts, salted_inner_join
+from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join
 from orderlens.plans import table_reports
 
 
 def _bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
 
 
 def _sides(spark):
@@ -22,16 +22,14 @@ def _sides(spark):
 
 def test_find_hot_keys_on_both_sides(spark):
     left, right = _sides(spark)
-    counts, total = key_counts(right, "order_id", 0.05)
-    assert counts == {"hotR": 900} and total == 1202
-    hot = find_hot_keys(left, right, "order_id", support=0.05, partitions=8)
-    assert set(hot.right) == {"hotR"} and set(hot.left) == {"hotL"}
-    assert hot.right["hotR"] == 6 and hot.left["hotL"] == 6
+    hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
+    assert hot.right == {"hotR": 6} and hot.left == {"hotL": 3}
+    assert not find_hot_keys(left, right, "order_id", max_rows_per_task=10_000, fraction=1.0)
 
 
 def test_salted_join_gives_the_plain_join(spark):
     left, right = _sides(spark)
-    hot = find_hot_keys(left, right, "order_id", support=0.05, partitions=8)
+    hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
     salted = salted_inner_join(left, right, "order_id", hot)
     assert _bag(salted) == _bag(left.join(right, "order_id"))
     # The hot right key is spread over several tasks.
@@ -52,10 +50,12 @@ def test_salted_join_gives_the_plain_join(spark):
 
 def test_report_tables_find_the_retry_storm(spark, data_dir):
     from orderlens import tables
-    from orderlens.plans.report import report_hot_keys
+    from orderlens.plans.report import declined_legitimate_report, report_hot_keys
 
     d = str(data_dir / "sf0.01")
-    hot = report_hot_keys(tables.order_records(spark, d), tables.payment_records(spark, d))
+    orders, payments = tables.order_records(spark, d), tables.payment_records(spark, d)
+    hot = report_hot_keys(orders, payments, max_rows_per_task=200, fraction=1.0)
     assert len(hot.right) == 1 and not hot.left
-    report = table_reports.declined_legitimate_report(spark, d)
-    assert "_salt" in report._jdf.queryExecution().analyzed().toString()
+    balanced = declined_legitimate_report(orders, payments, hot_keys=hot)
+    assert "_salt" in balanced._jdf.queryExecution().analyzed().toString()
+    assert _bag(balanced) == _bag(table_reports.declined_legitimate_report(spark, d))
