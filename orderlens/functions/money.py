@@ -6,6 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _col(c: str | Column) -> Column:
+    return c if isinstance(c, Column) else F.col(c)
+
+
+def price_times_quantity(unit_price: str | Column = "unit_price", quantity: str | Column = "quantity") -> Column:
+    """Unit price times quantity in double precision, the float price taken at its exact value."""
+    return _col(unit_price).cast("double") * _col(quantity).cast("double")
+
+
+def round_to_cents(amount: str | Column) -> Column:
+    """Round a double to two decimals, halves away from zero (judged on its shortest decimal form)."""
+    return F.round(_col(amount), 2)
+
+
 def order_total(unit_price: str | Column = "unit_price", quantity: str | Column = "quantity") -> Column:
     """Order line total: unit price times quantity, rounded to cents.
 
@@ -19,9 +33,7 @@ def order_total(unit_price: str | Column = "unit_price", quantity: str | Column
     Cent-exact money would need decimal prices in the source files; with float
     prices this reproduces what any Spark job over the same files computes.
     """
-    price = unit_price if isinstance(unit_price, Column) else F.col(unit_price)
-    qty = quantity if isinstance(quantity, Column) else F.col(quantity)
-    return F.round(price.cast("double") * qty.cast("double"), 2)
+    return round_to_cents(price_times_quantity(unit_price, quantity))
 
 
 # The total in DuckDB SQL, for checking: widen to double, multiply, and round

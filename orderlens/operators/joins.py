@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from orderlens.functions.money import order_total
+from orderlens.schemas import REPORT_COLUMNS
+
 
 def orders_join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every order row paired with every payment row naming the same order id.
@@ -20,3 +23,15 @@ def orders_join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     into map-output slices joined against copies of the matching order rows.
     """
     return orders.join(payments, on="order_id", how="inner")
+
+
+def report_projection(pairs: DataFrame) -> DataFrame:
+    """The five report columns of joined order/payment pairs.
+
+    ``order_id`` is the shared join key (a using-join keeps one copy);
+    ``state`` and ``created_at`` come from the order, ``payment_method`` from
+    the payment and ``total_amount`` is the order line total.
+    """
+    return pairs.select("order_id", "state", "payment_method", order_total().alias("total_amount"), "created_at").select(
+        *REPORT_COLUMNS
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import tables
 from orderlens.functions.fraud import fraud_check_columns
-from orderlens.functions.money import ORDER_TOTAL_SQL, order_total
-from orderlens.operators import aggregates, filters, ordering, skew
+from orderlens.functions.money import ORDER_TOTAL_SQL, order_total, price_times_quantity as product_of, round_to_cents
+from orderlens.functions.timestamps import utc_year
+from orderlens.operators import aggregates, filters, joins, ordering, skew
 from orderlens.plans import report
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS, REPORT_SORT_KEYS
 
@@ -54,6 +55,61 @@ ORDER_TOTALS_SQL = (
 )
 
 
+def price_times_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order row's unrounded amount: the float price at its exact value times quantity."""
+    orders = tables.order_records(spark, tables_dir)
+    return orders.select("order_id", "unit_price", "quantity", product_of().alias("amount"))
+
+
+PRICE_TIMES_QUANTITY_SQL = (
+    "SELECT order_id, unit_price, quantity, CAST(unit_price AS DOUBLE) * CAST(quantity AS DOUBLE) AS amount"
+    " FROM order_records"
+)
+
+
+def round_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order row's unrounded amount and the amount rounded to cents."""
+    orders = tables.order_records(spark, tables_dir).select("order_id", product_of().alias("amount"))
+    return orders.withColumn("rounded_amount", round_to_cents("amount"))
+
+
+ROUND_AMOUNT_SQL = (
+    "SELECT order_id, CAST(unit_price AS DOUBLE) * CAST(quantity AS DOUBLE) AS amount, "
+    + ORDER_TOTAL_SQL.format(price="unit_price", qty="quantity")
+    + " AS rounded_amount FROM order_records"
+)
+
+
+def order_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order row's creation time and its calendar year in UTC (NULL without a time)."""
+    orders = tables.order_records(spark, tables_dir)
+    return orders.select("order_id", "created_at", utc_year("created_at").alias("order_year"))
+
+
+ORDER_YEAR_SQL = "SELECT order_id, created_at, CAST(year(created_at) AS INTEGER) AS order_year FROM order_records"
+
+
+def report_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order/payment pair with the five report columns, no filter and no order."""
+    orders, payments = _both(spark, tables_dir)
+    hot = skew.find_hot_keys(orders.select("order_id"), payments.select("order_id"), "order_id")
+    pairs = skew.salted_inner_join(
+        orders.select("order_id", "state", "created_at", "unit_price", "quantity"),
+        payments.select("order_id", "payment_method"),
+        "order_id",
+        hot,
+    )
+    return joins.report_projection(pairs)
+
+
+REPORT_PROJECTION_SQL = (
+    "SELECT o.order_id, o.state, p.payment_method, "
+    + ORDER_TOTAL_SQL.format(price="o.unit_price", qty="o.quantity")
+    + " AS total_amount, o.created_at"
+    " FROM order_records o JOIN payment_records p ON o.order_id = p.order_id"
+)
+
+
 def orders_in_year(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     """Order rows created in ``year``, counted in UTC."""
     return filters.orders_in_year(tables.order_records(spark, tables_dir), year)
