@@ -95,21 +95,41 @@ def _salts(key: Column, row_id: Column, own: dict[str, int], other: dict[str, in
     return expr
 
 
-def salted_inner_join(
-    left: DataFrame, right: DataFrame, key: str, hot: HotKeys, left_row_id: str | None = None, right_row_id: str | None = None
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: HotKeys,
+    how: str = "inner",
+    left_row_id: str | None = None,
+    right_row_id: str | None = None,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` with the hot keys spread over salt buckets.
+    """Equi-join on ``key`` with the hot keys spread over salt buckets.
 
-    Gives the same rows as ``left.join(right, key)``.  Row ids (a column
+    Gives the same rows as ``left.join(right, key, how)``.  ``how`` is
+    ``inner``, ``left_semi`` or ``left_anti``; for the last two only keys hot
+    on the left are salted (copying left rows would repeat them), and the
+    right rows of those keys are copied to every bucket.  Row ids (a column
     differing between rows, such as ``monotonically_increasing_id()`` taken at
     the scan) choose the salt of rows on a key's heavy side; they are added
     here when not given.
     """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    if how != "inner":
+        hot = HotKeys(left=hot.left, right={})
     if not hot:
-        return left.join(right, key)
+        return left.join(right, key, how)
     lid = F.col(left_row_id) if left_row_id else F.monotonically_increasing_id()
     rid = F.col(right_row_id) if right_row_id else F.monotonically_increasing_id()
     k = F.col(key)
     l_salted = left.withColumn(_SALT, F.explode(_salts(k, lid, hot.left, hot.right)))
     r_salted = right.withColumn(_SALT, F.explode(_salts(k, rid, hot.right, hot.left)))
-    return l_salted.join(r_salted, [key, _SALT]).drop(_SALT)
+    return l_salted.join(r_salted, [key, _SALT], how).drop(_SALT)
+
+
+def salted_inner_join(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys, left_row_id: str | None = None, right_row_id: str | None = None
+) -> DataFrame:
+    """Inner ``salted_join``: the same rows as ``left.join(right, key)``."""
+    return salted_join(left, right, key, hot, "inner", left_row_id, right_row_id)

@@ -28,6 +28,7 @@ from orderlens.functions.feed_lines import (
     payment_line_rejection,
 )
 from orderlens.functions.timestamps import parse_order_timestamp
+from orderlens.operators.skew import HotKeys, find_hot_keys, salted_join
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from orderlens.sources.files import typed_orders, typed_payments
 
@@ -167,21 +168,30 @@ def latest_feed_orders(feed_rows: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"latest.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
 
 
-def upsert_orders(store: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def upsert_orders(store: DataFrame, feed_rows: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
     """Merge feed orders into an order store.
 
     A feed order replaces every stored row with its order id; other stored
     rows (and rows with a NULL order id) stay with their repeats.  Merging the
-    same feed again gives the same store.
+    same feed again gives the same store.  ``hot_keys`` (see
+    ``balanced_upsert_orders``) spreads order ids stored very many times over
+    several tasks of the anti-join.
     """
     latest = latest_feed_orders(feed_rows).select(*ORDER_COLUMNS)
-    kept = store.select(*ORDER_COLUMNS).join(latest.select("order_id"), "order_id", "left_anti")
+    stored = store.select(*ORDER_COLUMNS)
+    kept = salted_join(stored, latest.select("order_id"), "order_id", hot_keys or HotKeys(), "left_anti")
     return kept.unionByName(latest)
 
 
+def balanced_upsert_orders(store: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """``upsert_orders`` with order ids stored very many times found first (one small job)."""
+    hot = find_hot_keys(store.select("order_id"), feed_rows.select("order_id"), "order_id")
+    return upsert_orders(store, feed_rows, hot_keys=hot)
+
+
 def upsert_order_lines(store: DataFrame, lines: DataFrame, sep: str = ";") -> DataFrame:
-    """``upsert_orders`` with the feed given as raw order file lines."""
-    return upsert_orders(store, parse_order_lines(lines, sep))
+    """``balanced_upsert_orders`` with the feed given as raw order file lines."""
+    return balanced_upsert_orders(store, parse_order_lines(lines, sep))
 
 
 def write_order_store(orders: DataFrame, path: str) -> None:

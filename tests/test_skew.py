@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join
+from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join, salted_join
 from orderlens.plans import table_reports
 
 
@@ -59,3 +59,27 @@ def test_report_tables_find_the_retry_storm(spark, data_dir):
     balanced = declined_legitimate_report(orders, payments, hot_keys=hot)
     assert "_salt" in balanced._jdf.queryExecution().analyzed().toString()
     assert _bag(balanced) == _bag(table_reports.declined_legitimate_report(spark, d))
+
+
+def test_salted_semi_and_anti_joins(spark):
+    left, right = _sides(spark)
+    hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
+    for how in ("left_semi", "left_anti"):
+        assert _bag(salted_join(left, right, "order_id", hot, how)) == _bag(left.join(right, "order_id", how))
+
+
+def test_upsert_with_hot_stored_order(spark):
+    from orderlens.plans import feeds
+    from tests.fixtures import orders_df, ts
+
+    stored = [("H", "P", 1.0, 1, ts("2025-01-01 00:00:00"), "SP", 1)] * 300 + [("K", "P", 1.0, 2, ts("2025-01-01 00:00:00"), "SP", 1)] * 3
+    store = orders_df(spark, stored).repartition(4)
+    feed = spark.createDataFrame(
+        [("f", 2, ts("2026-01-02 00:00:00"), "K", "P", 1.0, 9, ts("2025-05-01 00:00:00"), "SP", 1)],
+        "file_name string, line_no bigint, arrived_at timestamp, order_id string, product string, unit_price float,"
+        " quantity bigint, created_at timestamp, state string, customer_id bigint",
+    )
+    hot = find_hot_keys(store.select("order_id"), feed.select("order_id"), "order_id", max_rows_per_task=100, fraction=1.0)
+    assert hot.left == {"H": 3}
+    merged = feeds.upsert_orders(store, feed, hot_keys=hot)
+    assert _bag(merged.select("order_id", "quantity")) == Counter({("H", 1): 300, ("K", 9): 1})
