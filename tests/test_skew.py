@@ -32,8 +32,15 @@ def test_salted_join_gives_the_plain_join(spark):
     hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
     salted = salted_inner_join(left, right, "order_id", hot)
     assert _bag(salted) == _bag(left.join(right, "order_id"))
-    # The hot right key is spread over several tasks.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # The hot right key is spread over several tasks of a shuffle join.
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         tasks = (
             salted.where(F.col("order_id") == "hotR")
@@ -43,7 +50,11 @@ def test_salted_join_gives_the_plain_join(spark):
             .count()
         )
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     assert tasks > 1
     assert _bag(salted_inner_join(left, right, "order_id", HotKeys())) == _bag(left.join(right, "order_id"))
 
