@@ -140,3 +140,38 @@ def test_job_rerun_leaves_one_report(spark, tmp_dir):
     second = run_report_job(spark, f"{tmp_dir}/in/orders", f"{tmp_dir}/in/payments", out)
     assert first == second == 2
     assert read_report(spark, out).count() == 2
+
+
+def test_written_part_files_in_name_order_keep_report_order(spark, tmp_dir):
+    import random
+
+    rnd = random.Random(3)
+    states = [None, "SP", "RJ", "MG", "sp", "XX"]
+    orders = orders_df(
+        spark,
+        [
+            (f"o{i}", "P", float(rnd.randint(1, 500)), rnd.randint(1, 3), datetime(2025, rnd.randint(1, 12), 1), rnd.choice(states), 1)
+            for i in range(400)
+        ],
+    )
+    payments = payments_df(
+        spark,
+        [(f"o{rnd.randint(0, 399)}", rnd.choice([None, "CARD", "SLIP"]), 1.0, False, (False, 0.1)) for _ in range(1500)],
+    )
+    out = f"{tmp_dir}/ordered"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_report(declined_legitimate_report(orders, payments), out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    assert len(parts) > 1
+    rows = []
+    for p in parts:
+        rows += read_report(spark, f"{out}/{p}").collect()
+
+    def key(r):
+        enc = lambda v: (0,) if v is None else (1, v.encode("utf-8"))
+        return (enc(r.state), enc(r.payment_method), r.created_at, enc(r.order_id), r.total_amount)
+
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
