@@ -7,12 +7,13 @@ from orderlens.streaming.ingest import (
     start_order_ingest,
     start_payment_ingest,
 )
-from orderlens.streaming.report_stream import start_declined_legitimate_report_stream
+from orderlens.streaming.report_stream import read_streamed_report, start_declined_legitimate_report_stream
 
 __all__ = [
     "order_file_stream",
     "payment_file_stream",
     "run_to_completion",
+    "read_streamed_report",
     "start_declined_legitimate_report_stream",
     "start_order_ingest",
     "start_payment_ingest",

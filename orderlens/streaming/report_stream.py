@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import order_total
 from orderlens.operators.filters import declined_legitimate_payments, orders_in_year
+from orderlens.operators.skew import find_hot_keys, salted_inner_join
 from orderlens.schemas import REPORT_COLUMNS
 from orderlens.streaming.ingest import payment_file_stream
 
+# Largest micro-batch of qualifying attempts (two short columns) joined by broadcast.
+MAX_BROADCAST_BATCH_ROWS = 5_000_000
+
+
+def _qualifying_payments(spark: SparkSession, payment_dir: str, **reader) -> DataFrame:
+    payments = declined_legitimate_payments(payment_file_stream(spark, payment_dir, payment_dir, **reader))
+    return payments.where(F.col("order_id").isNotNull()).select("order_id", "payment_method")
+
+
+def _year_orders(orders: DataFrame, year: int) -> DataFrame:
+    return orders_in_year(orders, year).select("order_id", "state", "created_at", order_total().alias("total_amount"))
+
 
 def declined_legitimate_report_stream(
     spark: SparkSession,
@@ -19,19 +33,38 @@ def declined_legitimate_report_stream(
     year: int = 2025,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming report rows: each arriving declined-but-legitimate attempt on an order of ``year``.
+    """Streaming report rows as a plain stream-static inner join.
 
-    A stream-static inner join: the payment stream is filtered first, then
-    joined with the (static) order rows of the year, which Spark re-reads
-    for every micro-batch with the year range pushed into the scan.  Rows are
-    final when emitted, so the stream needs no state and no watermark.
+    Each arriving declined-but-legitimate attempt on an order of ``year``
+    gives one row per matching order row.  Rows are final when emitted, so the
+    stream needs no state and no watermark.  ``start_declined_legitimate_report_stream``
+    runs the same join per micro-batch with a size-checked broadcast instead.
     """
-    payments = declined_legitimate_payments(payment_file_stream(spark, payment_dir, payment_dir, max_files_per_trigger))
-    payments = payments.where(F.col("order_id").isNotNull()).select("order_id", "payment_method")
-    year_orders = orders_in_year(orders, year).select(
-        "order_id", "state", "created_at", order_total().alias("total_amount")
-    )
-    return payments.join(year_orders, "order_id", "inner").select(*REPORT_COLUMNS)
+    payments = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
+    return payments.join(_year_orders(orders, year), "order_id", "inner").select(*REPORT_COLUMNS)
+
+
+def _batch_writer(year_orders: DataFrame, output_path: str, max_broadcast_rows: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        attempts = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n = attempts.count()
+            if n == 0:
+                return
+            if n <= max_broadcast_rows:
+                # The counted batch is broadcast: the year's orders are scanned
+                # with the year range pushed down and probed in place, not shuffled.
+                rows = year_orders.join(F.broadcast(attempts), "order_id")
+            else:
+                hot = find_hot_keys(year_orders.select("order_id"), attempts.select("order_id"), "order_id")
+                rows = salted_inner_join(year_orders, attempts, "order_id", hot)
+            # One folder per batch id, replaced on replay: a batch that ran but
+            # was not committed before a stop is written again, not twice.
+            rows.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        finally:
+            attempts.unpersist()
+
+    return write
 
 
 def start_declined_legitimate_report_stream(
@@ -43,13 +76,22 @@ def start_declined_legitimate_report_stream(
     year: int = 2025,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_BATCH_ROWS,
 ) -> StreamingQuery:
-    """Append streaming report rows to the Parquet table at ``output_path``.
+    """Append streaming report rows below ``output_path``, one folder per micro-batch.
 
     Progress lives in ``checkpoint_path``: a restart resumes after the last
-    committed batch, with no file lost and none processed twice.
+    committed batch and replays an uncommitted one into the same folder, so
+    no file is lost and none counted twice.  Read the result with
+    ``read_streamed_report``.
     """
-    stream = declined_legitimate_report_stream(spark, payment_dir, orders, year, max_files_per_trigger)
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
+    attempts = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
+    writer = attempts.writeStream.foreachBatch(_batch_writer(_year_orders(orders, year), output_path, max_broadcast_rows))
+    writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output_path)
+    return writer.start()
+
+
+def read_streamed_report(spark: SparkSession, output_path: str) -> DataFrame:
+    """All rows the streaming report has written so far."""
+    return spark.read.parquet(output_path).select(*REPORT_COLUMNS)
