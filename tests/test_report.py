@@ -141,3 +141,23 @@ def test_building_the_report_runs_no_job(spark, parquet_tables):
     before = len(tracker.getJobIdsForGroup(None))
     declined_legitimate_report(orders, payments)
     assert len(tracker.getJobIdsForGroup(None)) == before
+
+
+def test_report_same_with_ansi_off_and_another_session_zone(spark):
+    orders, payments = orders_df(spark, EDGE_ORDERS), payments_df(spark, EDGE_PAYMENTS)
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        report = declined_legitimate_report(orders, payments).select(
+            "order_id", "state", "payment_method", "total_amount", F.unix_micros("created_at").alias("t")
+        )
+        rows = _rows(report)
+        types = [f.dataType.simpleString() for f in report.schema.fields]
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    epoch = EDGE_REPORT_2025[0][4].__class__(1970, 1, 1)
+    want = [r[:4] + (int((r[4] - epoch).total_seconds() * 1_000_000),) for r in EDGE_REPORT_2025]
+    assert rows == want
+    assert types == ["string", "string", "string", "double", "bigint"]
