@@ -106,3 +106,21 @@ def test_utc_year_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [2026, 1970]
+
+
+def test_order_total_matches_shortest_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import numpy as np
+
+    rnd = random.Random(11)
+    rows = []
+    for _ in range(20000):
+        price = rnd.choice([round(rnd.uniform(0, 20000), 2), rnd.uniform(-1e6, 1e6), rnd.choice([0.125, 1.005, 2.675]) * 10])
+        rows.append((float(np.float32(price)), rnd.randint(0, 12)))
+    got = [r.t for r in spark.createDataFrame(rows, "unit_price float, quantity bigint").select(order_total().alias("t")).collect()]
+    want = [
+        float(Decimal(repr(float(np.float32(p)) * q)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for p, q in rows
+    ]
+    assert got == want
