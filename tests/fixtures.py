@@ -1,4 +1,4 @@
-"""Small hand-built order and payment rows, including odd ones."""
+"""Small hand-built order and payment rows, including odd ones, all made up for the tests."""
 
 from __future__ import annotations
 

@@ -22,6 +22,7 @@ def _write(path, lines, gz):
         f.write(data)
 
 
+# Order file lines made up for the test, including deliberately malformed ones.
 ORDER_LINES_A = [
     HEADER,
     "k1;NOTEBOOK;1500.00;2;2025-03-15T10:00:00;SP;1",
@@ -72,6 +73,7 @@ def test_order_lines_parse_like_the_file_reader(spark, tmp_dir, data_dir):
     assert sorted(from_files, key=key) == sorted(from_lines, key=key)
 
 
+# Payment lines made up for the test, including a deliberately broken one.
 PAYMENT_LINES = [
     '{"id_pedido": "p1", "forma_pagamento": "CARD", "valor_pagamento": 10.5, "status": false, '
     '"avaliacao_fraude": {"fraude": false, "score": 0.25}, "canal": "app"}',
