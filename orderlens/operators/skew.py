@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 _SALT = "_salt"
 
@@ -75,24 +76,26 @@ def find_hot_keys(
     return HotKeys(left=hot_left, right=hot_right)
 
 
-def _literal_map(buckets: dict[str, int]) -> Column:
-    items = []
-    for k, b in sorted(buckets.items()):
-        items += [F.lit(k), F.lit(b)]
-    return F.create_map(*items)
-
-
-def _salts(key: Column, row_id: Column, own: dict[str, int], other: dict[str, int]) -> Column:
+def _salts(own: Column, other: Column, row_id: Column) -> Column:
     # Heavy on this side: one salt per row, spread by the row id.  Heavy on
     # the other side: this side's rows are copied to every salt.  Else: 0.
-    expr = F.array(F.lit(0))
-    if other:
-        b_other = _literal_map(other)[key]
-        expr = F.when(b_other.isNotNull(), F.sequence(F.lit(0), b_other - 1)).otherwise(expr)
-    if own:
-        b_own = _literal_map(own)[key]
-        expr = F.when(b_own.isNotNull(), F.array(F.pmod(row_id, b_own.cast("bigint")).cast("int"))).otherwise(expr)
-    return expr
+    return (
+        F.when(own.isNotNull(), F.array(F.pmod(row_id, own.cast("bigint")).cast("int")))
+        .when(other.isNotNull(), F.sequence(F.lit(0), other - 1))
+        .otherwise(F.array(F.lit(0)))
+    )
+
+
+def _bucket_table(spark, key_type, hot: HotKeys) -> DataFrame:
+    rows = [(k, b, None) for k, b in hot.left.items()] + [(k, None, b) for k, b in hot.right.items()]
+    schema = StructType(
+        [
+            StructField("_hot_key", key_type),
+            StructField("_b_left", IntegerType()),
+            StructField("_b_right", IntegerType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
 
 
 def salted_join(
@@ -122,9 +125,18 @@ def salted_join(
         return left.join(right, key, how)
     lid = F.col(left_row_id) if left_row_id else F.monotonically_increasing_id()
     rid = F.col(right_row_id) if right_row_id else F.monotonically_increasing_id()
-    k = F.col(key)
-    l_salted = left.withColumn(_SALT, F.explode(_salts(k, lid, hot.left, hot.right)))
-    r_salted = right.withColumn(_SALT, F.explode(_salts(k, rid, hot.right, hot.left)))
+    # Bucket counts come from a table of at most ``max_keys`` hot keys, joined
+    # by broadcast: one hash probe per row, no shuffle.
+    buckets = F.broadcast(_bucket_table(left.sparkSession, left.schema[key].dataType, hot))
+
+    def salted(df: DataFrame, own: str, other: str, row_id: Column) -> DataFrame:
+        tagged = df.join(buckets, F.col(key) == F.col("_hot_key"), "left")
+        return tagged.withColumn(_SALT, F.explode(_salts(F.col(own), F.col(other), row_id))).drop(
+            "_hot_key", "_b_left", "_b_right"
+        )
+
+    l_salted = salted(left.withColumn("_row", lid), "_b_left", "_b_right", F.col("_row")).drop("_row")
+    r_salted = salted(right.withColumn("_row", rid), "_b_right", "_b_left", F.col("_row")).drop("_row")
     return l_salted.join(r_salted, [key, _SALT], how).drop(_SALT)
 
 

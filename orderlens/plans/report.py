@@ -29,7 +29,8 @@ _SPREAD = "_payment_row"
 
 
 def _report_orders(orders: DataFrame, year: int, time_zone: str) -> DataFrame:
-    return orders_in_year(orders, year, time_zone).select(
+    # NULL keys never join; dropping them here lets the scan skip them too.
+    return orders_in_year(orders, year, time_zone).where(F.col("order_id").isNotNull()).select(
         "order_id", "state", "created_at", order_total().alias("total_amount")
     )
 
@@ -138,7 +139,7 @@ def declined_legitimate_report_by_year(
     creation time are left out.  One join serves all years, instead of one job
     per year.  Unordered: write it with ``sources.files.write_report_by_year``.
     """
-    o = orders.where(F.col("created_at").isNotNull()).select(
+    o = orders.where(F.col("created_at").isNotNull() & F.col("order_id").isNotNull()).select(
         utc_year("created_at").alias("report_year"),
         "order_id",
         "state",
