@@ -124,3 +124,51 @@ def test_order_total_matches_shortest_decimal_rounding(spark):
         float(Decimal(repr(float(np.float32(p)) * q)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for p, q in rows
     ]
     assert got == want
+
+
+def _generated_timestamp_texts(n=3000, seed=23):
+    import random
+
+    rnd = random.Random(seed)
+    zones = ["Z", "-03:00", "+05:30", "+00:00", "-11:45"]
+    out = []
+    for _ in range(n):
+        y = rnd.randint(1990, 2030)
+        kind = rnd.random()
+        if kind < 0.35:
+            # T, fraction and zone: the lenient layout, with out-of-range fields.
+            mo, d = rnd.randint(0, 14), rnd.randint(0, 35)
+            h, mi, s = rnd.randint(0, 26), rnd.randint(0, 62), rnd.randint(0, 62)
+            frac = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(1, 6)))
+            out.append(f"{y:04d}-{mo:02d}-{d:02d}T{h:02d}:{mi:02d}:{s:02d}.{frac}{rnd.choice(zones)}")
+        else:
+            mo, d = rnd.randint(1, 13), rnd.randint(1, 31)
+            h, mi, s = rnd.randint(0, 24), rnd.randint(0, 59), rnd.randint(0, 59)
+            text = f"{y:04d}-{mo:02d}-{d:02d}"
+            if rnd.random() < 0.8:
+                text += rnd.choice("T ") + f"{h:02d}:{mi:02d}:{s:02d}"
+                if rnd.random() < 0.4:
+                    text += "." + "".join(rnd.choice("0123456789") for _ in range(rnd.randint(1, 6)))
+                if rnd.random() < 0.4:
+                    text += rnd.choice(zones)
+            out.append(text)
+    return out
+
+
+def test_parse_order_timestamp_agrees_with_spark_legacy_csv_parsing(spark, tmp_dir):
+    """Spark's own legacy CSV timestamp reading is the independent statement of the layouts."""
+    texts = _generated_timestamp_texts()
+    path = f"{tmp_dir}/ts"
+    spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).write.csv(path)
+    ours = [
+        r.m
+        for r in spark.read.schema("t string").csv(path).select(F.unix_micros(parse_order_timestamp("t")).alias("m")).collect()
+    ]
+    previous = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        legacy = [r.m for r in spark.read.schema("ts timestamp").csv(path).select(F.unix_micros("ts").alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", previous)
+    diffs = [(t, a, b) for t, a, b in zip(texts, ours, legacy) if a != b]
+    assert not diffs, diffs[:5]
