@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--year", type=int, default=2025)
     parser.add_argument("--sep", default=";")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("declined-legitimate-report").getOrCreate()
+    spark = SparkSession.builder.appName("declined-legitimate-report").config("spark.ui.enabled", "false").getOrCreate()
     try:
         rows = run_report_job(spark, args.orders, args.payments, args.output, args.year, args.sep)
         print(f"wrote {rows} report rows to {args.output}")
