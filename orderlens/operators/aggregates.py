@@ -42,3 +42,27 @@ def distinct_orders_by_state(report: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("report_rows"),
         F.approx_count_distinct("order_id", rsd=rsd).cast("double").alias("distinct_orders"),
     )
+
+
+def retry_storms(payments: DataFrame, min_attempts: int = 10) -> DataFrame:
+    """Orders with at least ``min_attempts`` payment attempts, with how those attempts ended.
+
+    One row per such order id: ``attempts``, ``approved``, ``declined``,
+    ``declined_legitimate`` (declined although judged legitimate),
+    ``unknown_status`` and ``share_of_attempts`` (of all attempts with an
+    order id).  Counting aggregates partially in every task, so a storm's own
+    order never gathers its attempts in one task.  The total number of
+    attempts is counted first (one small job) and enters as a literal.
+    """
+    keyed = payments.where(F.col("order_id").isNotNull())
+    total = keyed.count()
+    per_order = keyed.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("approved"), 1)).alias("approved"),
+        F.count(F.when(~F.col("approved"), 1)).alias("declined"),
+        F.count(F.when(~F.col("approved") & ~F.col("fraud_check.is_fraud"), 1)).alias("declined_legitimate"),
+        F.count(F.when(F.col("approved").isNull(), 1)).alias("unknown_status"),
+    )
+    return per_order.where(F.col("attempts") >= min_attempts).withColumn(
+        "share_of_attempts", F.col("attempts") / F.lit(float(max(total, 1)))
+    )

@@ -274,3 +274,18 @@ def report_preview(spark: SparkSession, tables_dir: str, year: int = 2025, n: in
 
 
 REPORT_PREVIEW_SQL = f"SELECT * FROM ({REPORT_SORTED_SQL}) WHERE position <= 20"
+
+
+def retry_storm_orders(spark: SparkSession, tables_dir: str, min_attempts: int = 10) -> DataFrame:
+    """Orders with at least ``min_attempts`` payment attempts and how the attempts ended."""
+    return aggregates.retry_storms(tables.payment_records(spark, tables_dir), min_attempts)
+
+
+RETRY_STORM_ORDERS_SQL = (
+    "SELECT order_id, count(*) AS attempts, count(*) FILTER (WHERE approved) AS approved,"
+    " count(*) FILTER (WHERE NOT approved) AS declined,"
+    " count(*) FILTER (WHERE NOT approved AND NOT fraud_check.is_fraud) AS declined_legitimate,"
+    " count(*) FILTER (WHERE approved IS NULL) AS unknown_status,"
+    " count(*) / (SELECT count(*) FROM payment_records WHERE order_id IS NOT NULL) AS share_of_attempts"
+    " FROM payment_records WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 10"
+)
