@@ -14,7 +14,6 @@ which files a store holds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,16 +110,15 @@ def write_per_file(rows: DataFrame, path: str) -> None:
 def _quarantine(
     classified: DataFrame, typed_valid, store_path: str, quarantine_path: str
 ) -> DataFrame:
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = classified.where(F.col("status") == "valid")
-        write_per_file(typed_valid(valid).withColumn("source_file", F.col("file_name")).drop(*LINE_META), store_path)
-        rejected = classified.where(F.col("status") == "rejected").select(
-            F.col("file_name").alias("source_file"), *LINE_KEYS, "reason", "line"
-        )
-        write_per_file(rejected, quarantine_path)
-    finally:
-        classified.unpersist()
+    # Checkpointed once (to the session's checkpoint folder): both writes and
+    # the returned status read it, and a lost executor does not re-run the checks.
+    classified = classified.checkpoint(eager=True)
+    valid = classified.where(F.col("status") == "valid")
+    write_per_file(typed_valid(valid).withColumn("source_file", F.col("file_name")).drop(*LINE_META), store_path)
+    rejected = classified.where(F.col("status") == "rejected").select(
+        F.col("file_name").alias("source_file"), *LINE_KEYS, "reason", "line"
+    )
+    write_per_file(rejected, quarantine_path)
     return classified.select(*LINE_KEYS, "status", "reason")
 
 
@@ -133,7 +131,8 @@ def quarantine_order_lines(
     ``quarantine_path`` with file, line number, reason and text; both are
     partitioned by ``source_file`` and rewritten per file, so a rerun over the
     same files changes nothing.  Returns one row per data line:
-    ``file_name, line_no, status, reason``.
+    ``file_name, line_no, status, reason``.  Needs the session's checkpoint
+    folder (``spark.checkpoint.dir``).
     """
     return _quarantine(
         classify_order_lines(lines, sep),
