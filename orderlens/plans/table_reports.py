@@ -289,3 +289,27 @@ RETRY_STORM_ORDERS_SQL = (
     " count(*) / (SELECT count(*) FROM payment_records WHERE order_id IS NOT NULL) AS share_of_attempts"
     " FROM payment_records WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 10"
 )
+
+
+# The per-year backfill: every year at once, the year counted in UTC.
+DECLINED_LEGITIMATE_REPORT_BY_YEAR_SQL = (
+    "SELECT CAST(year(o.created_at AT TIME ZONE 'UTC') AS INTEGER) AS report_year,"
+    " o.order_id, o.state, p.payment_method, "
+    + ORDER_TOTAL_SQL.format(price="o.unit_price", qty="o.quantity")
+    + " AS total_amount, o.created_at"
+    " FROM order_records o JOIN payment_records p ON o.order_id = p.order_id"
+    " WHERE o.created_at IS NOT NULL AND p.approved = false AND p.fraud_check.is_fraud = false"
+)
+
+# A stored 2025 report inspected: its first 20 rows in report order with the row count.
+REPORT_INSPECTION_SQL = (
+    "SELECT *, (SELECT count(*) FROM (" + DECLINED_LEGITIMATE_REPORT_ROWS_SQL + ")) AS total_rows"
+    " FROM (" + REPORT_PREVIEW_SQL + ")"
+)
+
+
+def declined_legitimate_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The declined-but-legitimate rows of every year, tagged with ``report_year`` (unwritten)."""
+    orders, payments = _both(spark, tables_dir)
+    hot = report.report_hot_keys(orders, payments, year=None)
+    return report.declined_legitimate_report_by_year(orders, payments, hot_keys=hot)
