@@ -21,7 +21,7 @@ from orderlens.functions.money import order_total
 from orderlens.functions.timestamps import utc_year
 from orderlens.operators.filters import orders_in_year, payments_by_outcome
 from orderlens.operators.joins import orders_join_payments
-from orderlens.operators.ordering import sort_report
+from orderlens.operators.ordering import number_in_order, sort_report
 from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join
 from orderlens.schemas import REPORT_COLUMNS, REPORT_SORT_KEYS
 
@@ -101,6 +101,27 @@ def payment_outcome_report(
     return sort_report(joined.select(*REPORT_COLUMNS, _SPREAD), REPORT_SORT_KEYS, spread=_SPREAD)
 
 
+def numbered_report(
+    orders: DataFrame,
+    payments: DataFrame,
+    year: int = 2025,
+    approved: bool = False,
+    is_fraud: bool = False,
+    time_zone: str = "UTC",
+    hot_keys: HotKeys | None = None,
+) -> DataFrame:
+    """The report in its full order with ``position`` 1..n (see ``operators.ordering.number_in_order``).
+
+    The per-attempt tie-breaker rides along into the numbering sort, so runs
+    of identical rows of a hot order are split over several sort tasks.
+    Needs the session's checkpoint folder.
+    """
+    o = _report_orders(orders, year, time_zone)
+    p = _report_payments(payments, approved, is_fraud, spread=True)
+    rows = _pairs(o, p, hot_keys).select(*REPORT_COLUMNS, _SPREAD)
+    return number_in_order(rows, REPORT_SORT_KEYS, spread=_SPREAD)
+
+
 def declined_legitimate_report(
     orders: DataFrame,
     payments: DataFrame,

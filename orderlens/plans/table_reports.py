@@ -258,7 +258,9 @@ def report_distinct_orders_by_state(spark: SparkSession, tables_dir: str, year:
 
 def report_sorted(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     """The report in its full order, each row numbered by ``position`` (needs a checkpoint folder)."""
-    return ordering.number_in_order(_unordered_report(spark, tables_dir, year), REPORT_SORT_KEYS)
+    orders, payments = _both(spark, tables_dir)
+    hot = report.report_hot_keys(orders, payments, year=year)
+    return report.numbered_report(orders, payments, year=year, hot_keys=hot)
 
 
 REPORT_SORTED_SQL = (
