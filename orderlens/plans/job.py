@@ -11,7 +11,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from pyspark.sql import functions as F
+
+from orderlens.operators.filters import orders_in_year, payments_by_outcome
 from orderlens.plans.report import balanced_declined_legitimate_report
+from orderlens.session import checkpoint_dir
 from orderlens.sources.files import read_orders, read_payments, write_report
 
 
@@ -46,8 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="report folder (replaced)")
     parser.add_argument("--year", type=int, default=2025)
     parser.add_argument("--sep", default=";")
+    parser.add_argument(
+        "--checkpoint-dir", default=None, help="shared folder for checkpoints, when spark.checkpoint.dir is not set"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("declined-legitimate-report").config("spark.ui.enabled", "false").getOrCreate()
+    if args.checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    checkpoint_dir(spark)
     try:
         rows = run_report_job(spark, args.orders, args.payments, args.output, args.year, args.sep)
         print(f"wrote {rows} report rows to {args.output}")
