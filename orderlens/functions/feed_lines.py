@@ -99,8 +99,9 @@ def payment_line_records(line: str | Column) -> Column:
     wrong JSON type are NULL; a numeric order id becomes its digits.
     """
     c = F.col(line) if isinstance(line, str) else line
-    as_array = F.from_json(c, _PAYMENT_ARRAY)
-    as_object = F.from_json(c, PAYMENT_FILE_SCHEMA)
+    options = {"allowNonNumericNumbers": "false"}
+    as_array = F.from_json(c, _PAYMENT_ARRAY, options)
+    as_object = F.from_json(c, PAYMENT_FILE_SCHEMA, options)
     return F.coalesce(as_array, F.array(as_object))
 
 

@@ -62,6 +62,11 @@ def typed_payments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def payment_json_options() -> dict[str, str]:
+    """Options of the payment file format: permissive, and no NaN/Infinity from text."""
+    return {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+
+
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of JSON Lines payment files.
 
@@ -69,10 +74,10 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
     unknown keys are ignored.  A line holding an array yields one row per
     element; a line that is not JSON yields one all-NULL row.  A value of the
     wrong JSON type makes only its field NULL (``"false"`` or ``0`` is not a
-    boolean, a number written as a string is not a number); a numeric order id
-    becomes its digits.
+    boolean, a number written as a string -- "NaN" included -- is not a
+    number); a numeric order id becomes its digits.
     """
-    raw = spark.read.schema(PAYMENT_FILE_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    raw = spark.read.schema(PAYMENT_FILE_SCHEMA).options(**payment_json_options()).json(path)
     return typed_payments(raw)
 
 

@@ -84,6 +84,7 @@ PAYMENT_LINES = [
     '[{"id_pedido": "a1", "status": false}, {"id_pedido": "a2", "status": true}]',
     "",
     '{"id_pedido":"p5","forma_pagamento":"WALLET","valor_pagamento":1,"status":false,"avaliacao_fraude":{"score":1}}',
+    '{"id_pedido": "p6", "valor_pagamento": "NaN", "avaliacao_fraude": {"score": "Infinity"}}',
 ]
 
 
@@ -92,7 +93,8 @@ def test_read_payments_by_exact_name_and_permissive(spark, tmp_dir):
     _write(f"{tmp_dir}/payments/b.json", PAYMENT_LINES[4:], gz=False)
     rows = read_payments(spark, f"{tmp_dir}/payments").collect()
     got = {r.order_id: r for r in rows}
-    assert len(rows) == 7
+    assert len(rows) == 8
+    assert got["p6"].amount is None and got["p6"].fraud_check.score is None
     assert got["p1"].fraud_check.is_fraud is False and got["p1"].amount == 10.5
     assert got["123"].amount is None and got["123"].approved is None
     assert got["123"].fraud_check.is_fraud is None and got["123"].fraud_check.score == 0.5
