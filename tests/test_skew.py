@@ -94,3 +94,18 @@ def test_upsert_with_hot_stored_order(spark):
     assert hot.left == {"H": 3}
     merged = feeds.upsert_orders(store, feed, hot_keys=hot)
     assert _bag(merged.select("order_id", "quantity")) == Counter({("H", 1): 300, ("K", 9): 1})
+
+
+def test_salted_join_equals_plain_join_on_random_layouts(spark):
+    import random
+
+    rnd = random.Random(29)
+    for trial in range(4):
+        keys = [f"k{i}" for i in range(rnd.randint(3, 30))] + [None]
+        left = [(rnd.choice(keys), i) for i in range(rnd.randint(50, 400))]
+        right = [(rnd.choice(keys[:5]) if rnd.random() < 0.5 else rnd.choice(keys), f"r{i}") for i in range(rnd.randint(50, 600))]
+        ldf = spark.createDataFrame(left, "order_id string, a int").repartition(3)
+        rdf = spark.createDataFrame(right, "order_id string, b string").repartition(4)
+        hot = find_hot_keys(ldf, rdf, "order_id", max_rows_per_task=rnd.choice([5, 20, 60]), fraction=1.0)
+        for how in ("inner", "left_semi", "left_anti"):
+            assert _bag(salted_join(ldf, rdf, "order_id", hot, how)) == _bag(ldf.join(rdf, "order_id", how)), (trial, how)
