@@ -19,8 +19,10 @@ def orders_join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     side only when its measured size is under the broadcast threshold (adaptive
     execution re-plans with the real shuffle sizes) and otherwise shuffles both
     sides on the key.  A retry storm puts a large share of all payments on one
-    order id; adaptive skew-join handling splits that key's shuffle partition
-    into map-output slices joined against copies of the matching order rows.
+    order id: ``operators.skew.salted_join`` with keys from ``find_hot_keys``
+    spreads such keys explicitly; without it, adaptive skew-join handling
+    splits the key's shuffle partition into map-output slices joined against
+    copies of the matching order partition.
     """
     return orders.join(payments, on="order_id", how="inner")
 
