@@ -216,7 +216,9 @@ def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str)
     not read the folder it writes to; each new file is written to its own
     partition, so a load that is stopped and run again cannot double a file.
     Files are compared by exact name: a file delivered twice under a second
-    name is loaded twice.
+    name is loaded twice (``redelivered_files`` lists such files).  The store
+    must exist (see ``create_payment_store``) and the session needs a
+    checkpoint folder.
     """
     loaded = spark.read.parquet(store_path).select("source_file").where(F.col("source_file").isNotNull()).distinct()
     new_files = (
