@@ -77,6 +77,7 @@ def start_declined_legitimate_report_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_BATCH_ROWS,
+    snapshot_orders: bool | None = None,
 ) -> StreamingQuery:
     """Append streaming report rows below ``output_path``, one folder per micro-batch.
 
@@ -84,9 +85,18 @@ def start_declined_legitimate_report_stream(
     committed batch and replays an uncommitted one into the same folder, so
     no file is lost and none counted twice.  Read the result with
     ``read_streamed_report``.
+
+    With ``snapshot_orders`` (the default for available-now runs) the year's
+    orders, reduced to the four columns the report needs, are checkpointed
+    once when the run starts and every batch joins that compact copy instead
+    of filtering the whole order table again; a continuously running stream
+    re-reads ``orders`` per batch so that it sees orders stored meanwhile.
     """
+    year_orders = _year_orders(orders, year)
+    if available_now if snapshot_orders is None else snapshot_orders:
+        year_orders = year_orders.checkpoint(eager=True)
     attempts = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = attempts.writeStream.foreachBatch(_batch_writer(_year_orders(orders, year), output_path, max_broadcast_rows))
+    writer = attempts.writeStream.foreachBatch(_batch_writer(year_orders, output_path, max_broadcast_rows))
     writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
