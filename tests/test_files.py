@@ -179,3 +179,18 @@ def test_written_part_files_in_name_order_keep_report_order(spark, tmp_dir):
         return (enc(r.state), enc(r.payment_method), r.created_at, enc(r.order_id), r.total_amount)
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_report_by_year_writes_one_folder_per_year(spark, tmp_dir):
+    from orderlens.plans.report import declined_legitimate_report_by_year
+    from orderlens.sources.files import read_report_by_year, write_report_by_year
+
+    out = f"{tmp_dir}/by_year"
+    write_report_by_year(
+        declined_legitimate_report_by_year(orders_df(spark, EDGE_ORDERS), payments_df(spark, EDGE_PAYMENTS)), out
+    )
+    folders = sorted(p for p in os.listdir(out) if p.startswith("report_year="))
+    assert folders == ["report_year=2024", "report_year=2025", "report_year=2026"]
+    stored = read_report_by_year(spark, out)
+    assert stored.schema["report_year"].dataType.simpleString() == "int"
+    assert stored.count() == 9

@@ -109,3 +109,11 @@ def test_salted_join_equals_plain_join_on_random_layouts(spark):
         hot = find_hot_keys(ldf, rdf, "order_id", max_rows_per_task=rnd.choice([5, 20, 60]), fraction=1.0)
         for how in ("inner", "left_semi", "left_anti"):
             assert _bag(salted_join(ldf, rdf, "order_id", hot, how)) == _bag(ldf.join(rdf, "order_id", how)), (trial, how)
+
+
+def test_salted_plan_broadcasts_the_bucket_table(spark):
+    left, right = _sides(spark)
+    hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
+    plan = salted_inner_join(left, right, "order_id", hot)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") >= 2
+    assert "_hot_key" in plan and "_salt" in plan
