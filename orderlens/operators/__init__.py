@@ -4,6 +4,7 @@ from orderlens.operators.aggregates import (
     distinct_orders_by_state,
     report_row_count,
     report_summary,
+    retry_storms,
 )
 from orderlens.operators.filters import (
     declined_legitimate_payments,
@@ -12,11 +13,14 @@ from orderlens.operators.filters import (
     payments_by_outcome,
     payments_by_status,
 )
-from orderlens.operators.joins import orders_join_payments
+from orderlens.operators.joins import orders_join_payments, report_projection
 from orderlens.operators.ordering import number_in_order, sort_report, top_in_order
+from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join, salted_join
 
 __all__ = [
+    "HotKeys",
     "declined_legitimate_payments",
+    "find_hot_keys",
     "distinct_orders_by_state",
     "number_in_order",
     "orders_in_year",
@@ -24,8 +28,12 @@ __all__ = [
     "payments_by_fraud_verdict",
     "payments_by_outcome",
     "payments_by_status",
+    "report_projection",
     "report_row_count",
     "report_summary",
+    "retry_storms",
+    "salted_inner_join",
+    "salted_join",
     "sort_report",
     "top_in_order",
 ]
