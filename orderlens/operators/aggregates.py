@@ -29,18 +29,23 @@ def report_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def distinct_orders_by_state(report: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_orders_by_state(report: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per state: exact row count and an estimate of the distinct order ids.
 
-    The estimate is a HyperLogLog++ sketch with relative standard deviation
-    ``rsd``: each task keeps one fixed-size sketch per state and only sketches
-    are shuffled, instead of every distinct (state, order id) pair.  With the
-    default of 1% an estimate falls outside 5% of the exact count with
-    negligible probability.  A NULL state is a group of its own.
+    The estimate is an Apache DataSketches HLL sketch (``hll_sketch_agg``)
+    with ``2**lg_config_k`` buckets: each task keeps one sketch per state and
+    only sketches are shuffled, never the (state, order id) pairs.  Small
+    groups stay in the sketch's list and set modes, which are exact in
+    practice; large ones switch to HLL mode, whose relative standard error at
+    the default of 14 is about 0.8%, so an estimate falls outside 5% of the
+    exact count with negligible probability.  (Spark's ``approx_count_distinct``
+    has no exact small-count mode: one register collision in a group of a few
+    dozen orders already costs several percent.)  A NULL state is a group of
+    its own.
     """
     return report.groupBy("state").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.approx_count_distinct("order_id", rsd=rsd).cast("double").alias("distinct_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double").alias("distinct_orders"),
     )
 
 
