@@ -21,6 +21,15 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Settings that only take effect when the application starts (spark-submit
+# --conf or the session builder).  Checkpoints written by the numbering, the
+# quarantines and the batch job are removed once their DataFrames are
+# garbage-collected, instead of piling up in the shared checkpoint folder.
+STARTUP_CONF: dict[str, str] = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set ``RECOMMENDED_CONF`` on a running session (runtime SQL settings only)."""
     for key, value in RECOMMENDED_CONF.items():
