@@ -194,3 +194,19 @@ def test_report_by_year_writes_one_folder_per_year(spark, tmp_dir):
     stored = read_report_by_year(spark, out)
     assert stored.schema["report_year"].dataType.simpleString() == "int"
     assert stored.count() == 9
+
+
+def test_split_plain_order_file_keeps_every_row(spark, tmp_dir):
+    n = 60000
+    lines = [HEADER] + [f"k{i};P;1.5;{i % 7};2025-03-15 10:00:00;SP;{i}" for i in range(n)]
+    _write(f"{tmp_dir}/big/orders.csv", lines, gz=False)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        df = read_orders(spark, f"{tmp_dir}/big")
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.select("order_id", "customer_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == n
+    assert sorted(r.customer_id for r in rows) == list(range(n))
