@@ -210,3 +210,18 @@ def test_split_plain_order_file_keeps_every_row(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == n
     assert sorted(r.customer_id for r in rows) == list(range(n))
+
+
+def test_split_plain_payment_file_keeps_every_row(spark, tmp_dir):
+    n = 40000
+    lines = [f'{{"id_pedido": "p{i}", "forma_pagamento": "CARD", "valor_pagamento": {i}, "status": false}}' for i in range(n)]
+    _write(f"{tmp_dir}/bigp/payments.json", lines, gz=False)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        df = read_payments(spark, f"{tmp_dir}/bigp")
+        assert df.rdd.getNumPartitions() > 1
+        amounts = sorted(int(r.amount) for r in df.select("amount").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert amounts == list(range(n))
