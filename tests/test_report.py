@@ -161,3 +161,18 @@ def test_report_same_with_ansi_off_and_another_session_zone(spark):
     want = [r[:4] + (int((r[4] - epoch).total_seconds() * 1_000_000),) for r in EDGE_REPORT_2025]
     assert rows == want
     assert types == ["string", "string", "string", "double", "bigint"]
+
+
+def test_empty_report_aggregates_and_numbering(spark, tmp_dir):
+    from orderlens.operators import number_in_order, report_row_count, report_summary, top_in_order
+    from orderlens.plans.inspection import inspect_report
+    from orderlens.schemas import REPORT_SORT_KEYS
+    from orderlens.sources.files import write_report
+
+    empty = declined_legitimate_report(orders_df(spark, EDGE_ORDERS), payments_df(spark, EDGE_PAYMENTS), year=1990)
+    assert _rows(report_row_count(empty)) == [(0,)]
+    assert _rows(report_summary(empty)) == [(0, 0, 0, 0, 0)]
+    assert number_in_order(empty, REPORT_SORT_KEYS).count() == 0
+    assert top_in_order(empty, REPORT_SORT_KEYS).count() == 0
+    write_report(empty, f"{tmp_dir}/empty")
+    assert inspect_report(spark, f"{tmp_dir}/empty").count() == 0
