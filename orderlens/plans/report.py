@@ -8,8 +8,9 @@ turned away although nothing was wrong with their payment.
 Plan shape: both filters reach the Parquet scans (a half-open instant range on
 ``created_at``; ``approved`` and the nested ``fraud_check.is_fraud``), only the
 needed columns are read, the join shuffles both sides on ``order_id`` (or
-broadcasts a side whose measured size is small) and the global sort runs last,
-on the joined five columns.
+broadcasts a side whose measured size is small; hot order ids given as
+``hot_keys`` are salted over several tasks) and the global sort runs last, on
+the joined five columns plus a per-attempt tie-breaker.
 """
 
 from __future__ import annotations
