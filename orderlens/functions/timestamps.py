@@ -39,6 +39,12 @@ def utc_year(ts: str | Column) -> Column:
     return F.year(F.date_from_unix_date(days.cast("int")))
 
 
+def utc_month(ts: str | Column) -> Column:
+    """First day (a DATE) of the calendar month of an instant, counted in UTC."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(float(_MICROS_PER_DAY)))
+    return F.trunc(F.date_from_unix_date(days.cast("int")), "month")
+
+
 # Layouts read from order files.
 #
 # Strict layout: yyyy-mm-dd, optionally followed by T or a space and

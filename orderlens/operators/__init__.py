@@ -1,6 +1,7 @@
 """DataFrame -> DataFrame steps of the reports."""
 
 from orderlens.operators.aggregates import (
+    declined_legitimate_rate,
     distinct_orders_by_state,
     report_row_count,
     report_summary,
@@ -20,6 +21,7 @@ from orderlens.operators.skew import HotKeys, find_hot_keys, salted_inner_join,
 __all__ = [
     "HotKeys",
     "declined_legitimate_payments",
+    "declined_legitimate_rate",
     "find_hot_keys",
     "distinct_orders_by_state",
     "number_in_order",

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.timestamps import utc_month
+
 
 def report_row_count(report: DataFrame) -> DataFrame:
     """One row: ``report_rows``, the number of rows, repeats counted (0 if empty)."""
@@ -71,3 +73,29 @@ def retry_storms(payments: DataFrame, min_attempts: int = 10) -> DataFrame:
     return per_order.where(F.col("attempts") >= min_attempts).withColumn(
         "share_of_attempts", F.col("attempts") / F.lit(float(max(total, 1)))
     )
+
+
+def declined_legitimate_rate(pairs: DataFrame) -> DataFrame:
+    """Per order month (UTC) and payment method: how often assessed attempts were declined although legitimate.
+
+    ``pairs`` are order/payment pairs with ``created_at``, ``payment_method``,
+    ``approved`` and ``fraud_check``.  An attempt is assessed when both its
+    status and its fraud verdict are known.  Output: ``order_month`` (first
+    day of the month), ``payment_method``, ``assessed_attempts``,
+    ``declined_legitimate`` and their ratio ``rate`` (NULL when nothing was
+    assessed).  Counts aggregate partially in every task.
+    """
+    assessed = F.col("approved").isNotNull() & F.col("fraud_check.is_fraud").isNotNull()
+    declined_legit = ~F.col("approved") & ~F.col("fraud_check.is_fraud")
+    return (
+        pairs.where(F.col("created_at").isNotNull())
+        .groupBy(utc_month("created_at").alias("order_month"), "payment_method")
+        .agg(
+            F.count(F.when(assessed, 1)).alias("assessed_attempts"),
+            F.count(F.when(assessed & declined_legit, 1)).alias("declined_legitimate"),
+        )
+        .withColumn(
+            "rate",
+            F.when(F.col("assessed_attempts") > 0, F.col("declined_legitimate") / F.col("assessed_attempts")),
+        )
+    )

@@ -315,3 +315,26 @@ def declined_legitimate_report_by_year(spark: SparkSession, tables_dir: str) ->
     orders, payments = _both(spark, tables_dir)
     hot = report.report_hot_keys(orders, payments, year=None)
     return report.declined_legitimate_report_by_year(orders, payments, hot_keys=hot)
+
+
+def declined_legitimate_rate_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order month and payment method: share of assessed attempts declined although legitimate."""
+    orders, payments = _both(spark, tables_dir)
+    o = orders.where(orders.order_id.isNotNull()).select("order_id", "created_at")
+    p = payments.where(payments.order_id.isNotNull()).select("order_id", "payment_method", "approved", "fraud_check")
+    hot = skew.find_hot_keys(o.select("order_id"), p.select("order_id"), "order_id")
+    return aggregates.declined_legitimate_rate(skew.salted_inner_join(o, p, "order_id", hot))
+
+
+DECLINED_LEGITIMATE_RATE_BY_METHOD_SQL = (
+    "SELECT CAST(date_trunc('month', o.created_at AT TIME ZONE 'UTC') AS DATE) AS order_month, p.payment_method,"
+    " count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL) AS assessed_attempts,"
+    " count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL"
+    " AND NOT p.approved AND NOT p.fraud_check.is_fraud) AS declined_legitimate,"
+    " CASE WHEN count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL) > 0"
+    " THEN count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL"
+    " AND NOT p.approved AND NOT p.fraud_check.is_fraud)"
+    " / count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL) END AS rate"
+    " FROM order_records o JOIN payment_records p ON o.order_id = p.order_id"
+    " WHERE o.created_at IS NOT NULL GROUP BY 1, 2"
+)
