@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 
+# Words are hashed in blocks of this many bytes, which bounds the memory for it.
+HASH_BLOCK = 1 << 20
+
 # Multipliers of the word hash: an odd number's powers and their inverses modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_OF_BYTE = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
@@ -27,6 +30,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data - np.uint8(0x09)) < 5)
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters or belong to characters beyond ASCII."""
+    return (((data | 0x20) - np.uint8(0x61)) < 26) | (data >= 0x80)
+
+
 def lower_case(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z turned into a-z."""
     return data + (((data - np.uint8(0x41)) < 26).view(np.uint8) << 5)
@@ -64,12 +72,25 @@ class Words(NamedTuple):
     ends: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, the same in every slice and process."""
-        powers, inverses = _powers(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(HASH_OF_BYTE[self.data] * powers[: len(self.data)], out=sums[1:])
-        return (sums[self.ends] - sums[self.starts]) * inverses[self.starts] + (self.ends - self.starts).astype(np.uint64)
+    def hashes(self, words: np.ndarray | None = None, most_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word's bytes, the same in every slice and process.
+
+        Only of the given words, and of their first ``most_bytes``, if those are set.
+        """
+        starts, ends = (self.starts, self.ends) if words is None else (self.starts[words], self.ends[words])
+        ends = ends if most_bytes is None else np.minimum(ends, starts + most_bytes)
+        hashes = np.zeros(len(starts), np.uint64)
+        cuts = np.searchsorted(starts, np.arange(0, len(self.data) + HASH_BLOCK, HASH_BLOCK))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if a < b:
+                begin = starts[a]
+                block = self.data[begin : ends[b - 1]]
+                powers, inverses = _powers(len(block) + 1)
+                sums = np.zeros(len(block) + 1, np.uint64)
+                np.cumsum(HASH_OF_BYTE[block] * powers[: len(block)], out=sums[1:])
+                first, last = starts[a:b] - begin, ends[a:b] - begin
+                hashes[a:b] = (sums[last] - sums[first]) * inverses[first] + (last - first).astype(np.uint64)
+        return hashes
 
     def pick(self, words: np.ndarray) -> list[str]:
         """The given words as strings."""
@@ -90,10 +111,13 @@ def _powers(count: int) -> list[np.ndarray]:
     return _known_powers
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of each text; ``lower`` turns A-Z into a-z."""
+def find_words(texts: pa.Array, lower: bool = False, letters_only: bool = False) -> Words:
+    """Find the words of each text.
+
+    ``lower`` turns A-Z into a-z; ``letters_only`` takes ASCII signs and digits for white space too.
+    """
     data, offsets = text_bytes(texts)
-    space = is_space(data)
+    space = ~is_letter(data) if letters_only else is_space(data)
     first = ~space
     first[1:] &= space[:-1]
     last = ~space

@@ -31,7 +31,7 @@ from orderlens.llm.arrow_text import text_slices
 from orderlens.llm.ragged import take_rows
 from orderlens.llm.word_ids import WordIds, ids_with_parts
 
-SLICE_BYTES = 16 << 20
+DECODED_IDS_BYTES = 2 << 20
 WORD_BREAK, MERGED = -1, -2
 
 
@@ -197,7 +197,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(encoder().encode_words)
-        for part in text_slices(batches, ids_col, SLICE_BYTES):
+        for part in text_slices(batches, ids_col):
             offsets, ids = words.encode(part[ids_col])
             data = pa.py_buffer(ids.astype("<u4"))
             packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((offsets * 4).astype(np.int32)), data])
@@ -217,7 +217,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", de
     schema = rows.withColumn(decoded_col, F.lit("")).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, ids_col):
+        for part in text_slices(batches, ids_col, DECODED_IDS_BYTES):
             texts = [encoder().decode(np.frombuffer(x or b"", "<u4")) for x in part[ids_col].to_pylist()]
             yield pa.record_batch([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*others, decoded_col])
 

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_ids, encode_texts
 from orderlens.llm.mixing import mix_sources
+from orderlens.llm.quality import score_quality, train_quality_model
 from orderlens.llm.simhash import near_duplicate_groups
 from orderlens.llm.token_store import read_token_store, write_token_store
+from orderlens.llm.toxicity import score_toxicity, train_toxicity_model
 from orderlens.llm.url_rules import judge_urls
 from orderlens.session import checkpoint_dir
 from orderlens.tables import read_table
 
 END_OF_DOCUMENT = 2
+LEAST_QUALITY = 0.3
+LEAST_TOXICITY = 0.7
 
 URL_RULES = [
     ("org/", "allow"),
@@ -42,6 +46,32 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, tables_dir, "documents"))
 
 
+def in_fold(folds: int, fold: int):
+    """Whether a document belongs to one of several folds, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def labelled(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    """Labelled documents as ``doc_id`` and ``label``."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, labelled(spark, tables_dir, "quality").where(~in_fold(5, 0)))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", in_fold(5, 0).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out of training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_toxicity_model(docs, labelled(spark, tables_dir, "toxic").where(~in_fold(3, 1)))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= LEAST_TOXICITY).cast("int").alias("predicted"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block verdict for every page by the URL rules above."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
