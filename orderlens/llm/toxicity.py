@@ -92,7 +92,7 @@ def swap_terms(sentence: str, groups: Sequence[Sequence[str]]) -> str:
     return re.sub(r"[^\W\d_]+", lambda word: other.get(word[0].lower(), word[0]), sentence)
 
 
-def fit(held: np.ndarray, labels: np.ndarray, swapped: np.ndarray, penalty: float, ridge: float = 1e-3, steps: int = 40) -> np.ndarray:
+def fit(held: np.ndarray, labels: np.ndarray, swapped: np.ndarray, penalty: float, ridge: float = 1e-4, steps: int = 40) -> np.ndarray:
     """Logistic regression by Newton steps; returns the weights, the constant last.
 
     ``held`` has a 0/1 column per feature, ``swapped`` a row per sentence: its
@@ -174,7 +174,7 @@ def train_toxicity_model(
     before = _dense(_lists(pa.array(sentences, pa.string()), chosen), len(chosen))
     after = _dense(_lists(pa.array([swap_terms(s, groups) for s in sentences], pa.string()), chosen), len(chosen))
     weights = fit(_dense([held for _, held in rows], len(chosen)), np.array([y for y, _ in rows], float), before - after, penalty)
-    return ToxicityModel(chosen, weights[:-1], float(weights[-1]) + prior / 2)
+    return ToxicityModel(chosen, weights[:-1], float(weights[-1]))
 
 
 def _lists(texts: pa.Array, features: np.ndarray) -> list[list[int]]:
