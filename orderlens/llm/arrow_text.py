@@ -1,4 +1,4 @@
-"""Whole texts of Arrow batches as numpy arrays, taken in slices of bounded size.
+"""Arrow batches in a task: whole texts as numpy arrays, in slices of bounded size, and rows by key.
 
 Spark hands a task its rows as Arrow batches.  These helpers cut them into
 slices of a few megabytes, so that a task's memory does not depend on how many
@@ -52,6 +52,28 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int
             yield batch.slice(start, end - start)
 
 
+def runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Starts and ends of the runs of equal values."""
+    if not len(values):
+        return []
+    cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
+    return [*zip([0, *cuts], [*cuts, len(values)])]
+
+
+def key_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.Table]]:
+    """Rows sorted by an integer key, one group of equal keys at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start, end in runs(batch[key].to_numpy()):
+            part = batch.slice(start, end - start)
+            if held and held[0][key][0] != part[key][0]:
+                yield held[0][key][0].as_py(), pa.Table.from_batches(held)
+                held = []
+            held.append(part)
+    if held:
+        yield held[0][key][0].as_py(), pa.Table.from_batches(held)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and the offsets where each text begins; a null text is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_ids, encode_texts
+from orderlens.llm.language_model import cross_entropy_difference
 from orderlens.llm.mixing import mix_sources
+from orderlens.llm.nearest import nearest_vectors
 from orderlens.llm.quality import score_quality, train_quality_model
 from orderlens.llm.simhash import near_duplicate_groups
 from orderlens.llm.token_store import read_token_store, write_token_store
@@ -41,6 +43,13 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document scored for likeness to the documents labelled as good."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = labelled(spark, tables_dir, "quality").where("label = 1").select("doc_id")
+    return cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mixture with source weights 1, 2, 3, repeating, takes of each document."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
@@ -78,6 +87,12 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, tables_dir, "pages"), rules)
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrow_text import text_slices
+from orderlens.llm.arrow_text import key_groups, runs, text_slices
 from orderlens.llm.ragged import offsets_of
 from orderlens.llm.word_ids import WordIds, ids_with_parts
 
@@ -191,7 +191,7 @@ def write_token_store(
         shard, file, written = None, None, 0
         for batch in batches:
             shards = batch["shard"].to_numpy()
-            for start, end in zip(*_runs(shards)):
+            for start, end in runs(shards):
                 if shards[start] != shard:
                     if file:
                         file.close()
@@ -221,12 +221,6 @@ def write_token_store(
     return placed.select("doc_id", "shard", "offset", "start", "n_tokens")
 
 
-def _runs(values: np.ndarray) -> tuple[list[int], list[int]]:
-    """Starts and ends of the runs of equal values."""
-    cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist() if len(values) else []
-    return [0, *cuts] if len(values) else [], [*cuts, len(values)]
-
-
 def _part_of(parts: int):
     return F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
 
@@ -238,14 +232,14 @@ def _write_index(placed: DataFrame, folder: str, width: str) -> None:
     parts = placed.count() // PART_DOCUMENTS + 1
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in _groups(batches, "part"):
-            keys, firsts = np.unique(rows["doc_id"], return_index=True)
+        for part, rows in key_groups(batches, "part"):
+            keys, firsts = np.unique(rows["doc_id"].to_numpy(), return_index=True)
             function = PerfectHash.build(keys)
             order = np.argsort(function(keys))
             levels = {f"words{i}": w for i, w in enumerate(function.words)} | {f"before{i}": b for i, b in enumerate(function.before)}
             data = io.BytesIO()
             fingerprints = (mix(keys[order], -2) >> np.uint64(32)).astype(np.uint32)
-            np.savez(data, fingerprints=fingerprints, **levels, **{c: rows[c][firsts[order]] for c in COLUMNS})
+            np.savez(data, fingerprints=fingerprints, **levels, **{c: rows[c].to_numpy()[firsts[order]] for c in COLUMNS})
             file = _SharedFile(folder, f"index-{part:05d}.npz")
             file.write(data.getvalue())
             file.close()
@@ -259,25 +253,6 @@ def _write_index(placed: DataFrame, folder: str, width: str) -> None:
     file.close()
 
 
-def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    """Rows sorted by an integer key, one group of equal keys at a time."""
-    held: list[pa.RecordBatch] = []
-
-    def joined():
-        table = pa.Table.from_batches(held)
-        return int(held[0][key][0].as_py()), {c: table[c].to_numpy() for c in table.column_names}
-
-    for batch in batches:
-        for start, end in zip(*_runs(batch[key].to_numpy())):
-            part = batch.slice(start, end - start)
-            if held and held[0][key][0] != part[key][0]:
-                yield joined()
-                held = []
-            held.append(part)
-    if held:
-        yield joined()
-
-
 def read_token_store(spark: SparkSession, folder: str, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Look up documents by id in a token store and read their ids back from its files.
 
@@ -291,7 +266,7 @@ def read_token_store(spark: SparkSession, folder: str, keys: DataFrame, id_col:
     size = np.dtype(width).itemsize
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rows in _groups(batches, "part"):
+        for part, rows in key_groups(batches, "part"):
             files, path = _open_folder(folder)
             if files.get_file_info(f"{path}/index-{part:05d}.npz").type != fs.FileType.File:
                 continue  # no document fell in this part
@@ -300,7 +275,7 @@ def read_token_store(spark: SparkSession, folder: str, keys: DataFrame, id_col:
                 index = {name: index[name] for name in index.files}
             levels = sum(name.startswith("words") for name in index)
             function = PerfectHash([index[f"words{i}"] for i in range(levels)], [index[f"before{i}"] for i in range(levels)])
-            doc_ids = rows["doc_id"]
+            doc_ids = rows["doc_id"].to_numpy()
             at = function(doc_ids)
             known = (at != ABSENT) & (index["fingerprints"][at] == (mix(doc_ids, -2) >> np.uint64(32)))
             yield pa.record_batch({"doc_id": doc_ids[known], **{c: index[c][at[known]] for c in COLUMNS}})
@@ -310,7 +285,7 @@ def read_token_store(spark: SparkSession, folder: str, keys: DataFrame, id_col:
         for batch in batches:
             shards, offset, count = (batch[c].to_numpy() for c in ("shard", "offset", "n_tokens"))
             block = (np.cumsum(count) - count) // READ_IDS
-            for start, end in zip(*_runs(shards.astype(np.int64) << 32 | block)):
+            for start, end in runs(shards.astype(np.int64) << 32 | block):
                 if shards[start] != shard:
                     shard = shards[start]
                     files, path = _open_folder(folder)

@@ -133,8 +133,9 @@ def train_toxicity_model(
     and labels are left out.  Without rows of both labels, every text gets the
     share of label 1 as its score.
 
-    Features are those whose share among toxic rows differs from that among
-    others by at least ``LEAST_DEVIATION`` standard deviations.
+    Features are those whose share among toxic rows exceeds that among others by
+    at least ``LEAST_DEVIATION`` standard deviations, so that a text without any
+    scores like the clean ones.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -159,7 +160,7 @@ def train_toxicity_model(
     share = (F.col("yes") + F.col("no")) / (no + yes)
     deviation = (F.col("yes") / yes - F.col("no") / no) / F.sqrt(share * (1 - share) * (1 / yes + 1 / no) + 1e-12)
     features = sample.mapInArrow(count, "feature long, yes long, no long").groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    features = features.withColumn("deviation", F.abs(deviation)).where(F.col("deviation") >= LEAST_DEVIATION)
+    features = features.withColumn("deviation", deviation).where(F.col("deviation") >= LEAST_DEVIATION)
     chosen = features.orderBy(F.desc("deviation"), "feature").limit(MOST_FEATURES).select("feature").collect()
     chosen = np.sort(np.array([r[0] for r in chosen], np.int64).view(np.uint64))
 
