@@ -22,7 +22,7 @@ from orderlens.llm.arrow_text import find_words, text_slices
 
 MOST_TRAINING_ROWS = 10_000
 MOST_SENTENCES = 20_000
-MOST_FEATURES = 2_000
+MOST_FEATURES = 1_000
 LEAST_DEVIATION = 4.5
 STEMS = (4, 5, 6)
 
@@ -92,15 +92,18 @@ def swap_terms(sentence: str, groups: Sequence[Sequence[str]]) -> str:
     return re.sub(r"[^\W\d_]+", lambda word: other.get(word[0].lower(), word[0]), sentence)
 
 
-def fit(held: np.ndarray, labels: np.ndarray, swapped: np.ndarray, penalty: float, ridge: float = 1e-4, steps: int = 40) -> np.ndarray:
+def fit(
+    held: np.ndarray, labels: np.ndarray, counts: np.ndarray, swapped: np.ndarray, penalty: float, ridge: float = 1e-4, steps: int = 40
+) -> np.ndarray:
     """Logistic regression by Newton steps; returns the weights, the constant last.
 
-    ``held`` has a 0/1 column per feature, ``swapped`` a row per sentence: its
+    ``held`` has a 0/1 column per feature, and each of its rows stands for
+    ``counts`` equal texts.  ``swapped`` has a row per sentence: its
     features minus those of its swapped copy.  ``penalty`` weighs the mean
     squared change of score between the two.  Both labels count equally.
     """
-    rows = np.column_stack([held, np.ones(len(held))])
-    share = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
+    rows = np.column_stack([held, np.ones(len(held), np.float32)])
+    share = counts * np.where(labels == 1, 0.5 / counts[labels == 1].sum(), 0.5 / counts[labels == 0].sum())
     fixed = np.diag(np.append(np.full(held.shape[1], ridge), 1e-9))
     if len(swapped):
         change = np.column_stack([swapped, np.zeros(len(swapped))])
@@ -109,7 +112,7 @@ def fit(held: np.ndarray, labels: np.ndarray, swapped: np.ndarray, penalty: floa
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (share * (chance - labels)) + fixed @ weights
-        bend = (rows * (share * np.maximum(chance * (1 - chance), 1e-6))[:, None]).T @ rows + fixed
+        bend = (rows * (share * np.maximum(chance * (1 - chance), 1e-6)).astype(np.float32)[:, None]).T @ rows + fixed
         step = np.linalg.solve(bend, slope)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
@@ -168,13 +171,18 @@ def train_toxicity_model(
         for part in text_slices(batches, "text"):
             yield pa.record_batch({"label": part["label"], "held": pa.array(_lists(part["text"], chosen), pa.list_(pa.int32()))})
 
-    rows = sorted((r["label"], r["held"]) for r in sample.mapInArrow(hold, "label int, held array<int>").collect())
+    # Most texts hold no feature at all or the same few.
+    alike = sample.mapInArrow(hold, "label int, held array<int>").groupBy("label", "held").count()
+    rows = sorted((r["label"], r["held"], r["count"]) for r in alike.collect())
     terms = "|".join(re.escape(term) for row in groups for term in row)
     sentences = sample.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence")).where(F.col("sentence").rlike(rf"(?i)\b({terms})\b"))
     sentences = [r[0] for r in sentences.distinct().orderBy(F.xxhash64("sentence"), "sentence").limit(most_sentences).collect()] if terms else []
     before = _dense(_lists(pa.array(sentences, pa.string()), chosen), len(chosen))
     after = _dense(_lists(pa.array([swap_terms(s, groups) for s in sentences], pa.string()), chosen), len(chosen))
-    weights = fit(_dense([held for _, held in rows], len(chosen)), np.array([y for y, _ in rows], float), before - after, penalty)
+    if len({row[0] for row in rows}) < 2:  # the documents of one label are missing
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
+    label, held, count_ = zip(*rows)
+    weights = fit(_dense(held, len(chosen)), np.array(label), np.array(count_, float), before - after, penalty)
     return ToxicityModel(chosen, weights[:-1], float(weights[-1]))
 
 
@@ -183,7 +191,7 @@ def _lists(texts: pa.Array, features: np.ndarray) -> list[list[int]]:
     return [x.tolist() for x in np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))] if len(texts) else []
 
 
-def _dense(lists: list[list[int]], width: int) -> np.ndarray:
+def _dense(lists: Sequence[list[int]], width: int) -> np.ndarray:
     rows = np.zeros((len(lists), width), np.float32)
     for row, held in zip(rows, lists):
         row[held] = 1
