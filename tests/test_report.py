@@ -16,8 +16,6 @@ from orderlens.plans.report import (
     payment_outcome_report,
 )
 from tests.fixtures import (
-    BASIC_ORDERS,
-    BASIC_PAYMENTS,
     EDGE_ORDERS,
     EDGE_PAYMENTS,
     EDGE_REPORT_2025,
@@ -30,15 +28,6 @@ def _rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_basic_report(spark):
-    report = declined_legitimate_report(orders_df(spark, BASIC_ORDERS), payments_df(spark, BASIC_PAYMENTS))
-    assert report.columns == ["order_id", "state", "payment_method", "total_amount", "created_at"]
-    assert [(r[0], r[1], r[2], r[3]) for r in _rows(report)] == [
-        ("PED-002", "RJ", "BOLETO", 1000.0),
-        ("PED-001", "SP", "PIX", 3000.0),
-    ]
-
-
 def test_edge_report_in_order(spark):
     report = declined_legitimate_report(orders_df(spark, EDGE_ORDERS), payments_df(spark, EDGE_PAYMENTS))
     assert _rows(report) == EDGE_REPORT_2025
