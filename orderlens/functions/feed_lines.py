@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from orderlens.functions.timestamps import parse_order_timestamp
+from orderlens.functions.timestamps import is_real_instant
 from orderlens.schemas import ORDER_FILE_SCHEMA, PAYMENT_FILE_SCHEMA
 
 ORDER_FIELD_COUNT = 7
@@ -44,10 +44,11 @@ def order_line_typed_fields(line: str | Column, sep: str = ";") -> Column:
 
 
 def order_field_count(line: str | Column, sep: str = ";") -> Column:
-    """Number of fields: separators outside double-quoted sections, plus one."""
+    """Number of fields: separators outside fully quoted fields, plus one."""
     c = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(c, r'"[^"]*"', "")
-    return F.size(F.split(unquoted, _regex_literal(sep), -1))
+    s = _regex_literal(sep)
+    unquoted = F.regexp_replace(c, rf'(^|{s})"(?:[^"]|"")*"(?={s}|$)', "$1")
+    return F.size(F.split(unquoted, s, -1))
 
 
 def _regex_literal(s: str) -> str:
@@ -64,7 +65,7 @@ def order_line_rejection(line: str | Column, sep: str = ";", fields: str | Colum
     Checks, first failure wins: ``field_count`` (not exactly seven fields),
     ``missing_order_id`` (first field empty or only spaces), ``bad_unit_price``
     (not a decimal number with '.' as separator), ``bad_quantity`` (not a whole
-    number), ``bad_created_at`` (not an instant the order reader accepts),
+    number), ``bad_created_at`` (not a real instant written in full),
     ``bad_customer_id`` (not a whole number).  Empty fields other than the
     order id are allowed.
 
@@ -83,7 +84,7 @@ def order_line_rejection(line: str | Column, sep: str = ";", fields: str | Colum
         .when(f1.isNull() | (F.trim(f1) == ""), F.lit("missing_order_id"))
         .when(f3.isNotNull() & ~f3.rlike(_DECIMAL), F.lit("bad_unit_price"))
         .when(f4.isNotNull() & ~f4.rlike(_WHOLE), F.lit("bad_quantity"))
-        .when(f5.isNotNull() & parse_order_timestamp(f5).isNull(), F.lit("bad_created_at"))
+        .when(f5.isNotNull() & ~is_real_instant(f5), F.lit("bad_created_at"))
         .when(f7.isNotNull() & ~f7.rlike(_WHOLE), F.lit("bad_customer_id"))
     )
 
@@ -142,6 +143,20 @@ def _missing_id(o: Column) -> Column:
     return id_value.isNull() | F.is_variant_null(id_value)
 
 
+def one_json_value(line: str | Column) -> Column:
+    """The line as a VARIANT if it is one complete JSON value, else NULL.
+
+    The JSON parser stops after the first value it finds.  The line is therefore
+    read as the first element of an array that a marker ends: text after the
+    value breaks the array or adds to its elements.  The session must allow
+    repeated keys (``spark.sql.variant.allowDuplicateKeys``), which JSON does.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end of line"]')))
+    elements = F.try_variant_get(array, "$", "array<variant>")
+    return F.when(F.size(elements) == 2, F.get(elements, 0))
+
+
 def payment_line_rejection(line: str | Column, parsed: str | Column | None = None) -> Column:
     """Reason a non-empty payment line is rejected, or NULL if it is well formed.
 
@@ -156,20 +171,17 @@ def payment_line_rejection(line: str | Column, parsed: str | Column | None = Non
 
     Object lines, nearly all of them, are checked directly; only array lines
     go through the per-element lambda functions.  ``parsed`` may name a column
-    already holding ``try_parse_json(line)``, so that each line is parsed once
+    already holding ``one_json_value(line)``, so that each line is parsed once
     (Spark does not share a computation between the branches of a CASE).
     """
     c = F.col(line) if isinstance(line, str) else line
     if parsed is None:
-        v = F.try_parse_json(c)
+        v = one_json_value(c)
     else:
         v = F.col(parsed) if isinstance(parsed, str) else parsed
     text = F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     is_object = text.startswith("{")
     is_array = text.startswith("[")
-    # The JSON parser stops after the first value; a line that continues past
-    # its closing bracket is not one complete value.
-    unclosed = (is_object & ~text.endswith("}")) | (is_array & ~text.endswith("]"))
     elements = F.try_variant_get(v, "$", "array<variant>")
     array_reason = (
         F.when(~F.forall(elements, lambda o: F.schema_of_variant(o).startswith("OBJECT")), F.lit("not_object"))
@@ -178,7 +190,7 @@ def payment_line_rejection(line: str | Column, parsed: str | Column | None = Non
     )
     object_reason = F.when(_missing_id(v), F.lit("missing_order_id")).when(~_object_types_ok(v), F.lit("bad_type"))
     return (
-        F.when(v.isNull() | unclosed, F.lit("not_json"))
+        F.when(v.isNull(), F.lit("not_json"))
         .when(is_object, object_reason)
         .when(is_array, array_reason)
         .otherwise(F.lit("not_object"))

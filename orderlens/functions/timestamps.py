@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -47,17 +48,21 @@ def utc_month(ts: str | Column) -> Column:
 
 # Layouts read from order files.
 #
-# Strict layout: yyyy-mm-dd, optionally followed by T or a space and
-# hh:mm:ss, an optional fraction of one to six digits and an optional zone Z
-# or +hh:mm / -hh:mm.  Without a zone the text is UTC.
-_STRICT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)? *$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2}) *$"
-# Lenient layout used by order files written with a T, a fraction and a zone
-# all present (yyyy-MM-dd'T'HH:mm:ss.SSSXXX read by a lenient calendar): the
-# fraction is a whole number of milliseconds (".5" is 5 ms, ".123456" is
+# Usual layout: yyyy[-m[-d]], after a full date optionally T or a space and
+# h[:m[:s]], after seconds an optional fraction and an optional zone Z or
+# +hh:mm / -hh:mm.  Without a zone the text is UTC.
+_USUAL = (
+    r"^ *([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ]([0-9]{1,2})"
+    r"(?::([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]{1,6})[0-9]*)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?)?)? *$"
+)
+# The same written in full, as feed files are meant to write it: a date, then
+# optionally the whole time with an optional fraction and zone.
+_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+# Lenient layout of texts in which T, seconds, a fraction and a zone all appear:
+# the fraction is a whole number of milliseconds (".5" is 5 ms, ".123456" is
 # 123.456 s), out-of-range fields roll over (Feb 30 is Mar 2) and anything after
 # the zone is ignored.
-_LENIENT = r"^\s*(\d{1,9})-\s*(\d{1,9})-\s*(\d{1,9})T\s*(\d{1,9}):\s*(\d{1,9}):\s*(\d{1,9})\.\s*(\d{1,9})(Z|[+-]\d{2}:\d{2})"
+_LENIENT = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,9})(Z|[+-]\d{2}:\d{2})"
 
 
 def _offset_seconds(zone: Column) -> Column:
@@ -82,36 +87,56 @@ def _lenient_from_parts(p: Column) -> Column:
     return F.when(ok, F.timestamp_micros(seconds * 1_000_000 + frac * 1000))
 
 
-def _lenient(text: Column) -> Column:
+def _from_groups(text: Column, layout: str, rest: str, read: Callable[[Column], Column]) -> Column:
     # The eight groups are split out once and bound to a lambda variable, so
-    # the arithmetic refers to them without repeating the regex.
-    joined = F.regexp_replace(text, _LENIENT + r"(?s:.*)$", "|".join(f"${i}" for i in range(1, 9)))
-    parts = F.array(F.split(joined, r"\|"))
-    return F.when(text.rlike(_LENIENT), F.get(F.transform(parts, _lenient_from_parts), 0))
+    # that they are referred to without repeating the regex.
+    joined = F.regexp_replace(text, layout + rest, "|".join(f"${i}" for i in range(1, 9)))
+    parts = F.array(F.split(joined, r"\|", -1))
+    return F.when(text.rlike(layout), F.get(F.transform(parts, read), 0))
 
 
-def _strict(text: Column) -> Column:
-    # The layout is checked first; the cast then validates the date.  A zone
-    # is always spelled out (Z when absent), so the session zone plays no part.
-    t = F.trim(text)
-    suffix = F.when(F.length(t) == 10, F.lit("T00:00:00Z")).when(~t.rlike(_HAS_ZONE), F.lit("Z")).otherwise(F.lit(""))
-    return F.when(text.rlike(_STRICT), F.concat(t, suffix).try_cast("timestamp"))
+def _usual_from_parts(p: Column) -> Column:
+    # The cast validates the date and time.  A zone is always spelled out, so
+    # the session zone plays no part.
+    y, mo, d, h, mi, s, frac, zone = (F.get(p, i) for i in range(8))
+
+    def or_else(part: Column, default: str) -> Column:
+        return F.when(part == "", F.lit(default)).otherwise(part)
+
+    date = F.concat_ws("-", y, or_else(mo, "1"), or_else(d, "1"))
+    time = F.concat_ws(":", or_else(h, "0"), or_else(mi, "0"), or_else(s, "0"))
+    return F.concat(date, F.lit(" "), time, F.lit("."), or_else(frac, "0"), or_else(zone, "Z")).try_cast("timestamp")
+
+
+def _usual(text: Column) -> Column:
+    return _from_groups(text, _USUAL, "", _usual_from_parts)
+
+
+def is_real_instant(text: str | Column) -> Column:
+    """Whether a text names an existing date, or date and time, written in full.
+
+    That is ``yyyy-mm-dd``, optionally followed by ``T`` or a space,
+    ``hh:mm:ss``, a fraction and ``Z`` or ``+hh:mm``/``-hh:mm``.  Nothing rolls over.
+    """
+    t = _col(text)
+    return t.rlike(_FULL) & _usual(t).isNotNull()
 
 
 def parse_order_timestamp(text: str | Column) -> Column:
     """Read the creation-time text of an order file as an instant.
 
-    Accepted: ``yyyy-mm-dd``, optionally followed by ``T`` or a space and
-    ``hh:mm:ss``, an optional fraction of up to six digits and an optional
-    ``Z`` or ``+hh:mm``/``-hh:mm`` offset; text without an offset is UTC.  When
-    ``T``, a fraction and a zone all appear, the order files' writer convention
-    applies: the fraction counts as whole milliseconds and dates roll over.
-    Other layouts (``02/01/2026 10:11``), other impossible dates, free text and
-    empty text give NULL.
-
-    Built from built-in functions: a layout check by regular expression, then
-    a cast with the zone spelled out, so the result is the same under any
-    session time zone and parser policy.
+    Accepted: ``yyyy[-m[-d]]``, after a full date optionally ``T`` or a space and
+    ``h[:m[:s]]``, after seconds an optional fraction and an optional ``Z`` or
+    ``+hh:mm``/``-hh:mm`` offset.  Month to second take one or two digits,
+    missing parts their lowest value; text without an offset is UTC, and fraction
+    digits past the sixth are dropped.  When ``T``, seconds, a fraction and a zone
+    all appear, the order files' writer convention applies: the fraction counts
+    as whole milliseconds, dates and times roll over and text after the zone is
+    ignored.  Other layouts (``02/01/2026 10:11``), other impossible dates, free
+    text and empty text give NULL.
+
+    Built from built-in functions, so the result is the same under any session
+    time zone and parser policy.
     """
     t = _col(text)
-    return F.coalesce(_lenient(t), _strict(t))
+    return F.coalesce(_from_groups(t, _LENIENT, r"(?s:.*)$", _lenient_from_parts), _usual(t))

@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-import calendar
 import csv
 import json
 import re
+from datetime import datetime
 
-_STRICT = re.compile(
-    r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?\s*$"
-)
-_LENIENT = re.compile(r"^\s*(\d{1,9})-\s*(\d{1,9})-\s*(\d{1,9})T\s*(\d{1,9}):\s*(\d{1,9}):\s*(\d{1,9})\.\s*(\d{1,9})(Z|[+-]\d{2}:\d{2})")
+_WRITTEN = re.compile(r"(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d:\d\d)(?:\.\d+)?(?:Z|[+-](\d\d):(\d\d))?)?", re.ASCII)
 
 
 def timestamp_accepted(text: str) -> bool:
-    m = _LENIENT.match(text)
-    if m and 1 <= int(m.group(1)) <= 9999:
-        zone = m.group(8)
-        if zone == "Z" or (int(zone[1:3]) <= 23 and int(zone[4:6]) <= 59):
-            return True
-    m = _STRICT.match(text)
+    m = _WRITTEN.fullmatch(text)
     if not m:
         return False
-    y, mo, d = int(m.group(1)), int(m.group(2)), int(m.group(3))
-    if not (1 <= mo <= 12 and 1 <= d <= calendar.monthrange(y, mo)[1]) or y == 0:
-        return False
-    if m.group(4) is not None:
-        if not (int(m.group(4)) <= 23 and int(m.group(5)) <= 59 and int(m.group(6)) <= 59):
-            return False
-    zone = m.group(8)
-    if zone and zone != "Z" and not (int(zone[1:3]) <= 18 and int(zone[4:6]) <= 59):
+    try:
+        datetime.fromisoformat(f"{m[1]} {m[2] or '00:00:00'}")
+    except ValueError:
         return False
-    return True
+    return m[3] is None or (int(m[3]) <= 18 and int(m[4]) <= 59)
 
 
 def _blank(line: str) -> bool:

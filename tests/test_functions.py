@@ -53,6 +53,16 @@ PARSE_CASES = [
     ("2025-12-31T23:59:59.999999Z", datetime(2026, 1, 1, 0, 16, 38, 999000)),
     ("2025-02-30T10:00:00.000Z", datetime(2025, 3, 2, 10, 0, 0)),
     ("2026-01-02T10:11:12.123456-03:00", datetime(2026, 1, 2, 13, 13, 15, 456000)),
+    ("2026", datetime(2026, 1, 1)),
+    ("2026-3", datetime(2026, 3, 1)),
+    ("2026-1-2 3", datetime(2026, 1, 2, 3)),
+    ("2026-1-2T3:4", datetime(2026, 1, 2, 3, 4)),
+    ("2026-01-02 10:11:12.1234567", datetime(2026, 1, 2, 10, 11, 12, 123456)),
+    ("2026-01-02 10:11:12Z", datetime(2026, 1, 2, 10, 11, 12)),
+    ("2026-01-02 10:11:12Zjunk", None),
+    ("2026-01-02 10:11Z", None),
+    ("2026-1-2T1:1:2.5Zjunk", datetime(2026, 1, 2, 1, 1, 2, 5000)),
+    ("2026-02-30T10:11:12.500Z", datetime(2026, 3, 2, 10, 11, 12, 500000)),
     ("15/03/2025", None),
     ("02/01/2026 10:11", None),
     ("2025-02-30T10:00:00", None),
