@@ -11,11 +11,9 @@ from orderlens.functions.money import order_total
 from orderlens.operators.filters import declined_legitimate_payments, orders_in_year
 from orderlens.operators.skew import find_hot_keys, salted_inner_join
 from orderlens.schemas import REPORT_COLUMNS
+from orderlens.sources.files import write_report
 from orderlens.streaming.ingest import payment_file_stream
 
-# Largest micro-batch of qualifying attempts (two short columns) joined by broadcast.
-MAX_BROADCAST_BATCH_ROWS = 5_000_000
-
 
 def _qualifying_payments(spark: SparkSession, payment_dir: str, **reader) -> DataFrame:
     payments = declined_legitimate_payments(payment_file_stream(spark, payment_dir, payment_dir, **reader))
@@ -38,29 +36,22 @@ def declined_legitimate_report_stream(
     Each arriving declined-but-legitimate attempt on an order of ``year``
     gives one row per matching order row.  Rows are final when emitted, so the
     stream needs no state and no watermark.  ``start_declined_legitimate_report_stream``
-    runs the same join per micro-batch with a size-checked broadcast instead.
+    runs the same join per micro-batch, with hot order ids spread over several tasks.
     """
     payments = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
     return payments.join(_year_orders(orders, year), "order_id", "inner").select(*REPORT_COLUMNS)
 
 
-def _batch_writer(year_orders: DataFrame, output_path: str, max_broadcast_rows: int):
+def _batch_writer(year_orders: DataFrame, output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         attempts = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            n = attempts.count()
-            if n == 0:
-                return
-            if n <= max_broadcast_rows:
-                # The counted batch is broadcast: the year's orders are scanned
-                # with the year range pushed down and probed in place, not shuffled.
-                rows = year_orders.join(F.broadcast(attempts), "order_id")
-            else:
-                hot = find_hot_keys(year_orders.select("order_id"), attempts.select("order_id"), "order_id")
-                rows = salted_inner_join(year_orders, attempts, "order_id", hot)
+            # Adaptive execution broadcasts the batch if its measured size is small.
+            hot = find_hot_keys(year_orders.select("order_id"), attempts.select("order_id"), "order_id")
+            rows = salted_inner_join(year_orders, attempts, "order_id", hot)
             # One folder per batch id, replaced on replay: a batch that ran but
             # was not committed before a stop is written again, not twice.
-            rows.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+            write_report(rows.select(*REPORT_COLUMNS), f"{output_path}/batch_id={batch_id}", count_rows=False)
         finally:
             attempts.unpersist()
 
@@ -76,7 +67,6 @@ def start_declined_legitimate_report_stream(
     year: int = 2025,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_BATCH_ROWS,
     snapshot_orders: bool | None = None,
 ) -> StreamingQuery:
     """Append streaming report rows below ``output_path``, one folder per micro-batch.
@@ -96,7 +86,10 @@ def start_declined_legitimate_report_stream(
     if available_now if snapshot_orders is None else snapshot_orders:
         year_orders = year_orders.checkpoint(eager=True)
     attempts = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
-    writer = attempts.writeStream.foreachBatch(_batch_writer(year_orders, output_path, max_broadcast_rows))
+    # A first, empty part: the report can be read before any file has arrived.
+    empty = year_orders.limit(0).withColumn("payment_method", F.lit("")).select(*REPORT_COLUMNS)
+    write_report(empty, f"{output_path}/batch_id=-1", count_rows=False)
+    writer = attempts.writeStream.foreachBatch(_batch_writer(year_orders, output_path))
     writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
