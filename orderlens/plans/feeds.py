@@ -6,20 +6,23 @@ Working on lines keeps the file and line number of every record, which the
 quarantine and the order merge need, while parsing with the same rules as the
 file readers in ``orderlens.sources.files``.
 
-Writes that load files are idempotent per file: rows are written partitioned
-by ``source_file`` with dynamic partition overwrite, so loading a file again
-rewrites its own partition and nothing else, and the partition values record
-which files a store holds.
+Stores that load files have one folder per load, with the file's name in the
+column ``source_file``.  A load counts once Spark has marked its folder as
+complete; a load that stopped halfway is never read.  A file that a complete
+load holds is not loaded again, so reruns add nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import tables
 from orderlens.functions.feed_lines import (
     is_blank,
+    one_json_value,
     order_line_rejection,
     order_line_text_fields,
     order_line_typed_fields,
@@ -29,17 +32,21 @@ from orderlens.functions.feed_lines import (
 from orderlens.functions.timestamps import parse_order_timestamp
 from orderlens.operators.skew import HotKeys, find_hot_keys, salted_join
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
+from orderlens.session import prunable_timestamps
 from orderlens.sources.files import typed_orders, typed_payments
 
 LINE_KEYS = ("file_name", "line_no")
-# Largest list of file names joined by broadcast (about 100 bytes per name).
-MAX_BROADCAST_FILE_NAMES = 200_000
 LINE_META = ("file_name", "line_no", "arrived_at")
 
 
 def order_data_lines(lines: DataFrame) -> DataFrame:
-    """Lines of order files that hold data: all but each file's header (line 1) and blank lines."""
-    return lines.where((F.col("line_no") > 1) & ~is_blank("line"))
+    """Lines of order files that the file reader takes for data: all but blank lines and each file's header.
+
+    The header is the first line that is not blank, whatever it holds.
+    """
+    filled = lines.where(~is_blank("line"))
+    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return filled.join(headers, list(LINE_KEYS), "left_anti")
 
 
 def parse_order_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -48,7 +55,11 @@ def parse_order_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
     Same rules as ``sources.files.read_orders``: positional fields, quoted
     fields may hold the separator, bad fields NULL, short rows padded.
     """
-    data = order_data_lines(lines)
+    return typed_order_lines(order_data_lines(lines), sep)
+
+
+def typed_order_lines(data: DataFrame, sep: str = ";") -> DataFrame:
+    """``parse_order_lines`` for lines that are known to hold data."""
     fields = data.select(*LINE_META, order_line_typed_fields("line", sep).alias("f")).select(*LINE_META, "f.*")
     return typed_orders(fields, keep=LINE_META)
 
@@ -86,25 +97,43 @@ def _classified(data: DataFrame, reason) -> DataFrame:
 
 
 def classify_order_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """Every order data line with ``status`` ('valid' or 'rejected') and ``reason``."""
-    data = order_data_lines(lines).withColumn("_fields", order_line_text_fields("line", sep))
+    """Every order line but line 1 of each file and blank ones, with ``status`` ('valid' or 'rejected') and ``reason``."""
+    data = lines.where((F.col("line_no") > 1) & ~is_blank("line")).withColumn("_fields", order_line_text_fields("line", sep))
     return _classified(data, order_line_rejection("line", sep, fields="_fields")).drop("_fields")
 
 
 def classify_payment_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank payment line with ``status`` ('valid' or 'rejected') and ``reason``."""
-    data = payment_data_lines(lines).withColumn("_json", F.try_parse_json("line"))
+    # Without it a line with a repeated key would not count as JSON.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    data = payment_data_lines(lines).withColumn("_json", one_json_value("line"))
     return _classified(data, payment_line_rejection("line", parsed="_json")).drop("_json")
 
 
-def write_per_file(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``source_file``, replacing only those files' partitions."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_file")
-        .parquet(path)
-    )
+def complete_loads(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete loads of a store, one per load."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/load-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a store's complete loads, with their ``source_file``."""
+    return spark.read.parquet(*complete_loads(spark, path))
+
+
+def write_load(rows: DataFrame, path: str) -> None:
+    """Add rows, with their ``source_file``, to a store as one new load."""
+    with prunable_timestamps(rows.sparkSession):
+        rows.write.parquet(f"{path.rstrip('/')}/load-{uuid.uuid4().hex}")
+
+
+def without_loaded_files(rows: DataFrame, path: str, file_col: str = "source_file") -> DataFrame:
+    """The rows of files that no complete load of the store at ``path`` holds."""
+    if not complete_loads(rows.sparkSession, path):
+        return rows
+    held = read_store(rows.sparkSession, path).select(F.col("source_file").alias(file_col)).distinct()
+    return rows.join(held, file_col, "left_anti")
 
 
 def _quarantine(
@@ -113,12 +142,12 @@ def _quarantine(
     # Checkpointed once (to the session's checkpoint folder): both writes and
     # the returned status read it, and a lost executor does not re-run the checks.
     classified = classified.checkpoint(eager=True)
-    valid = classified.where(F.col("status") == "valid")
-    write_per_file(typed_valid(valid).withColumn("source_file", F.col("file_name")).drop(*LINE_META), store_path)
+    valid = typed_valid(classified.where(F.col("status") == "valid")).withColumn("source_file", F.col("file_name")).drop(*LINE_META)
     rejected = classified.where(F.col("status") == "rejected").select(
         F.col("file_name").alias("source_file"), *LINE_KEYS, "reason", "line"
     )
-    write_per_file(rejected, quarantine_path)
+    for rows, path in ((valid, store_path), (rejected, quarantine_path)):
+        write_load(without_loaded_files(rows, path), path)
     return classified.select(*LINE_KEYS, "status", "reason")
 
 
@@ -128,15 +157,14 @@ def quarantine_order_lines(
     """Validate order feed lines, load the valid ones and set the rest aside.
 
     Valid lines go to ``store_path`` as typed order rows, rejected lines to
-    ``quarantine_path`` with file, line number, reason and text; both are
-    partitioned by ``source_file`` and rewritten per file, so a rerun over the
-    same files changes nothing.  Returns one row per data line:
+    ``quarantine_path`` with file, line number, reason and text; both
+    skip files they hold already, so a rerun over the same files changes nothing.  Returns one row per data line:
     ``file_name, line_no, status, reason``.  Needs the session's checkpoint
     folder (``spark.checkpoint.dir``).
     """
     return _quarantine(
         classify_order_lines(lines, sep),
-        lambda valid: parse_order_lines(valid, sep),
+        lambda valid: typed_order_lines(valid, sep),
         store_path,
         quarantine_path,
     )
@@ -176,16 +204,25 @@ def upsert_orders(store: DataFrame, feed_rows: DataFrame, hot_keys: HotKeys | No
     ``balanced_upsert_orders``) spreads order ids stored very many times over
     several tasks of the anti-join.
     """
-    latest = latest_feed_orders(feed_rows).select(*ORDER_COLUMNS)
+    return replace_orders(store, latest_feed_orders(feed_rows), hot_keys)
+
+
+def replace_orders(store: DataFrame, latest: DataFrame, hot_keys: HotKeys | None = None) -> DataFrame:
+    """The store with the rows of all order ids in ``latest`` replaced by its rows."""
+    latest = latest.select(*ORDER_COLUMNS)
     stored = store.select(*ORDER_COLUMNS)
     kept = salted_join(stored, latest.select("order_id"), "order_id", hot_keys or HotKeys(), "left_anti")
     return kept.unionByName(latest)
 
 
 def balanced_upsert_orders(store: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """``upsert_orders`` with order ids stored very many times found first (one small job)."""
-    hot = find_hot_keys(store.select("order_id"), feed_rows.select("order_id"), "order_id")
-    return upsert_orders(store, feed_rows, hot_keys=hot)
+    """``upsert_orders`` with order ids stored very many times found first (one small job).
+
+    The latest feed rows are written to the session's checkpoint folder, so the
+    feed is read and parsed once for all steps.
+    """
+    latest = latest_feed_orders(feed_rows).checkpoint()
+    return replace_orders(store, latest, find_hot_keys(store.select("order_id"), latest.select("order_id"), "order_id"))
 
 
 def upsert_order_lines(store: DataFrame, lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -195,49 +232,34 @@ def upsert_order_lines(store: DataFrame, lines: DataFrame, sep: str = ";") -> Da
 
 def write_order_store(orders: DataFrame, path: str) -> None:
     """Write an order store snapshot (Parquet) to a new folder."""
-    orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(path)
+    with prunable_timestamps(orders.sparkSession):
+        orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(path)
 
 
 def create_payment_store(payments: DataFrame, path: str) -> None:
     """Start a payment store from payment rows whose source file is unknown."""
-    write_per_file(payments.select(*PAYMENT_COLUMNS).withColumn("source_file", F.lit(None).cast("string")), path)
+    write_load(payments.select(*PAYMENT_COLUMNS).withColumn("source_file", F.lit(None).cast("string")), path)
 
 
 def read_payment_store(spark: SparkSession, path: str) -> DataFrame:
-    """All payment rows of a store (the ``source_file`` partition column dropped)."""
-    return spark.read.parquet(path).select(*PAYMENT_COLUMNS)
+    """The payment rows of all complete loads of a store."""
+    return read_store(spark, path).select(*PAYMENT_COLUMNS)
 
 
 def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str) -> int:
     """Load payment files that the store does not hold yet; return how many files were loaded.
 
-    The store remembers loaded files by its ``source_file`` partitions.  The
-    list of new files is checkpointed before the write, so that the write does
-    not read the folder it writes to; each new file is written to its own
-    partition, so a load that is stopped and run again cannot double a file.
-    Files are compared by exact name: a file delivered twice under a second
-    name is loaded twice (``redelivered_files`` lists such files).  The store
-    must exist (see ``create_payment_store``) and the session needs a
-    checkpoint folder.
+    All new files form one load, which counts as a whole or not at all, so one
+    that is stopped and run again cannot double a file.  Files are compared by
+    exact name: a file delivered twice under a second name is loaded twice
+    (``redelivered_files`` lists such files).  The session needs a checkpoint
+    folder.
     """
-    loaded = spark.read.parquet(store_path).select("source_file").where(F.col("source_file").isNotNull()).distinct()
-    new_files = (
-        lines.select("file_name").distinct()
-        .join(loaded, F.col("file_name") == F.col("source_file"), "left_anti")
-        .checkpoint(eager=True)
-    )
+    new_files = without_loaded_files(lines.select("file_name").distinct(), store_path, "file_name").checkpoint(eager=True)
     n_files = new_files.count()
-    if n_files == 0:
-        return 0
-    # One file can hold a large share of all lines, so the lines are not
-    # shuffled by file name: the list of new names is broadcast when its
-    # counted size allows it.
-    names = F.broadcast(new_files) if n_files <= MAX_BROADCAST_FILE_NAMES else new_files
-    fresh = lines.join(names, "file_name", "left_semi")
-    rows = parse_payment_lines(fresh).withColumn("source_file", F.col("file_name")).select(
-        *PAYMENT_COLUMNS, "source_file"
-    )
-    write_per_file(rows, store_path)
+    if n_files:
+        fresh = parse_payment_lines(lines.join(new_files, "file_name", "left_semi"))
+        write_load(fresh.select(*PAYMENT_COLUMNS, F.col("file_name").alias("source_file")), store_path)
     return n_files
 
 

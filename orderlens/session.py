@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings for large runs.  Adaptive execution re-plans joins with measured
@@ -36,6 +39,21 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps as INT64 microseconds inside the block, whatever the session's setting.
+
+    Spark's default layout keeps no ranges, so later scans could not skip by time.
+    """
+    name = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(name)
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.timestamps import parse_order_timestamp
+from orderlens.session import prunable_timestamps
 from orderlens.schemas import (
     FRAUD_CHECK_TYPE,
     ORDER_COLUMNS,
@@ -91,12 +92,14 @@ def write_report(report: DataFrame, path: str, count_rows: bool = True) -> int |
     a rerun always leaves exactly one full report.
     """
     if not count_rows:
-        report.write.mode("overwrite").parquet(path)
+        with prunable_timestamps(report.sparkSession):
+            report.write.mode("overwrite").parquet(path)
         return None
     observation = Observation("report_write")
     # Observed after the sort: the count sees each written row once.
     observed = report.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").parquet(path)
+    with prunable_timestamps(report.sparkSession):
+        observed.write.mode("overwrite").parquet(path)
     return int(observation.get["rows"])
 
 
@@ -106,7 +109,8 @@ def write_report_by_year(report_by_year: DataFrame, path: str) -> None:
     Each task writes its own rows into the year folders it touches; no shuffle
     puts a whole year into one task.
     """
-    report_by_year.write.mode("overwrite").partitionBy("report_year").parquet(path)
+    with prunable_timestamps(report_by_year.sparkSession):
+        report_by_year.write.mode("overwrite").partitionBy("report_year").parquet(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
