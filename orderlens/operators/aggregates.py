@@ -40,14 +40,15 @@ def distinct_orders_by_state(report: DataFrame, lg_config_k: int = 14) -> DataFr
     groups stay in the sketch's list and set modes, which are exact in
     practice; large ones switch to HLL mode, whose relative standard error at
     the default of 14 is about 0.8%, so an estimate falls outside 5% of the
-    exact count with negligible probability.  (Spark's ``approx_count_distinct``
+    exact count with negligible probability.  It takes hashes of the ids, since
+    sketches leave out empty text.  (Spark's ``approx_count_distinct``
     has no exact small-count mode: one register collision in a group of a few
     dozen orders already costs several percent.)  A NULL state is a group of
     its own.
     """
     return report.groupBy("state").agg(
         F.count(F.lit(1)).alias("report_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double").alias("distinct_orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("order_id"), lg_config_k)).cast("double").alias("distinct_orders"),
     )
 
 
@@ -78,7 +79,7 @@ def retry_storms(payments: DataFrame, min_attempts: int = 10) -> DataFrame:
 def declined_legitimate_rate(pairs: DataFrame) -> DataFrame:
     """Per order month (UTC) and payment method: how often assessed attempts were declined although legitimate.
 
-    ``pairs`` are order/payment pairs with ``created_at``, ``payment_method``,
+    ``pairs`` are attempts, one row each, with their order's ``created_at``, ``payment_method``,
     ``approved`` and ``fraud_check``.  An attempt is assessed when both its
     status and its fraud verdict are known.  Output: ``order_month`` (first
     day of the month), ``payment_method``, ``assessed_attempts``,

@@ -38,7 +38,6 @@ def find_hot_keys(
     key: str,
     max_rows_per_task: int = 1_000_000,
     fraction: float = 0.01,
-    max_keys: int = 10_000,
     seed: int = 17,
 ) -> HotKeys:
     """Keys of either side with more rows than one join task should take.
@@ -46,11 +45,10 @@ def find_hot_keys(
     One Spark job: the key columns of both sides are sampled (``fraction``
     of the rows), counted per (side, key) with partial aggregation, and only
     keys whose estimated count exceeds half of ``max_rows_per_task`` come
-    back -- at most ``max_keys`` of them, the largest first.  Each gets
+    back: at most two per ``max_rows_per_task`` rows of input.  Each gets
     ``ceil(estimate / max_rows_per_task)`` salt buckets.  Keys that are not
     returned simply take the ordinary join path, so the estimate only steers
-    balance, never the result.  A key hot on both sides is salted on the
-    right and copied on the left.
+    balance, never the result.  A key hot on both sides is split on both.
     """
     k = F.col(key)
     tagged = left.where(k.isNotNull()).select(F.lit("left").alias("_side"), k.alias("_k")).unionByName(
@@ -62,8 +60,6 @@ def find_hot_keys(
         .groupBy("_side", "_k")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= threshold)
-        .orderBy(F.col("_n").desc())
-        .limit(max_keys)
         .collect()
     )
     sides: dict[str, dict[str, int]] = {"left": {}, "right": {}}
@@ -71,23 +67,22 @@ def find_hot_keys(
         buckets = math.ceil(row["_n"] / fraction / max_rows_per_task)
         if buckets > 1:
             sides[row["_side"]][row["_k"]] = buckets
-    hot_right = sides["right"]
-    hot_left = {key_: b for key_, b in sides["left"].items() if key_ not in hot_right}
-    return HotKeys(left=hot_left, right=hot_right)
-
-
-def _salts(own: Column, other: Column, row_id: Column) -> Column:
-    # Heavy on this side: one salt per row, spread by the row id.  Heavy on
-    # the other side: this side's rows are copied to every salt.  Else: 0.
-    return (
-        F.when(own.isNotNull(), F.array(F.pmod(row_id, own.cast("bigint")).cast("int")))
-        .when(other.isNotNull(), F.sequence(F.lit(0), other - 1))
-        .otherwise(F.array(F.lit(0)))
-    )
+    return HotKeys(left=sides["left"], right=sides["right"])
+
+
+def _salts(is_left: bool, row_id: Column) -> Column:
+    # The salts of a key form a grid with a row per left bucket and a column per
+    # right one.  A left row falls in one grid row, by its row id, and is copied
+    # to each column; a right row the other way round.  Other keys have one cell.
+    rows, columns = (F.coalesce(F.col(c), F.lit(1)) for c in ("_b_left", "_b_right"))
+    own, other = (rows, columns) if is_left else (columns, rows)
+    mine = F.pmod(row_id, own.cast("bigint")).cast("int")
+    cell = (lambda i: mine * columns + i) if is_left else (lambda i: i * columns + mine)
+    return F.transform(F.sequence(F.lit(0), other - 1), cell)
 
 
 def _bucket_table(spark, key_type, hot: HotKeys) -> DataFrame:
-    rows = [(k, b, None) for k, b in hot.left.items()] + [(k, None, b) for k, b in hot.right.items()]
+    rows = [(k, hot.left.get(k, 1), hot.right.get(k, 1)) for k in {**hot.left, **hot.right}]
     schema = StructType(
         [
             StructField("_hot_key", key_type),
@@ -125,18 +120,18 @@ def salted_join(
         return left.join(right, key, how)
     lid = F.col(left_row_id) if left_row_id else F.monotonically_increasing_id()
     rid = F.col(right_row_id) if right_row_id else F.monotonically_increasing_id()
-    # Bucket counts come from a table of at most ``max_keys`` hot keys, joined
-    # by broadcast: one hash probe per row, no shuffle.
+    # Bucket counts come from the short table of hot keys, joined by broadcast:
+    # one hash probe per row, no shuffle.
     buckets = F.broadcast(_bucket_table(left.sparkSession, left.schema[key].dataType, hot))
 
-    def salted(df: DataFrame, own: str, other: str, row_id: Column) -> DataFrame:
+    def salted(df: DataFrame, is_left: bool, row_id: Column) -> DataFrame:
         tagged = df.join(buckets, F.col(key) == F.col("_hot_key"), "left")
-        return tagged.withColumn(_SALT, F.explode(_salts(F.col(own), F.col(other), row_id))).drop(
+        return tagged.withColumn(_SALT, F.explode(_salts(is_left, row_id))).drop(
             "_hot_key", "_b_left", "_b_right"
         )
 
-    l_salted = salted(left.withColumn("_row", lid), "_b_left", "_b_right", F.col("_row")).drop("_row")
-    r_salted = salted(right.withColumn("_row", rid), "_b_right", "_b_left", F.col("_row")).drop("_row")
+    l_salted = salted(left.withColumn("_row", lid), True, F.col("_row")).drop("_row")
+    r_salted = salted(right.withColumn("_row", rid), False, F.col("_row")).drop("_row")
     return l_salted.join(r_salted, [key, _SALT], how).drop(_SALT)
 
 

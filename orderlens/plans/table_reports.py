@@ -9,6 +9,7 @@ constant says the same thing over tables ``order_records`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import tables
 from orderlens.functions.fraud import fraud_check_columns
@@ -318,9 +319,13 @@ def declined_legitimate_report_by_year(spark: SparkSession, tables_dir: str) ->
 
 
 def declined_legitimate_rate_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per order month and payment method: share of assessed attempts declined although legitimate."""
+    """Per order month and payment method: share of assessed attempts declined although legitimate.
+
+    An order stored more than once counts in the month of its earliest creation
+    time, so each attempt counts once.
+    """
     orders, payments = _both(spark, tables_dir)
-    o = orders.where(orders.order_id.isNotNull()).select("order_id", "created_at")
+    o = orders.where(orders.order_id.isNotNull()).groupBy("order_id").agg(F.min("created_at").alias("created_at"))
     p = payments.where(payments.order_id.isNotNull()).select("order_id", "payment_method", "approved", "fraud_check")
     hot = skew.find_hot_keys(o.select("order_id"), p.select("order_id"), "order_id")
     return aggregates.declined_legitimate_rate(skew.salted_inner_join(o, p, "order_id", hot))
@@ -335,6 +340,6 @@ DECLINED_LEGITIMATE_RATE_BY_METHOD_SQL = (
     " THEN count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL"
     " AND NOT p.approved AND NOT p.fraud_check.is_fraud)"
     " / count(*) FILTER (WHERE p.approved IS NOT NULL AND p.fraud_check.is_fraud IS NOT NULL) END AS rate"
-    " FROM order_records o JOIN payment_records p ON o.order_id = p.order_id"
-    " WHERE o.created_at IS NOT NULL GROUP BY 1, 2"
+    " FROM (SELECT order_id, min(created_at) AS created_at FROM order_records GROUP BY order_id) o"
+    " JOIN payment_records p ON o.order_id = p.order_id WHERE o.created_at IS NOT NULL GROUP BY 1, 2"
 )

@@ -117,3 +117,12 @@ def test_salted_plan_broadcasts_the_bucket_table(spark):
     plan = salted_inner_join(left, right, "order_id", hot)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastExchange") >= 2
     assert "_hot_key" in plan and "_salt" in plan
+
+
+def test_key_hot_on_both_sides_is_split_on_both(spark):
+    left = spark.range(300).selectExpr("'storm' as order_id", "id as a")
+    right = spark.range(300).selectExpr("'storm' as order_id", "id as b")
+    hot = find_hot_keys(left, right, "order_id", max_rows_per_task=100, fraction=1.0)
+    assert hot.left == hot.right == {"storm": 3}
+    joined = salted_join(left, right, "order_id", hot)
+    assert joined.count() == joined.distinct().count() == 90_000
