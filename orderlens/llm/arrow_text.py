@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Words are hashed in blocks of this many bytes, which bounds the memory for it.
 HASH_BLOCK = 1 << 20

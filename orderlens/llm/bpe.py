@@ -31,7 +31,7 @@ from orderlens.llm.arrow_text import text_slices
 from orderlens.llm.ragged import take_rows
 from orderlens.llm.word_ids import WordIds, ids_with_parts
 
-DECODED_IDS_BYTES = 2 << 20
+DECODED_IDS_BYTES = 1 << 20
 WORD_BREAK, MERGED = -1, -2
 
 

@@ -33,7 +33,7 @@ from orderlens.llm.word_ids import WordIds, ids_with_parts
 SHARD_TEXT_BYTES = 64 << 20
 MOST_SHARDS = 10_000
 PART_DOCUMENTS = 100_000
-READ_IDS = 4 << 20
+READ_IDS = 1 << 20
 ABSENT = -1
 
 
@@ -143,7 +143,7 @@ def id_bounds(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     shards = min(MOST_SHARDS, size // SHARD_TEXT_BYTES + 1)
     shares = F.array(*(F.lit(i / shards) for i in range(1, shards))) if shards > 1 else F.array().cast("array<double>")
-    found = docs.agg(F.percentile_approx(id_col, shares, F.lit(10 * MOST_SHARDS))).first()[0] if shards > 1 else []
+    found = docs.agg(F.percentile_approx(id_col, shares, F.lit(MOST_SHARDS))).first()[0] if shards > 1 else []
     return sorted({*(found or [])})
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from orderlens.llm.arrow_text import find_words
 from orderlens.llm.ragged import offsets_of, take_rows
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 
 
 class WordIds:
