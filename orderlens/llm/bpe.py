@@ -18,6 +18,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -170,17 +171,15 @@ class BytePairEncoder:
         return b" ".join([self.tokens[i] for i in ids.tolist() if i in self.tokens])
 
 
-def _encoder(spark, tokenizer_path: str):
-    """A function that builds the encoder from the file's text once in each task."""
-    text = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    built: list[BytePairEncoder] = []
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> tuple[BytePairEncoder, WordIds]:
+    """The encoder of a worker process, with the words it has met."""
+    encoder = BytePairEncoder(tokenizer_json)
+    return encoder, WordIds(encoder.encode_words)
 
-    def get() -> BytePairEncoder:
-        if not built:
-            built.append(BytePairEncoder(text.value))
-        return built[0]
 
-    return get
+def _broadcast_text(df: DataFrame, path: str):
+    return df.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -190,13 +189,13 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     All other columns stay, apart from one already named ``ids_col``.  Null,
     empty and blank texts give no ids.
     """
-    encoder = _encoder(docs.sparkSession, tokenizer_path)
+    tokenizer = _broadcast_text(docs, tokenizer_path)
     others = [c for c in docs.columns if c not in (text_col, ids_col)]
     rows = docs.select(*(F.col(f"`{c}`") for c in others), F.col(f"`{text_col}`").alias(ids_col))
     schema = rows.withColumn(ids_col, F.lit(b"")).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(encoder().encode_words)
+        _, words = _encoder(tokenizer.value)
         for part in text_slices(batches, ids_col):
             offsets, ids = words.encode(part[ids_col])
             data = pa.py_buffer(ids.astype("<u4"))
@@ -211,14 +210,15 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", de
 
     Null ids give an empty text.  A column already named ``decoded_col`` is replaced.
     """
-    encoder = _encoder(encoded.sparkSession, tokenizer_path)
+    tokenizer = _broadcast_text(encoded, tokenizer_path)
     others = [c for c in encoded.columns if c != decoded_col]
     rows = encoded.select(*(F.col(f"`{c}`") for c in others))
     schema = rows.withColumn(decoded_col, F.lit("")).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, _ = _encoder(tokenizer.value)
         for part in text_slices(batches, ids_col, DECODED_IDS_BYTES):
-            texts = [encoder().decode(np.frombuffer(x or b"", "<u4")) for x in part[ids_col].to_pylist()]
+            texts = [encoder.decode(np.frombuffer(x or b"", "<u4")) for x in part[ids_col].to_pylist()]
             yield pa.record_batch([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*others, decoded_col])
 
     return rows.mapInArrow(run, schema)

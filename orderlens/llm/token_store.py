@@ -16,8 +16,11 @@ fingerprint tells ids that are not in the store.
 from __future__ import annotations
 
 import io
+import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.arrow_text import key_groups, runs, text_slices
 from orderlens.llm.ragged import offsets_of
@@ -111,12 +115,11 @@ class LibraryEncoder:
     """
 
     GROUP = 200
+    GROUPS_AT_ONCE = 50
 
     def __init__(self, tokenizer_json: str):
-        import re
-
-        from tokenizers import Tokenizer
-
+        # One thread per task: Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -126,8 +129,11 @@ class LibraryEncoder:
 
     def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         groups = [self.mark.join([*words[i : i + self.GROUP], ""]) for i in range(0, len(words), self.GROUP)]
-        made = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in made)])
+        made = [np.zeros(0, np.int64)]
+        for i in range(0, len(groups), self.GROUPS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(groups[i : i + self.GROUPS_AT_ONCE], add_special_tokens=False)
+            made += [np.array(x.ids, np.int64) for x in encoded]
+        ids = np.concatenate(made)
         ends = np.flatnonzero(ids == self.mark_id)
         return np.append(0, ends - np.arange(len(ends))), ids[ids != self.mark_id]
 
@@ -135,6 +141,12 @@ class LibraryEncoder:
         return ids_with_parts(words, self.special, self.split, self.encode_plain)
 
 
+@lru_cache(maxsize=1)
+def _library_words(tokenizer_json: str) -> WordIds:
+    """The encoder of a worker process, with the words it has met."""
+    return WordIds(LibraryEncoder(tokenizer_json).encode_words)
+
+
 def id_bounds(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
     """Ids that cut the documents, by ascending id, into ranges of about ``SHARD_TEXT_BYTES`` of text.
 
@@ -166,14 +178,12 @@ def write_token_store(
     text = spark.sparkContext.broadcast(tokenizer)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     bounds = np.array(id_bounds(rows, "doc_id", "text"), np.int64)
-    from tokenizers import Tokenizer
-
     width = "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else "<u4"
     files, path = _open_folder(folder)
     files.create_dir(path, recursive=True)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(LibraryEncoder(text.value).encode_words)
+        words = _library_words(text.value)
         for part in text_slices(batches, "text"):
             offsets, ids = words.encode(part["text"])
             if end_id is not None:

@@ -1,8 +1,9 @@
 """Token ids of whole texts from the ids of their distinct words.
 
 For tokenizers that drop white space and never look across it, a text's ids are
-its words' ids in a row.  Each task encodes a word once, however often it
-occurs, and remembers a bounded number of words from slice to slice.
+its words' ids in a row.  A word is encoded once, however often it
+occurs, and a worker process remembers a bounded number of words from slice to
+slice and task to task.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from orderlens.llm.arrow_text import find_words
 from orderlens.llm.ragged import offsets_of, take_rows
 
-MOST_WORDS = 500_000
+MOST_WORDS = 1_000_000
 
 
 class WordIds:
