@@ -1,0 +1,34 @@
+"""Finding the rows whose ids a large list names, without moving all other rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Size of the bitmap that every task reads: 16 MB, whatever the number of ids.
+BITMAP_BITS = 1 << 27
+
+
+def listed_rows(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id", bits: int = BITMAP_BITS) -> DataFrame:
+    """Rows of ``rows`` whose id occurs in ``ids``, which has a column of the same name.
+
+    A bitmap of hashed ids drops most other rows where they are read, so that
+    their texts are not shuffled; an exact join then decides.  The more ids
+    there are, the more rows reach the join, but the result stays the same.
+    Null ids match nothing, and repeated ids in ``ids`` repeat no row.
+    """
+    ids = ids.select(F.col(id_col).cast(rows.schema[id_col].dataType)).where(F.col(id_col).isNotNull()).distinct()
+
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+
+    at = place(F.col(id_col))
+    # Ids are dealt out first, so that not every task makes a bitmap of its own for all of them.
+    places = ids.select(F.bitmap_bucket_number(at).alias("__bucket"), F.bitmap_bit_position(at).alias("__bit")).repartition("__bucket")
+    bitmap = places.groupBy("__bucket").agg(F.bitmap_construct_agg("__bit").alias("__bitmap"))
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("__bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    # The hint is safe: the bitmap's size is fixed.
+    maybe = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(at) == F.col("__bucket")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    # An inner join, since Spark would move a semi join ahead of the bitmap.
+    return maybe.join(ids, id_col).select(*(F.col(f"`{c}`") for c in rows.columns))

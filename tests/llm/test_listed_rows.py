@@ -1,0 +1,34 @@
+"""Rows picked by a list of ids, on made-up rows."""
+
+import pytest
+
+from orderlens.llm.listed_rows import listed_rows
+
+
+@pytest.mark.parametrize("bits", [1 << 27, 64])
+def test_listed_rows_are_exact(spark, bits):
+    rows = [(i, f"text {i}", i % 7) for i in range(3000)] + [(5, "again", 0), (None, "no id", 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    listed = [*range(0, 3000, 3), 5, 5, -1, 10_000, None]
+    ids = spark.createDataFrame([(i,) for i in listed], "doc_id int")
+    got = listed_rows(table, ids, bits=bits)
+    assert got.columns == table.columns
+    key = lambda row: (row[0], row[1])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted((r for r in rows if r[0] is not None and r[0] in listed), key=key)
+
+
+def test_no_ids_or_no_rows(spark):
+    table = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    ids = table.select("doc_id")
+    assert listed_rows(table, ids.limit(0)).collect() == listed_rows(table.limit(0), ids).collect() == []
+
+
+def test_bitmap_comes_before_the_shuffle(spark, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(1000).selectExpr("id as doc_id", "repeat('a', 50) as text")
+        listed_rows(rows, rows.where("doc_id % 3 = 0").select("doc_id")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(doc_id") < plan.index("BroadcastHashJoin")
