@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_ids, encode_texts
 from orderlens.llm.language_model import cross_entropy_difference
-from orderlens.llm.listed_rows import listed_rows
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.nearest import nearest_vectors
 from orderlens.llm.quality import score_quality, train_quality_model
@@ -48,7 +47,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document scored for likeness to the documents labelled as good."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     good = labelled(spark, tables_dir, "quality").where("label = 1").select("doc_id")
-    return cross_entropy_difference(docs, listed_rows(docs, good))
+    return cross_entropy_difference(docs, good)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,32 +62,41 @@ def test_fingerprints_follow_edits(spark):
     assert add_fingerprints(docs.limit(0), {"a": "c"}).collect() == []
 
 
-def test_language_models_match_plain_counts(spark):
-    texts = [None, "", "a b a b c", "A  B\nrare", "c c c", "b a " * 30]
-    wanted = ["c c", "c a"]
-
-    def ids(text):
-        return [w if w in "abc" else "?" for w in (text or "").lower().split()]
-
-    def model(corpus, total):
-        pairs, alone = Counter(), Counter()
-        for t in corpus:
-            pairs.update(zip(["^", *ids(t)], ids(t)))
-            alone.update(ids(t))
-        scale = total / sum(alone.values())
-        of = {w: (alone[w] * scale + 1) / (total + 5) for w in "abc?"}
-        sums = Counter()
-        for (h, _), n in pairs.items():
-            sums[h] += n * scale
-        return lambda h, w: -math.log((pairs[h, w] * scale + SMOOTHING * of[w]) / (sums[h] + SMOOTHING))
-
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    target = spark.createDataFrame([(t,) for t in wanted], "text string")
-    got = {r.doc_id: r for r in cross_entropy_difference(docs, target, vocabulary_size=3).collect()}
-    good, every = model(wanted, 4), model(texts, 4)
-    for i, text in enumerate(texts):
-        found = [*zip(["^", *ids(text)], ids(text))]
-        expected = sum(good(*p) - every(*p) for p in found) / max(len(found), 1)
-        assert (got[i].n_words, got[i].score) == (len(found), pytest.approx(expected, abs=1e-5))
-    assert got[4].score < got[5].score
-    assert cross_entropy_difference(docs.limit(0), target.limit(0)).collect() == []
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 8])
+def test_language_models_match_plain_counts(spark, slice_bytes):
+    texts = {0: None, 1: "", 2: "a b a b c", 3: "A  B\nrare", 4: "c c c", 5: "b a " * 30, 6: "c c a", 7: "c c a", None: "a c"}
+    wanted = [4, 6, 6, 99, None]
+
+    def pairs(text):
+        words = (text or "").lower().split()
+        return [*zip(["^", *words], [*words, "^"])] if words else []
+
+    def counts(ids):
+        found = Counter()
+        for i in ids:
+            for v, w in pairs(texts[i]):
+                found.update([(v, w), w, "all words"])
+        return found
+
+    every = counts(texts)
+
+    def expected(i):
+        others, good = counts(j for j in texts if j != i), counts(j for j in (4, 6) if j != i)
+        share = counts([4, 6])["all words"] / every["all words"]
+        score = 0
+        for v, w in pairs(texts[i]):
+            base = every[w] / every["all words"]
+            alone = (good[w] + SMOOTHING * base) / (good["all words"] + SMOOTHING)
+            score -= math.log((good[v, w] + SMOOTHING * alone) / (good[v] + SMOOTHING))
+            score += math.log((share * others[v, w] + SMOOTHING * base) / (share * others[v] + SMOOTHING))
+        return score / max(len(pairs(texts[i])), 1)
+
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, score string")
+    ids = spark.createDataFrame([(i,) for i in wanted], "doc_id int")
+    got = {r.doc_id: r for r in cross_entropy_difference(docs, ids, slice_bytes=slice_bytes).collect()}
+    assert got.keys() == texts.keys()
+    for i, text in texts.items():
+        assert (got[i].n_words, got[i].score) == (len((text or "").split()), pytest.approx(expected(i), abs=1e-5))
+    assert got[7].score < 0 < got[5].score
+    assert {r.score for r in cross_entropy_difference(docs, ids.limit(0)).collect()} == {0}
+    assert cross_entropy_difference(docs.limit(0), ids).collect() == []
