@@ -30,7 +30,7 @@ SMOOTHING = 20.0
 # Stand in for the hashes of the boundary between texts and of the count of all words.
 BOUNDARY, ALL_WORDS = 1, np.uint64(0)
 
-_COUNTS = "slice int, bucket int, grams array<bigint>, every array<int>, wanted array<int>"
+_COUNTS = "slice int, bucket int, grams array<int>, every array<int>, wanted array<int>"
 _SUMS = "slice int, bucket int, every array<float>, wanted array<float>"
 
 
@@ -44,11 +44,14 @@ class Grams:
     """Words and pairs of neighbouring words of several texts.
 
     Each text with words begins and ends at a boundary, which counts as a word.
-    Word i is followed by word ``after[i]``; ``distinct`` holds the sorted hashes
-    of all words and pairs, ``word`` and ``pair`` their places in it.
+    Word i is followed by word ``after[i]``; ``distinct`` holds the sorted keys
+    of all words and pairs, ``word`` and ``pair`` their places in it.  A key's
+    upper half is its bucket, its lower half 32 bits of the hash.  Buckets grow in
+    number, not in size: at any size of the corpus about one in a thousand words
+    and pairs shares its key, and so its counts, with another.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, n_buckets: int):
         found = find_words(texts, lower=True)
         self.n_words = np.diff(found.bounds)
         begins = found.bounds[:-1][self.n_words > 0]
@@ -59,7 +62,10 @@ class Grams:
         starts = begins + np.arange(len(begins))
         self.after[np.append(starts, len(words))[1:] - 1] = starts
         pairs = _mix(words * np.uint64(HASH_BASE) + words[self.after])
-        self.distinct, places = np.unique(np.concatenate([[ALL_WORDS], words, pairs]), return_inverse=True)
+        hashes = np.concatenate([words, pairs])
+        half = np.uint64(32)
+        keys = ((hashes >> half) * np.uint64(n_buckets) >> half << half) | (hashes & np.uint64(0xFFFFFFFF))
+        self.distinct, places = np.unique(np.append(ALL_WORDS, keys), return_inverse=True)
         self.word, self.pair = places[1 : len(words) + 1], places[len(words) + 1 :]
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
@@ -95,15 +101,15 @@ def _count_slice(n_buckets: int):
     def run(docs: pa.Table, ids: pa.Table) -> pa.Table:
         if not docs.num_rows:  # listed ids without documents
             return pa.table({"slice": [], "bucket": [], "grams": [], "every": [], "wanted": []}, _count_schema)
-        grams = Grams(docs["text"].combine_chunks())
+        grams = Grams(docs["text"].combine_chunks(), n_buckets)
         every, wanted = grams.counts(np.ones(docs.num_rows, bool)), grams.counts(_listed(docs, ids))
-        bucket = ((grams.distinct >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+        bucket = grams.distinct >> np.uint64(32)
         filled, starts = np.unique(bucket, return_index=True)
         offsets = np.append(starts, len(bucket))
         columns = [
             np.full(len(filled), docs["slice"][0].as_py(), np.int32),
             filled.astype(np.int32),
-            _lists(offsets, grams.distinct.view(np.int64)),
+            _lists(offsets, grams.distinct.astype(np.uint32).view(np.int32)),
             _lists(offsets, every.astype(np.int32)),
             _lists(offsets, wanted.astype(np.int32)),
         ]
@@ -113,7 +119,7 @@ def _count_slice(n_buckets: int):
 
 
 _count_schema = pa.schema(
-    {"slice": pa.int32(), "bucket": pa.int32(), "grams": pa.list_(pa.int64()), "every": pa.list_(pa.int32()), "wanted": pa.list_(pa.int32())}
+    {"slice": pa.int32(), "bucket": pa.int32(), "grams": pa.list_(pa.int32()), "every": pa.list_(pa.int32()), "wanted": pa.list_(pa.int32())}
 )
 
 
@@ -156,13 +162,13 @@ def document_losses(grams: Grams, every: np.ndarray, wanted: np.ndarray, listed:
     ]
 
 
-def _score_slice(schema: pa.Schema):
+def _score_slice(n_buckets: int, schema: pa.Schema):
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return schema.empty_table()
         sums = found.filter(pc.is_valid(found["bucket"])).sort_by("bucket")
         listed = _listed(docs, found.filter(pc.is_null(found["bucket"])))
-        grams = Grams(docs["text"].combine_chunks())
+        grams = Grams(docs["text"].combine_chunks(), n_buckets)
         target, background = document_losses(grams, _flat(sums["every"]).astype(float), _flat(sums["wanted"]).astype(float), listed)
         return pa.table([docs["doc_id"], grams.n_words, target, background, target - background], schema)
 
@@ -199,4 +205,4 @@ def cross_entropy_difference(
     found = sums.unionByName(ids, allowMissingColumns=True)
     result = f"doc_id {id_type.simpleString()}, n_words long, target_loss double, background_loss double, score double"
     schema = spark.createDataFrame([], result).toArrow().schema
-    return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(_score_slice(schema), result)
+    return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(_score_slice(n_slices, schema), result)
