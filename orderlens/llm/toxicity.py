@@ -10,7 +10,7 @@ are abusive whoever they are aimed at.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,6 @@ from orderlens.llm.arrow_text import find_words, text_slices
 
 MOST_TRAINING_ROWS = 10_000
 MOST_SENTENCES = 20_000
-MOST_FEATURES = 1_000
 LEAST_DEVIATION = 4.5
 STEMS = (4, 5, 6)
 
@@ -92,8 +91,26 @@ def swap_terms(sentence: str, groups: Sequence[Sequence[str]]) -> str:
     return re.sub(r"[^\W\d_]+", lambda word: other.get(word[0].lower(), word[0]), sentence)
 
 
+@dataclass
+class SparseRows:
+    """A matrix kept as its nonzero entries, so that its size follows the texts and not the number of features."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Weighted sum of each row."""
+        return np.bincount(self.row, self.value * weights[self.column], self.shape[0])
+
+    def back(self, amounts: np.ndarray) -> np.ndarray:
+        """Sum of each column, with its rows taken by amounts."""
+        return np.bincount(self.column, self.value * amounts[self.row], self.shape[1])
+
+
 def fit(
-    held: np.ndarray, labels: np.ndarray, counts: np.ndarray, swapped: np.ndarray, penalty: float, ridge: float = 1e-4, steps: int = 40
+    held: SparseRows, labels: np.ndarray, counts: np.ndarray, swapped: SparseRows, penalty: float, ridge: float = 1e-4, steps: int = 40
 ) -> np.ndarray:
     """Logistic regression by Newton steps; returns the weights, the constant last.
 
@@ -102,24 +119,45 @@ def fit(
     features minus those of its swapped copy.  ``penalty`` weighs the mean
     squared change of score between the two.  Both labels count equally.
     """
-    rows = np.column_stack([held, np.ones(len(held), np.float32)])
     share = counts * np.where(labels == 1, 0.5 / counts[labels == 1].sum(), 0.5 / counts[labels == 0].sum())
-    fixed = np.diag(np.append(np.full(held.shape[1], ridge), 1e-9))
-    if len(swapped):
-        change = np.column_stack([swapped, np.zeros(len(swapped))])
-        fixed += penalty * change.T @ change / len(swapped)
-    weights = np.zeros(rows.shape[1])
+    fixed = np.append(np.full(held.shape[1], ridge), 1e-9)
+    penalty = penalty / max(swapped.shape[0], 1)
+    changes = penalty * np.bincount(swapped.column, minlength=held.shape[1])
+
+    def pull(weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        fair = penalty * swapped.back(swapped.times(weights[:-1]))
+        return np.append(held.back(amounts) + fair, amounts.sum()) + fixed * weights
+
+    weights = np.zeros(held.shape[1] + 1)
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (share * (chance - labels)) + fixed @ weights
-        bend = (rows * (share * np.maximum(chance * (1 - chance), 1e-6)).astype(np.float32)[:, None]).T @ rows + fixed
-        step = np.linalg.solve(bend, slope)
+        chance = 1 / (1 + np.exp(-np.clip(held.times(weights[:-1]) + weights[-1], -30, 30)))
+        slope = pull(weights, share * (chance - labels))
+        bend = share * np.maximum(chance * (1 - chance), 1e-6)
+        scale = np.append(held.back(bend) + changes, bend.sum()) + fixed
+        step = solve(lambda v: pull(v, bend * (held.times(v[:-1]) + v[-1])), slope, scale)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     return weights
 
 
+def solve(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray, scale: np.ndarray, closeness: float = 1e-4) -> np.ndarray:
+    """Solve a symmetric system by conjugate gradients; ``scale`` is the diagonal of its matrix."""
+    found, rest = np.zeros(len(right)), right
+    ahead = near = rest / scale
+    size = first = rest @ near
+    for _ in range(10 * len(right)):
+        if size <= closeness**2 * first:
+            break
+        moved = times(ahead)
+        length = size / (ahead @ moved)
+        found, rest = found + length * ahead, rest - length * moved
+        near = rest / scale
+        size, before = rest @ near, size
+        ahead = near + size / before * ahead
+    return found
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -136,9 +174,10 @@ def train_toxicity_model(
     and labels are left out.  Without rows of both labels, every text gets the
     share of label 1 as its score.
 
-    Features are those whose share among toxic rows exceeds that among others by
-    at least ``LEAST_DEVIATION`` standard deviations, so that a text without any
-    scores like the clean ones.
+    Copies of a text count once, so that the ordinary words of a text copied
+    often do not pass for signs of its label.  Features are all those whose share
+    among toxic texts exceeds that among others by at least ``LEAST_DEVIATION``
+    standard deviations, so that a text without any scores like the clean ones.
     """
     known = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -149,7 +188,12 @@ def train_toxicity_model(
     by_hash = (F.xxhash64("doc_id"), "doc_id")
     picked = [known.where(F.col("label") == y).orderBy(*by_hash).limit(most_rows) for y in (0, 1)]
     # The hint is safe: the sample's size is bounded by most_rows.
-    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("label", "text").checkpoint()
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("label", "text")
+    sample = sample.distinct().checkpoint()
+    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    no, yes = counts.get(0, 0), counts.get(1, 0)
+    if not no or not yes:  # the documents of one label are missing
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -159,43 +203,38 @@ def train_toxicity_model(
             yes = np.bincount(at, toxic, len(found)).astype(np.int64)
             yield pa.record_batch({"feature": found.view(np.int64), "yes": yes, "no": np.bincount(at, minlength=len(found)) - yes})
 
-    no, yes = min(no, most_rows), min(yes, most_rows)
     share = (F.col("yes") + F.col("no")) / (no + yes)
     deviation = (F.col("yes") / yes - F.col("no") / no) / F.sqrt(share * (1 - share) * (1 / yes + 1 / no) + 1e-12)
     features = sample.mapInArrow(count, "feature long, yes long, no long").groupBy("feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
-    features = features.withColumn("deviation", deviation).where(F.col("deviation") >= LEAST_DEVIATION)
-    chosen = features.orderBy(F.desc("deviation"), "feature").limit(MOST_FEATURES).select("feature").collect()
-    chosen = np.sort(np.array([r[0] for r in chosen], np.int64).view(np.uint64))
+    chosen = features.where(deviation >= LEAST_DEVIATION).select("feature").toArrow()["feature"]
+    chosen = np.sort(chosen.to_numpy().astype(np.int64).view(np.uint64))
 
     def hold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            yield pa.record_batch({"label": part["label"], "held": pa.array(_lists(part["text"], chosen), pa.list_(pa.int32()))})
+            text, feature = held_features(part["text"], chosen)
+            bounds = np.searchsorted(text, np.arange(part.num_rows + 1))
+            held = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(feature, pa.int32()))
+            yield pa.record_batch({"label": part["label"], "held": held})
 
     # Most texts hold no feature at all or the same few.
-    alike = sample.mapInArrow(hold, "label int, held array<int>").groupBy("label", "held").count()
-    rows = sorted((r["label"], r["held"], r["count"]) for r in alike.collect())
+    alike = sample.mapInArrow(hold, "label int, held array<int>").groupBy("label", "held").count().orderBy("label", "held").toArrow()
+    lists = alike["held"].combine_chunks()
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    held = SparseRows(row, lists.flatten().to_numpy().astype(np.int64), np.ones(len(row), np.int8), (len(lists), len(chosen)))
     terms = "|".join(re.escape(term) for row in groups for term in row)
     sentences = sample.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence")).where(F.col("sentence").rlike(rf"(?i)\b({terms})\b"))
     sentences = [r[0] for r in sentences.distinct().orderBy(F.xxhash64("sentence"), "sentence").limit(most_sentences).collect()] if terms else []
-    before = _dense(_lists(pa.array(sentences, pa.string()), chosen), len(chosen))
-    after = _dense(_lists(pa.array([swap_terms(s, groups) for s in sentences], pa.string()), chosen), len(chosen))
-    if len({row[0] for row in rows}) < 2:  # the documents of one label are missing
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
-    label, held, count_ = zip(*rows)
-    weights = fit(_dense(held, len(chosen)), np.array(label), np.array(count_, float), before - after, penalty)
+    swapped = _changes(sentences, [swap_terms(s, groups) for s in sentences], chosen)
+    weights = fit(held, alike["label"].to_numpy(), alike["count"].to_numpy().astype(float), swapped, penalty)
     return ToxicityModel(chosen, weights[:-1], float(weights[-1]))
 
 
-def _lists(texts: pa.Array, features: np.ndarray) -> list[list[int]]:
-    text, feature = held_features(texts, features)
-    return [x.tolist() for x in np.split(feature, np.searchsorted(text, np.arange(1, len(texts))))] if len(texts) else []
-
-
-def _dense(lists: Sequence[list[int]], width: int) -> np.ndarray:
-    rows = np.zeros((len(lists), width), np.float32)
-    for row, held in zip(rows, lists):
-        row[held] = 1
-    return rows
+def _changes(before: list[str], after: list[str], features: np.ndarray) -> SparseRows:
+    """Features of each text minus those of its changed copy."""
+    width = max(len(features), 1)
+    old, new = (text * width + feature for text, feature in (held_features(pa.array(t, pa.string()), features) for t in (before, after)))
+    changed = np.setxor1d(old, new, assume_unique=True)
+    return SparseRows(changed // width, changed % width, np.where(np.isin(changed, old), 1, -1), (len(before), len(features)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

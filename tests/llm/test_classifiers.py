@@ -84,3 +84,31 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert (fair.score(neutral) < 0.5).all() and (fair.score(insults) > 0.7).all()
     odd = score_toxicity(documents(spark, ODD), fair).collect()
     assert len(odd) == len(ODD) and all(r.score < 0.5 for r in odd)
+
+
+def test_toxicity_keeps_rare_signs_beside_a_text_copied_often(spark):
+    """Insults of a few texts each count, however many words a much copied toxic text holds."""
+    rng = random.Random(6)
+    # Insults and texts made up for the test.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    insults = ["".join(rng.choices(letters, k=4)) for _ in range(40)]
+    copied = " ".join("".join(rng.choices(letters, k=9)) for _ in range(600))
+    toxic = [" ".join([*rng.choices(WORDS, k=12), insults[i % 40]]) for i in range(400)] + [copied] * 200
+    texts = toxic + [" ".join(rng.choices(WORDS, k=13)) for _ in range(1200)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, label int")
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert (model.score(pa.array([f"the quiet mill {insult}" for insult in insults])) > 0.7).all()
+    assert (model.score(pa.array([" ".join(copied.split()[i::20]) for i in range(20)])) < 0.5).all()
+
+
+def test_toxicity_keeps_every_sign(spark):
+    """Thousands of insults, each in few texts, are all learnt."""
+    rng = random.Random(8)
+    # Insults made up for the test.
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(3000)]
+    order = [word for _ in range(30) for word in rng.sample(insults, len(insults))]
+    toxic = [" ".join([*rng.choices(WORDS, k=5), *order[i : i + 100]]) for i in range(0, len(order), 100)]
+    texts = toxic + [" ".join(rng.choices(WORDS, k=13)) for _ in range(900)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(len(texts))], "doc_id long, label int")
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert len(model.features) >= len(set(insults) - set(WORDS))
