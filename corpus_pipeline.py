@@ -13,11 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.llm import simhash
 from orderlens.llm.bpe import encode_texts
 from orderlens.llm.mixing import mix_sources, repeat_documents
 from orderlens.llm.quality import score_quality, train_quality_model
 from orderlens.llm.queries import LEAST_QUALITY, LEAST_TOXICITY, labelled, tokenizer_file
-from orderlens.llm.simhash import near_duplicate_groups
 from orderlens.llm.toxicity import score_toxicity, train_toxicity_model
 from orderlens.session import checkpoint_dir
 from orderlens.tables import read_table
@@ -39,13 +39,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    repeats = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's share of words for the mixture, whole documents, repeated where the share asks for it."""
-    return repeat_documents(docs, mix_sources(docs))
+    return repeat_documents(mix_sources(docs, with_rows=True))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     most_epochs: float = 3.0,
+    with_rows: bool = False,
 ) -> DataFrame:
     """Decide how many words of each document a mixture by source weights takes.
 
@@ -69,13 +70,18 @@ def mix_sources(
     document if it must, so the words taken add up to the target rounded to a
     whole number.  Documents without words take part with 0; a null source is a
     source of its own.  Repeated ids are ordered by size, so reruns agree.
+
+    ``with_rows`` adds each document's whole row as the struct ``row``, which
+    stays with its own decision even where ids are repeated or null.
     """
+    row = [F.struct(*docs.columns).alias("row")] if with_rows else []
     sized = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size")
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size"), *row
     ).withColumn("key", F.xxhash64(F.lit(SEED), "doc_id"))
     # Equal ranges of the keys' unsigned top bits hold about equally many documents.
     sized = sized.withColumn("range", F.shiftrightunsigned("key", 64 - KEY_BITS))
-    sized = sized.checkpoint()
+    if not with_rows:  # whole rows are read again rather than stored once more
+        sized = sized.checkpoint()
 
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     by_source = Window.partitionBy("source")
@@ -85,7 +91,8 @@ def mix_sources(
     sources = source_targets(cycled_weights(sources, weights), most_epochs)
     ranges = ranges.join(sources, ranges["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
-    here = Window.partitionBy(sized["source"], sized["range"]).orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = ["key", "doc_id", "size", *([F.xxhash64("row")] if with_rows else [])]
+    here = Window.partitionBy("source", "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("in_range", F.sum("size").over(here) - F.col("size"))
     same = placed["source"].eqNullSafe(ranges["source"]) & (placed["range"] == ranges["range"])
     budget = F.round("target").cast("long")
@@ -93,17 +100,17 @@ def mix_sources(
     rest = budget - epochs * F.col("source_size") - F.col("words_before") - F.col("in_range")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
     return placed.join(ranges, same).select(
-        "doc_id", placed["source"], "size", "source_size", "target", taken.cast("long").alias("taken")
+        "doc_id", placed["source"], "size", "source_size", "target", taken.cast("long").alias("taken"), *(["row"] if with_rows else [])
     )
 
 
-def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def repeat_documents(mixed: DataFrame) -> DataFrame:
     """Write out a mixture: each document as often as its taken words fill it, rounded to whole copies.
 
-    Documents stay whole: the one at which a source's budget ends is taken if at
-    least half of it fits.  Ids are unique in both tables.
+    ``mixed`` comes from ``mix_sources`` with rows; the result has the columns of
+    its documents.  They stay whole: the one at which a source's budget ends is
+    taken if at least half of it fits.
     """
     copies = F.round(F.col("taken") / F.greatest(F.col("size"), F.lit(1))).cast("int")
-    kept = mixed.select(F.col("doc_id").alias("__id"), copies.alias("__copies")).where("__copies > 0")
-    rows = docs.join(kept, F.col(id_col) == F.col("__id"))
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*(docs[c] for c in docs.columns))
+    kept = mixed.select("row", copies.alias("copies")).where("copies > 0")
+    return kept.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -8,7 +8,7 @@ bits of at least one mask, so no link is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +57,18 @@ def simhash(hashes: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits(over_half, axis=1).view(">u8").ravel().astype(np.uint64)
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3) -> DataFrame:
-    """Return ``doc_id`` and the 64-bit ``bits`` (as a signed long) of every document."""
+def fingerprints(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, others: Sequence[str] = ()
+) -> DataFrame:
+    """Return ``doc_id``, the 64-bit ``bits`` (as a signed long) and any other long columns named of every document."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
             prints = simhash(*shingle_hashes(rows["text"], words), rows.num_rows)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "bits": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({"doc_id": rows["doc_id"], "bits": pa.array(prints.view(np.int64)), **{c: rows[c] for c in others}})
 
-    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(run, "doc_id long, bits long")
+    narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *others)
+    return narrow.mapInArrow(run, ", ".join(f"{c} long" for c in ("doc_id", "bits", *others)))
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:
@@ -167,3 +169,27 @@ def near_duplicate_groups(
     return prints.join(groups, "bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 3
+) -> DataFrame:
+    """Keep exactly one row of each near-duplicate group: the one with the smallest id, null last.
+
+    Ids may be repeated or null, so groups are made of fingerprints and rows are
+    told apart by a hash of all their columns.  It also decides between rows with
+    the same id; of equal rows one stays.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64(*docs.columns))
+    prints = fingerprints(keyed, id_col, text_col, words, ["__row"]).groupBy("bits", "doc_id", "__row").count().checkpoint()
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("__id"), F.col("__row").alias("__kept"), "count")
+    nodes = prints.groupBy("bits").agg(F.min(first).alias("first"))
+    links = fingerprint_links(nodes.select(F.col("bits").alias("node"), "bits"), radius)
+    roots = connected_components(links, "a", "b")
+    groups = nodes.join(roots, F.col("bits") == F.col("node"), "left").groupBy(F.coalesce("component", "bits"))
+    kept = groups.agg(F.min("first").alias("first")).select("first.*").checkpoint()
+
+    same = (F.col("__row") == F.col("__kept")) & F.col(id_col).cast("long").eqNullSafe(F.col("__id"))
+    single, equal = (keyed.join(kept.where(c), same, "left_semi").select(*docs.columns) for c in ("count = 1", "count > 1"))
+    # Equal rows are rare: without any, the texts are read only once.
+    return single if kept.where("count > 1").isEmpty() else single.unionByName(equal.distinct())

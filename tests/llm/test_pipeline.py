@@ -26,6 +26,25 @@ def test_stages(spark, data_dir, tmp_dir):
     assert "text" not in docs.columns and docs.where("octet_length(ids) = 0").count() == 0
 
 
+def kept_and_mixed(spark, rows):
+    """Ids and texts after near-duplicates are dropped, and after mixing those."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    mixed = corpus_pipeline.mix_by_weight(spark, kept, "")
+    return [sorted(((r.doc_id, r.text) for r in t.collect()), key=str) for t in (kept, mixed)]
+
+
+# Texts made up for the tests, all unlike each other.
+TEXTS = [" ".join(f"{word}{i}" for word in "river mill bread road weather people morning quiet".split()) for i in range(6)]
+
+
+def test_repeated_rows_and_ids(spark):
+    """Equal rows count once, and different texts under one id are documents of their own."""
+    rows = [(1, TEXTS[0], "a")] * 4 + [(2, TEXTS[0], "a"), (2, TEXTS[1], "a"), (3, TEXTS[2], "a"), (3, TEXTS[3], "a")]
+    expected = [(1, TEXTS[0]), (2, TEXTS[1]), (3, TEXTS[2]), (3, TEXTS[3])]
+    assert kept_and_mixed(spark, rows) == [expected, expected]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_run_equals_itself(spark, data_dir):
     first, second = (corpus_pipeline.run(spark, f"{data_dir}/sf0.001") for _ in range(2))
