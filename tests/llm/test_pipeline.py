@@ -45,6 +45,13 @@ def test_repeated_rows_and_ids(spark):
     assert kept_and_mixed(spark, rows) == [expected, expected]
 
 
+def test_null_ids(spark):
+    """Documents without an id are deduplicated and mixed like any other."""
+    rows = [(None, TEXTS[0], "a"), (None, TEXTS[0], "a"), (None, TEXTS[1], "a"), (5, TEXTS[1], "a"), (None, TEXTS[2], "a")]
+    expected = sorted([(None, TEXTS[0]), (5, TEXTS[1]), (None, TEXTS[2])], key=str)
+    assert kept_and_mixed(spark, rows) == [expected, expected]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_run_equals_itself(spark, data_dir):
     first, second = (corpus_pipeline.run(spark, f"{data_dir}/sf0.001") for _ in range(2))
