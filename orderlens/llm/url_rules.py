@@ -50,8 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     ``block``).  Returns one row per page: ``page_id``, ``host``, ``path``,
     ``rule`` (null if none fits) and ``verdict`` (``allow`` if none fits).
     Between rules of equal length the one with the longer host wins.  A null
-    URL, or one without ``://``, has an empty host that no rule fits.  Ids are
-    unique; extra columns are ignored.
+    URL, or one without ``://``, has an empty host that no rule fits.  Ids may be
+    repeated or null: host and path alone decide.  Extra columns are ignored.
     """
     known = split_rules(rules)
     # Only path lengths that occur in rules can match: a short list, whatever the number of rules.
@@ -63,13 +63,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         urls.where("host != ''")
         .withColumn("suffix", F.explode(suffixes))
         .withColumn("length", F.explode(F.filter(lengths, lambda n: n <= F.length("path"))))
-        .select("page_id", F.sha2(F.concat_ws("\n", "suffix", F.expr("substring(path, 1, length)")), 256).alias("full"))
+        .select("host", "path", F.sha2(F.concat_ws("\n", "suffix", F.expr("substring(path, 1, length)")), 256).alias("full"))
         .withColumn("short", F.substring("full", 1, PREFIX_DIGITS))
     )
     hits = expressions.join(known, "short").where("full = digest")
-    best = hits.groupBy("page_id").agg(
+    best = hits.groupBy("host", "path").agg(
         F.max(F.struct(F.length("rule").alias("length"), (-F.col("path_length")).alias("host_first"), "rule", "verdict")).alias("best")
     )
-    return urls.join(best, "page_id", "left").select(
+    return urls.join(best, ["host", "path"], "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")
     )

@@ -39,3 +39,11 @@ def test_no_rules_and_no_pages(spark):
     rules = spark.createDataFrame(RULES, "rule string, verdict string")
     assert [tuple(r) for r in judge_urls(pages, rules.limit(0)).collect()] == [(1, "a.org", "/", None, "allow")]
     assert judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_repeated_and_null_ids(spark):
+    """Each page is judged by its own address, whatever its id."""
+    rows = [(page, url) for url in URLS for page in (None, 1)] + [(1, URLS[8])]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(RULES, "rule string, verdict string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((page, *plain(url))) for page, url in rows)
