@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import decode_ids, encode_texts
+from orderlens.llm.divergence import source_divergences
 from orderlens.llm.filter_audit import TEXT_FILTERS, filter_interactions, mask_cells, text_failures
 from orderlens.llm.language_model import cross_entropy_difference
 from orderlens.llm.mixing import mix_sources
@@ -124,3 +125,8 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five text filters remove from each source, in every order in which they can be applied."""
     failures = text_failures(read_table(spark, tables_dir, "documents"))
     return filter_interactions(mask_cells(failures, read_table(spark, tables_dir, "labels")), "".join(TEXT_FILTERS))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source is from the others' in its language, and its most typical terms."""
+    return source_divergences(read_table(spark, tables_dir, "documents"))
