@@ -8,6 +8,7 @@ A word is a run of bytes other than ASCII white space.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -17,12 +18,19 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
-# Words are hashed in blocks of this many bytes, which bounds the memory for it.
-HASH_BLOCK = 1 << 20
-
-# Multipliers of the word hash: an odd number's powers and their inverses modulo 2**64.
+# An odd multiplier that spreads hashes over all 64 bits.
 HASH_BASE = 0x9E3779B97F4A7C15
-HASH_OF_BYTE = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
+
+# Words are hashed 8 bytes at a time; the rest of a longer word is digested at once.
+HASH_STEPS = 8
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of 64-bit integers, different for each."""
+    x = (x + np.uint64(HASH_BASE)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -101,17 +109,19 @@ class Words(NamedTuple):
         """
         starts, ends = (self.starts, self.ends) if words is None else (self.starts[words], self.ends[words])
         ends = ends if most_bytes is None else np.minimum(ends, starts + most_bytes)
-        hashes = np.zeros(len(starts), np.uint64)
-        cuts = np.searchsorted(starts, np.arange(0, len(self.data) + HASH_BLOCK, HASH_BLOCK))
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            if a < b:
-                begin = starts[a]
-                block = self.data[begin : ends[b - 1]]
-                powers, inverses = _powers(len(block) + 1)
-                sums = np.zeros(len(block) + 1, np.uint64)
-                np.cumsum(HASH_OF_BYTE[block] * powers[: len(block)], out=sums[1:])
-                first, last = starts[a:b] - begin, ends[a:b] - begin
-                hashes[a:b] = (sums[last] - sums[first]) * inverses[first] + (last - first).astype(np.uint64)
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)  # the 8 bytes from each place on
+        hashes = mix((ends - starts).astype(np.uint64))
+        left, at, stop = np.arange(len(starts)), starts, ends
+        for _ in range(HASH_STEPS):
+            hashes[left] = mix(hashes[left] ^ (eights[at] & FIRST_BYTES[np.minimum(stop - at, 8)]))
+            more = stop - at > 8
+            left, at, stop = left[more], at[more] + 8, stop[more]
+            if not len(left):
+                break
+        for i, a, b in zip(left.tolist(), at.tolist(), stop.tolist()):
+            rest = int.from_bytes(hashlib.blake2b(self.data[a:b].tobytes(), digest_size=8).digest(), "little")
+            hashes[i : i + 1] = mix(hashes[i : i + 1] ^ np.uint64(rest))
         return hashes
 
     def pick(self, words: np.ndarray) -> list[str]:
@@ -120,19 +130,6 @@ class Words(NamedTuple):
         return [data[a:b].decode() for a, b in zip(self.starts[words].tolist(), self.ends[words].tolist())]
 
 
-_known_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _powers(count: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse, kept for the next slice."""
-    if len(_known_powers[0]) < count:
-        for i, base in enumerate((HASH_BASE, pow(HASH_BASE, -1, 2**64))):
-            factors = np.full(count, base, np.uint64)
-            factors[0] = 1
-            _known_powers[i] = np.cumprod(factors)
-    return _known_powers
-
-
 def find_words(texts: pa.Array, lower: bool = False, letters_only: bool = False) -> Words:
     """Find the words of each text.
 
