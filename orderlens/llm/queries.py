@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.bpe import decode_ids, encode_texts
 from orderlens.llm.divergence import source_divergences
 from orderlens.llm.filter_audit import TEXT_FILTERS, filter_interactions, mask_cells, text_failures
+from orderlens.llm.hyper_min_hash import similar_documents
 from orderlens.llm.language_model import cross_entropy_difference
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.nearest import nearest_vectors
@@ -130,3 +131,8 @@ def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the vocabulary of each source is from the others' in its language, and its most typical terms."""
     return source_divergences(read_table(spark, tables_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their five-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
