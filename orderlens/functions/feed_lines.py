@@ -147,14 +147,16 @@ def one_json_value(line: str | Column) -> Column:
     """The line as a VARIANT if it is one complete JSON value, else NULL.
 
     The JSON parser stops after the first value it finds.  The line is therefore
-    read as the first element of an array that a marker ends: text after the
-    value breaks the array or adds to its elements.  The session must allow
+    read as the first element of an array that a marker ends, a digest that no
+    line holds of itself: text after the value breaks the array, ends it before the
+    marker or adds to its elements.  The session must allow
     repeated keys (``spark.sql.variant.allowDuplicateKeys``), which JSON does.
     """
     c = F.col(line) if isinstance(line, str) else line
-    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end of line"]')))
+    array = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), F.md5(c), F.lit('"]')))
     elements = F.try_variant_get(array, "$", "array<variant>")
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    whole = (F.size(elements) == 2) & (F.try_variant_get(array, "$[1]", "string") == F.md5(c))
+    return F.when(whole, F.get(elements, 0))
 
 
 def payment_line_rejection(line: str | Column, parsed: str | Column | None = None) -> Column:

@@ -62,7 +62,7 @@ _FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(
 # the fraction is a whole number of milliseconds (".5" is 5 ms, ".123456" is
 # 123.456 s), out-of-range fields roll over (Feb 30 is Mar 2) and anything after
 # the zone is ignored.
-_LENIENT = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,9})(Z|[+-]\d{2}:\d{2})"
+_LENIENT = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d+)(Z|[+-]\d{2}:\d{2})"
 
 
 def _offset_seconds(zone: Column) -> Column:
@@ -78,7 +78,7 @@ def _lenient_from_parts(p: Column) -> Column:
     hh = zone.substr(2, 2).try_cast("int")
     mm = zone.substr(5, 2).try_cast("int")
     zone_ok = (zone == "Z") | ((hh <= 23) & (mm <= 59))
-    ok = y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & zone_ok
+    ok = y.between(1, 9999) & (mo < 100_000) & (d < 10_000_000) & (frac < 10**15) & zone_ok
     first_of_month = F.add_months(
         F.make_date(F.when(ok, y).cast("int"), F.lit(1), F.lit(1)), F.when(ok, mo - 1).cast("int")
     )

@@ -9,7 +9,7 @@ from orderlens import tables
 from orderlens.functions.money import order_total
 from orderlens.functions.timestamps import utc_year
 from orderlens.operators.filters import payments_by_outcome
-from orderlens.plans.feeds import parse_order_lines, parse_payment_lines, upsert_orders
+from orderlens.plans.feeds import latest_feed_orders, parse_order_lines, parse_payment_lines, replace_orders
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 
 
@@ -51,11 +51,28 @@ def report_corrections(
     )
 
 
+def corrections_after_arrival(
+    orders: DataFrame, payments: DataFrame, arrived: DataFrame, paid: DataFrame, approved: bool = False, is_fraud: bool = False
+) -> DataFrame:
+    """``report_corrections`` for newly arrived order rows (with their place in the feed) and payments.
+
+    Only orders that the feed names can change, so the stored rows of all others
+    are dropped before anything is compared.  The feed is parsed once, into the
+    session's checkpoint folder.
+    """
+    latest = latest_feed_orders(arrived).checkpoint()
+    paid = payments_by_outcome(paid, approved, is_fraud).where("order_id is not null").select(*PAYMENT_COLUMNS).checkpoint()
+    touched = latest.select("order_id").union(paid.select("order_id")).distinct().checkpoint()
+    orders, payments = (x.join(touched, "order_id", "left_semi") for x in (orders, payments_by_outcome(payments, approved, is_fraud)))
+    payments = payments.select(*PAYMENT_COLUMNS)
+    return report_corrections(orders, payments, replace_orders(orders, latest), payments.unionByName(paid), approved, is_fraud)
+
+
 def report_corrections_after_feed(
     spark: SparkSession, tables_dir: str, approved: bool = False, is_fraud: bool = False
 ) -> DataFrame:
     """Corrections to the reports of all years that the newly arrived order and payment files bring."""
     orders, payments = tables.order_records(spark, tables_dir), tables.payment_records(spark, tables_dir)
-    merged = upsert_orders(orders, parse_order_lines(tables.order_feed_lines(spark, tables_dir)))
-    arrived = parse_payment_lines(tables.payment_feed_lines(spark, tables_dir)).select(*PAYMENT_COLUMNS)
-    return report_corrections(orders, payments, merged, payments.select(*PAYMENT_COLUMNS).unionByName(arrived), approved, is_fraud)
+    arrived = parse_order_lines(tables.order_feed_lines(spark, tables_dir))
+    paid = parse_payment_lines(tables.payment_feed_lines(spark, tables_dir))
+    return corrections_after_arrival(orders, payments, arrived, paid, approved, is_fraud)

@@ -7,9 +7,9 @@ quarantine and the order merge need, while parsing with the same rules as the
 file readers in ``orderlens.sources.files``.
 
 Stores that load files have one folder per load, with the file's name in the
-column ``source_file``.  A load counts once Spark has marked its folder as
+column ``source_file``, and beside each the list of its files.  A load counts once Spark has marked its folder as
 complete; a load that stopped halfway is never read.  A file that a complete
-load holds is not loaded again, so reruns add nothing.
+load lists is not loaded again, so reruns add nothing.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from orderlens.functions.feed_lines import (
     payment_line_rejection,
 )
 from orderlens.functions.timestamps import parse_order_timestamp
-from orderlens.operators.skew import HotKeys, find_hot_keys, salted_join
+from orderlens.operators.skew import HotKeys, salted_join
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
-from orderlens.session import prunable_timestamps
+from orderlens.session import prunable_timestamps, setting
 from orderlens.sources.files import typed_orders, typed_payments
+from orderlens.sources.parts import list_paths
 
 LINE_KEYS = ("file_name", "line_no")
 LINE_META = ("file_name", "line_no", "arrived_at")
@@ -97,24 +98,24 @@ def _classified(data: DataFrame, reason) -> DataFrame:
 
 
 def classify_order_lines(lines: DataFrame, sep: str = ";") -> DataFrame:
-    """Every order line but line 1 of each file and blank ones, with ``status`` ('valid' or 'rejected') and ``reason``."""
-    data = lines.where((F.col("line_no") > 1) & ~is_blank("line")).withColumn("_fields", order_line_text_fields("line", sep))
+    """Every order line but line 1 of each file and empty ones, with ``status`` ('valid' or 'rejected') and ``reason``."""
+    data = lines.where("line_no > 1 and line != ''").withColumn("_fields", order_line_text_fields("line", sep))
     return _classified(data, order_line_rejection("line", sep, fields="_fields")).drop("_fields")
 
 
 def classify_payment_lines(lines: DataFrame) -> DataFrame:
-    """Every non-blank payment line with ``status`` ('valid' or 'rejected') and ``reason``."""
-    # Without it a line with a repeated key would not count as JSON.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    data = payment_data_lines(lines).withColumn("_json", one_json_value("line"))
+    """Every payment line that is not empty, with ``status`` ('valid' or 'rejected') and ``reason``.
+
+    The session must allow repeated keys (``spark.sql.variant.allowDuplicateKeys``)
+    from here on until the result is computed, or lines with one don't count as JSON.
+    """
+    data = lines.where("line != ''").withColumn("_json", one_json_value("line"))
     return _classified(data, payment_line_rejection("line", parsed="_json")).drop("_json")
 
 
 def complete_loads(spark: SparkSession, path: str) -> list[str]:
     """Folders of the complete loads of a store, one per load."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/load-*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+    return [mark.rpartition("/")[0] for mark in list_paths(spark, f"{path.rstrip('/')}/load-*/_SUCCESS")]
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -122,18 +123,26 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*complete_loads(spark, path))
 
 
-def write_load(rows: DataFrame, path: str) -> None:
-    """Add rows, with their ``source_file``, to a store as one new load."""
+def write_load(rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Add rows, with their ``source_file``, to a store as one new load.
+
+    ``files`` lists the loaded files (``file_name``), those without rows too.
+    """
+    load = uuid.uuid4().hex
+    # The list comes first: without a complete load beside it, it says nothing.
+    files.select("file_name").write.parquet(f"{path.rstrip('/')}/files-{load}")
     with prunable_timestamps(rows.sparkSession):
-        rows.write.parquet(f"{path.rstrip('/')}/load-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{path.rstrip('/')}/load-{load}")
 
 
-def without_loaded_files(rows: DataFrame, path: str, file_col: str = "source_file") -> DataFrame:
-    """The rows of files that no complete load of the store at ``path`` holds."""
-    if not complete_loads(rows.sparkSession, path):
-        return rows
-    held = read_store(rows.sparkSession, path).select(F.col("source_file").alias(file_col)).distinct()
-    return rows.join(held, file_col, "left_anti")
+def new_files(lines: DataFrame, path: str) -> DataFrame:
+    """Names of the files in ``lines`` that no complete load of the store at ``path`` lists."""
+    files = lines.select("file_name").distinct()
+    loads = complete_loads(lines.sparkSession, path)
+    if loads:
+        lists = ["/files-".join(load.rsplit("/load-", 1)) for load in loads]
+        files = files.join(lines.sparkSession.read.parquet(*lists), "file_name", "left_anti")
+    return files.checkpoint()
 
 
 def _quarantine(
@@ -147,7 +156,8 @@ def _quarantine(
         F.col("file_name").alias("source_file"), *LINE_KEYS, "reason", "line"
     )
     for rows, path in ((valid, store_path), (rejected, quarantine_path)):
-        write_load(without_loaded_files(rows, path), path)
+        files = new_files(classified, path)
+        write_load(rows.join(files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi"), files, path)
     return classified.select(*LINE_KEYS, "status", "reason")
 
 
@@ -176,7 +186,8 @@ def quarantine_payment_lines(lines: DataFrame, store_path: str, quarantine_path:
     Like ``quarantine_order_lines``; a valid array line loads one payment row
     per element.
     """
-    return _quarantine(classify_payment_lines(lines), parse_payment_lines, store_path, quarantine_path)
+    with setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return _quarantine(classify_payment_lines(lines), parse_payment_lines, store_path, quarantine_path)
 
 
 def latest_feed_orders(feed_rows: DataFrame) -> DataFrame:
@@ -200,9 +211,9 @@ def upsert_orders(store: DataFrame, feed_rows: DataFrame, hot_keys: HotKeys | No
 
     A feed order replaces every stored row with its order id; other stored
     rows (and rows with a NULL order id) stay with their repeats.  Merging the
-    same feed again gives the same store.  ``hot_keys`` (see
-    ``balanced_upsert_orders``) spreads order ids stored very many times over
-    several tasks of the anti-join.
+    same feed again gives the same store.  ``hot_keys`` spreads order ids stored very many times over
+    several tasks of the anti-join.  ``order_store.merge_orders`` does this to a
+    stored table.
     """
     return replace_orders(store, latest_feed_orders(feed_rows), hot_keys)
 
@@ -215,30 +226,10 @@ def replace_orders(store: DataFrame, latest: DataFrame, hot_keys: HotKeys | None
     return kept.unionByName(latest)
 
 
-def balanced_upsert_orders(store: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """``upsert_orders`` with order ids stored very many times found first (one small job).
-
-    The latest feed rows are written to the session's checkpoint folder, so the
-    feed is read and parsed once for all steps.
-    """
-    latest = latest_feed_orders(feed_rows).checkpoint()
-    return replace_orders(store, latest, find_hot_keys(store.select("order_id"), latest.select("order_id"), "order_id"))
-
-
-def upsert_order_lines(store: DataFrame, lines: DataFrame, sep: str = ";") -> DataFrame:
-    """``balanced_upsert_orders`` with the feed given as raw order file lines."""
-    return balanced_upsert_orders(store, parse_order_lines(lines, sep))
-
-
-def write_order_store(orders: DataFrame, path: str) -> None:
-    """Write an order store snapshot (Parquet) to a new folder."""
-    with prunable_timestamps(orders.sparkSession):
-        orders.select(*ORDER_COLUMNS).write.mode("overwrite").parquet(path)
-
-
 def create_payment_store(payments: DataFrame, path: str) -> None:
     """Start a payment store from payment rows whose source file is unknown."""
-    write_load(payments.select(*PAYMENT_COLUMNS).withColumn("source_file", F.lit(None).cast("string")), path)
+    files = payments.sparkSession.createDataFrame([], "file_name string")
+    write_load(payments.select(*PAYMENT_COLUMNS).withColumn("source_file", F.lit(None).cast("string")), files, path)
 
 
 def read_payment_store(spark: SparkSession, path: str) -> DataFrame:
@@ -255,11 +246,11 @@ def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str)
     (``redelivered_files`` lists such files).  The session needs a checkpoint
     folder.
     """
-    new_files = without_loaded_files(lines.select("file_name").distinct(), store_path, "file_name").checkpoint(eager=True)
-    n_files = new_files.count()
+    files = new_files(lines, store_path)
+    n_files = files.count()
     if n_files:
-        fresh = parse_payment_lines(lines.join(new_files, "file_name", "left_semi"))
-        write_load(fresh.select(*PAYMENT_COLUMNS, F.col("file_name").alias("source_file")), store_path)
+        fresh = parse_payment_lines(lines.join(files, "file_name", "left_semi"))
+        write_load(fresh.select(*PAYMENT_COLUMNS, F.col("file_name").alias("source_file")), files, store_path)
     return n_files
 
 

@@ -40,20 +40,25 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 @contextmanager
-def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write Parquet timestamps as INT64 microseconds inside the block, whatever the session's setting.
-
-    Spark's default layout keeps no ranges, so later scans could not skip by time.
-    """
-    name = "spark.sql.parquet.outputTimestampType"
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting inside the block only."""
     before = spark.conf.get(name)
-    spark.conf.set(name, RECOMMENDED_CONF[name])
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def prunable_timestamps(spark: SparkSession):
+    """Write Parquet timestamps as INT64 microseconds inside the block, whatever the session's setting.
+
+    Spark's default layout keeps no ranges, so later scans could not skip by time.
+    """
+    name = "spark.sql.parquet.outputTimestampType"
+    return setting(spark, name, RECOMMENDED_CONF[name])
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

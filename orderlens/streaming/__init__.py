@@ -7,14 +7,18 @@ from orderlens.streaming.ingest import (
     start_order_ingest,
     start_payment_ingest,
 )
+from orderlens.streaming.order_history import create_order_history, read_order_history, start_order_history
 from orderlens.streaming.report_stream import read_streamed_report, start_declined_legitimate_report_stream
 
 __all__ = [
+    "create_order_history",
     "order_file_stream",
     "payment_file_stream",
     "run_to_completion",
+    "read_order_history",
     "read_streamed_report",
     "start_declined_legitimate_report_stream",
+    "start_order_history",
     "start_order_ingest",
     "start_payment_ingest",
 ]

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.money import order_total
 from orderlens.operators.filters import declined_legitimate_payments, orders_in_year
 from orderlens.operators.skew import find_hot_keys, salted_inner_join
-from orderlens.schemas import REPORT_COLUMNS
+from orderlens.plans.order_store import read_order_store
+from orderlens.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from orderlens.sources.files import write_report
 from orderlens.streaming.ingest import payment_file_stream
 
@@ -42,13 +43,15 @@ def declined_legitimate_report_stream(
     return payments.join(_year_orders(orders, year), "order_id", "inner").select(*REPORT_COLUMNS)
 
 
-def _batch_writer(year_orders: DataFrame, output_path: str):
+def _batch_writer(order_store: str, year: int, output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         attempts = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # Only the parts of the store that hold this batch's orders are read.
+            orders = _year_orders(read_order_store(batch.sparkSession, order_store, attempts), year)
             # Adaptive execution broadcasts the batch if its measured size is small.
-            hot = find_hot_keys(year_orders.select("order_id"), attempts.select("order_id"), "order_id")
-            rows = salted_inner_join(year_orders, attempts, "order_id", hot)
+            hot = find_hot_keys(orders.select("order_id"), attempts.select("order_id"), "order_id")
+            rows = salted_inner_join(orders, attempts, "order_id", hot)
             # One folder per batch id, replaced on replay: a batch that ran but
             # was not committed before a stop is written again, not twice.
             write_report(rows.select(*REPORT_COLUMNS), f"{output_path}/batch_id={batch_id}", count_rows=False)
@@ -61,35 +64,25 @@ def _batch_writer(year_orders: DataFrame, output_path: str):
 def start_declined_legitimate_report_stream(
     spark: SparkSession,
     payment_dir: str,
-    orders: DataFrame,
+    order_store: str,
     output_path: str,
     checkpoint_path: str,
     year: int = 2025,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    snapshot_orders: bool | None = None,
 ) -> StreamingQuery:
     """Append streaming report rows below ``output_path``, one folder per micro-batch.
 
-    Progress lives in ``checkpoint_path``: a restart resumes after the last
-    committed batch and replays an uncommitted one into the same folder, so
-    no file is lost and none counted twice.  Read the result with
-    ``read_streamed_report``.
-
-    With ``snapshot_orders`` (the default for available-now runs) the year's
-    orders, reduced to the four columns the report needs, are checkpointed
-    once when the run starts and every batch joins that compact copy instead
-    of filtering the whole order table again; a continuously running stream
-    re-reads ``orders`` per batch so that it sees orders stored meanwhile.
+    ``order_store`` is the path of a store made by ``plans.order_store``; each batch
+    sees the orders merged by then.  Progress lives in ``checkpoint_path``: a
+    restart resumes after the last committed batch and replays an uncommitted one
+    into the same folder, so no file is lost and none counted twice.  Read the
+    result with ``read_streamed_report``.
     """
-    year_orders = _year_orders(orders, year)
-    if available_now if snapshot_orders is None else snapshot_orders:
-        year_orders = year_orders.checkpoint(eager=True)
     attempts = _qualifying_payments(spark, payment_dir, max_files_per_trigger=max_files_per_trigger)
     # A first, empty part: the report can be read before any file has arrived.
-    empty = year_orders.limit(0).withColumn("payment_method", F.lit("")).select(*REPORT_COLUMNS)
-    write_report(empty, f"{output_path}/batch_id=-1", count_rows=False)
-    writer = attempts.writeStream.foreachBatch(_batch_writer(year_orders, output_path))
+    write_report(spark.createDataFrame([], REPORT_SCHEMA), f"{output_path}/batch_id=-1", count_rows=False)
+    writer = attempts.writeStream.foreachBatch(_batch_writer(order_store, year, output_path))
     writer = writer.option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

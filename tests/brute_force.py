@@ -21,10 +21,6 @@ def timestamp_accepted(text: str) -> bool:
     return m[3] is None or (int(m[3]) <= 18 and int(m[4]) <= 59)
 
 
-def _blank(line: str) -> bool:
-    return all(ord(ch) <= 32 for ch in line)
-
-
 def order_line_reason(line: str) -> str | None:
     fields = next(csv.reader([line], delimiter=";", quotechar='"'))
     if len(fields) != 7:
@@ -45,7 +41,7 @@ def order_line_reason(line: str) -> str | None:
 
 def order_quarantine(rows):
     """rows: (file_name, line_no, line) -> {(file_name, line_no): reason}"""
-    return {(f, n): order_line_reason(line) for f, n, line in rows if n > 1 and not _blank(line)}
+    return {(f, n): order_line_reason(line) for f, n, line in rows if n > 1 and line}
 
 
 def _number(v) -> bool:
@@ -89,4 +85,4 @@ def payment_line_reason(line: str) -> str | None:
 
 
 def payment_quarantine(rows):
-    return {(f, n): payment_line_reason(line) for f, n, line in rows if not _blank(line)}
+    return {(f, n): payment_line_reason(line) for f, n, line in rows if line}

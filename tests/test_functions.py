@@ -41,6 +41,7 @@ def test_order_total_type_is_double_with_and_without_ansi(spark):
 
 
 PARSE_CASES = [
+    ("2026-01-01T00:00:00.1234567890Z", datetime(2026, 1, 15, 6, 56, 7, 890000)),
     ("2025-03-15T10:00:00", datetime(2025, 3, 15, 10, 0, 0)),
     ("2025-03-15 10:00:00", datetime(2025, 3, 15, 10, 0, 0)),
     ("2025-03-15", datetime(2025, 3, 15)),
