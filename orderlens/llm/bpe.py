@@ -27,9 +27,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.arrow_text import text_slices
-from orderlens.llm.ragged import take_rows
+from orderlens.llm.ragged import offsets_of, take_rows
 from orderlens.llm.word_ids import WordIds, ids_with_parts
 
 DECODED_IDS_BYTES = 1 << 20
@@ -72,6 +73,8 @@ class BytePairEncoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special or ["\n"])) + ")").split
         self.tokens = {i: t.encode() for t, i in {**vocab, **self.special}.items()}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.byte_of = {c: b for b, c in enumerate(byte_characters())}
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
         self.inner = np.array([vocab[c] for c in byte_characters()], np.int64)
         self.final = np.array([vocab[c + suffix] for c in byte_characters()], np.int64)
@@ -144,8 +147,36 @@ class BytePairEncoder:
         breaks = np.flatnonzero(symbols == WORD_BREAK)
         return np.append(0, breaks - np.arange(len(breaks))), symbols[symbols != WORD_BREAK]
 
+    def split_by_library(self, word: str) -> list[str]:
+        """The pieces of a word as the ``tokenizers`` library normalizes and splits it."""
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
+        return [bytes(self.byte_of[c] for c in piece).decode() for piece, _ in pieces]
+
     def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of each word, as offsets and values; words hold no ASCII white space."""
+        """Ids of each word, as offsets and values; words hold no ASCII white space.
+
+        Python and the tokenizers library know different versions of Unicode.
+        Words with characters that Python does not know are split by the library.
+        """
+        unknown = {c for c in set().union(*words) if c > "\x7f" and unicodedata.category(c) == "Cn"}
+        if not unknown:
+            return self.encode_known(words)
+        odd = [i for i, word in enumerate(words) if not unknown.isdisjoint(word)]
+        pieces = [self.split_by_library(words[i]) for i in odd]
+        words = list(words)
+        for i in odd:
+            words[i] = ""
+        offsets, ids = self.encode_known(words)
+        found = np.split(ids, offsets[1:-1])
+        if any(pieces):
+            piece_offsets, piece_ids = self.encode_pieces(pa.array([p for word in pieces for p in word]))
+            ends = offsets_of(np.array([len(word) for word in pieces]))
+            for i, a, b in zip(odd, ends[:-1], ends[1:]):
+                found[i] = piece_ids[piece_offsets[a] : piece_offsets[b]]
+        return offsets_of(np.array([len(x) for x in found])), np.concatenate(found)
+
+    def encode_known(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``encode_plain`` for words whose characters Python knows."""
         joined = unicodedata.normalize("NFC", "\n".join([*words, ""])).replace("Σ", "σ").lower()
         pieces = pa.array(self.pieces.findall(joined), pa.large_string()).dictionary_encode()
         codes = pieces.indices.to_numpy()

@@ -17,54 +17,68 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.arrow_text import text_bytes, text_slices
+from orderlens.llm.arrow_text import mix, text_bytes, text_slices
 
 KMER_BYTES = 8
 COMPONENTS = 64
 TUPLE = 2
 DIGITS = 4
 
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+# Each component's order: the upper half of a k-mer's hash times its own odd number, modulo 2**32.
+ORDERS = np.random.default_rng(7).integers(0, 2**32, (COMPONENTS, 1), np.uint32) | np.uint32(1)
+# K-mers that are put in order at once, which bounds the memory for it.
+BLOCK = 4096
+# The low bits of a sorted hash that hold the k-mer's place.
+PLACE_BITS = np.uint64(24)
+
+
+def number_repeats(hashes: np.ndarray) -> np.ndarray:
+    """Turn the hashes of k-mers, in text order, into hashes of k-mer and occurrence number."""
+    count, places = len(hashes), np.uint64((1 << int(PLACE_BITS)) - 1)
+    if count <= int(places):
+        keys = np.sort((hashes & ~places) | np.arange(count, dtype=np.uint64))
+        place = (keys & places).astype(np.int64)
+    else:
+        keys = hashes >> PLACE_BITS
+        place = np.argsort(keys, kind="stable")
+        keys = keys[place] << PLACE_BITS
+    first = np.flatnonzero(np.append(True, (keys[1:] ^ keys[:-1]) > places))
+    occurrence = np.empty(count, np.uint64)
+    occurrence[place] = np.arange(count) - np.repeat(first, np.diff(np.append(first, count)))
+    return mix(hashes + occurrence * np.uint64(0xD1342543DE82EF95))
+
+
+def smallest(numbered: np.ndarray) -> np.ndarray:
+    """Places of the ``TUPLE`` smallest k-mers under each component's order, in text order."""
+    upper = (numbered >> np.uint64(32)).astype(np.uint32)
+    component = np.arange(COMPONENTS)
+    values, places = [], []
+    for start in range(0, len(upper), BLOCK):
+        keys = upper[None, start : start + BLOCK] * ORDERS
+        for _ in range(min(TUPLE, keys.shape[1])):
+            least = keys.argmin(axis=1)
+            values.append(keys[component, least])
+            places.append(start + least)
+            keys[component, least] = np.iinfo(np.uint32).max
+    values, places = np.stack(values, axis=1), np.stack(places, axis=1)
+    if values.shape[1] > TUPLE:
+        places = np.take_along_axis(places, np.argsort(values, axis=1, kind="stable")[:, :TUPLE], axis=1)
+    return np.sort(places, axis=1)
 
 
 def order_min_hash(data: np.ndarray) -> np.ndarray:
     """The components of one text's fingerprint, from its UTF-8 bytes.
 
-    The orders are turns of one hash circle: component i starts at its own point
-    and takes the next k-mers from there.  A text shorter than a k-mer is one,
-    filled up with zeros.
+    A text shorter than a k-mer is one, filled up with zeros.
     """
     count = max(1, len(data) - KMER_BYTES + 1)
-    padded = np.zeros(-(-(count + 2 * KMER_BYTES) // 8) * 8, np.uint8)
+    padded = np.zeros(count + KMER_BYTES, np.uint8)
     padded[: len(data)] = data
-    kmers = np.empty(len(padded) - 8, np.uint64)
-    for start in range(8):
-        shifted = padded[start : len(padded) - 8 + start].view("<u8")
-        kmers[start::8] = shifted
-    hashes = _mix(kmers[:count] + np.uint64(0x9E3779B97F4A7C15))
-
-    # Sorting the hashes with the position in their low bits brings equal k-mers together in text order.
-    low = np.uint64((1 << int(count).bit_length()) - 1)
-    keys = np.sort((hashes & ~low) | np.arange(count, dtype=np.uint64))
-    place = (keys & low).astype(np.int64)
-    keys &= ~low
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    occurrence = np.arange(count) - np.repeat(first, np.diff(np.append(first, count)))
-    numbered = _mix(keys + occurrence.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-
-    order = np.argsort(numbered)
-    points = np.arange(COMPONENTS, dtype=np.uint64) * np.uint64(2**64 // COMPONENTS)
-    taken = (np.searchsorted(numbered[order], points)[:, None] + np.arange(min(TUPLE, count))) % count
-    taken = order[taken]
-    taken = np.take_along_axis(taken, np.argsort(place[taken], axis=1), axis=1)
+    kmers = np.ndarray(count, "<u8", padded, strides=1)
+    numbered = number_repeats(mix(kmers))
     tuples = np.zeros(COMPONENTS, np.uint64)
-    for column in numbered[taken].T:
-        tuples = _mix(tuples * np.uint64(0x9E3779B97F4A7C15) + column)
+    for column in numbered[smallest(numbered)].T:
+        tuples = mix(tuples ^ column)
     return tuples
 
 

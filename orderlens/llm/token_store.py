@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.arrow_text import key_groups, runs, text_slices
+from orderlens.llm.id_ranges import id_bounds
 from orderlens.llm.ragged import offsets_of
 from orderlens.llm.word_ids import WordIds, ids_with_parts
 
 SHARD_TEXT_BYTES = 64 << 20
-MOST_SHARDS = 10_000
 PART_DOCUMENTS = 100_000
 READ_IDS = 1 << 20
 ABSENT = -1
@@ -147,18 +147,6 @@ def _library_words(tokenizer_json: str) -> WordIds:
     return WordIds(LibraryEncoder(tokenizer_json).encode_words)
 
 
-def id_bounds(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
-    """Ids that cut the documents, by ascending id, into ranges of about ``SHARD_TEXT_BYTES`` of text.
-
-    The cuts only balance the files; any cuts give the same documents and order.
-    """
-    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
-    shards = min(MOST_SHARDS, size // SHARD_TEXT_BYTES + 1)
-    shares = F.array(*(F.lit(i / shards) for i in range(1, shards))) if shards > 1 else F.array().cast("array<double>")
-    found = docs.agg(F.percentile_approx(id_col, shares, F.lit(MOST_SHARDS))).first()[0] if shards > 1 else []
-    return sorted({*(found or [])})
-
-
 def write_token_store(
     docs: DataFrame, tokenizer_path: str, folder: str, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -177,7 +165,8 @@ def write_token_store(
     tokenizer = Path(tokenizer_path).read_text(encoding="utf-8")
     text = spark.sparkContext.broadcast(tokenizer)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    bounds = np.array(id_bounds(rows, "doc_id", "text"), np.int64)
+    bounds = id_bounds(rows, SHARD_TEXT_BYTES)
+    cuts = spark.sparkContext.broadcast(bounds)
     width = "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 and (end_id or 0) < 1 << 16 else "<u4"
     files, path = _open_folder(folder)
     files.create_dir(path, recursive=True)
@@ -194,7 +183,7 @@ def write_token_store(
             packed = pa.Array.from_buffers(
                 pa.binary(), len(doc_ids), [None, pa.py_buffer((offsets * data.itemsize).astype(np.int32)), pa.py_buffer(data)]
             )
-            shard = np.searchsorted(bounds, doc_ids, "right").astype(np.int32)
+            shard = np.searchsorted(cuts.value, doc_ids, "right").astype(np.int32)
             yield pa.record_batch({"shard": shard, "doc_id": doc_ids, "ids": packed})
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,11 +208,11 @@ def write_token_store(
             file.close()
 
     encoded = rows.mapInArrow(encode, "shard int, doc_id long, ids binary")
-    by_shard = encoded.repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
+    by_shard = encoded.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
     written = by_shard.mapInArrow(write, "doc_id long, shard int, offset long, n_tokens long").checkpoint()
 
     totals = written.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    # One row per shard, at most MOST_SHARDS: small enough to sum in one task and to broadcast.
+    # One row of two numbers per shard: small enough to sum in one task and to broadcast.
     earlier = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
     totals = totals.select("shard", earlier.alias("first"))
     placed = written.join(F.broadcast(totals), "shard").withColumn("start", F.col("first") + F.col("offset")).drop("first")
@@ -256,7 +245,7 @@ def _write_index(placed: DataFrame, folder: str, width: str) -> None:
             yield pa.record_batch({"part": pa.array([part], pa.int32())})
 
     rows = placed.select(_part_of(parts).alias("part"), "doc_id", *COLUMNS)
-    rows = rows.repartition(parts, "part").sortWithinPartitions("part", "doc_id", "start")
+    rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "doc_id", "start")
     rows.mapInArrow(build, "part int").count()
     file = _SharedFile(folder, "store.txt")
     file.write(f"{parts} {width}".encode())
