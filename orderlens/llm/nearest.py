@@ -88,21 +88,14 @@ def nearest_vectors(
     its own neighbour.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the inner product in double precision; ties go to the smaller id.
     Vectors that are null, zero or hold a null or non-finite component take no
-    part, nor do those whose length is not the most common one, nor null ids.
+    part, nor do null ids.  Vectors are compared with those of their own length.
     """
-    spark = vectors.sparkSession
-    result = "query_id long, rank int, vec_id long, score double"
-
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
         return rows.where(F.col("id").isNotNull() & is_usable(F.col("vector")))
 
     vectors, queries = usable(vectors), usable(queries)
-    sizes = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return spark.createDataFrame([], result)
-    vectors, queries = (rows.where(F.size("vector") == sizes["size"]) for rows in (vectors, queries))
-    vector_blocks = sizes["count"] // VECTOR_BLOCK + 1
+    vector_blocks = vectors.count() // VECTOR_BLOCK + 1
     query_blocks = queries.count() // QUERY_BLOCK + 1
 
     def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -111,7 +104,7 @@ def nearest_vectors(
         other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
         rows = rows.withColumn("other", other)
         cell = own * vector_blocks + F.col("other") if is_query else F.col("other") * vector_blocks + own
-        return rows.select(cell.alias("cell"), F.lit(is_query).alias("is_query"), "id", "vector")
+        return rows.select(F.xxhash64(F.size("vector"), cell).alias("cell"), F.lit(is_query).alias("is_query"), "id", "vector")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in key_groups(batches, "cell"):

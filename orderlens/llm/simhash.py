@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrow_text import find_words, text_slices
+from orderlens.llm.columns import unused_name
 from orderlens.llm.components import connected_components
 
 BITS = 64
@@ -180,8 +181,10 @@ def drop_near_duplicates(
     told apart by a hash of all their columns.  It also decides between rows with
     the same id; of equal rows one stays.
     """
-    keyed = docs.withColumn("__row", F.xxhash64(*docs.columns))
-    prints = fingerprints(keyed, id_col, text_col, words, ["__row"]).groupBy("bits", "doc_id", "__row").count().checkpoint()
+    row = unused_name(docs, "row_hash")
+    keyed = docs.withColumn(row, F.xxhash64(*docs.columns))
+    hashed = keyed.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(row).alias("__row"))
+    prints = fingerprints(hashed, "id", "text", words, ["__row"]).groupBy("bits", "doc_id", "__row").count().checkpoint()
     first = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("__id"), F.col("__row").alias("__kept"), "count")
     nodes = prints.groupBy("bits").agg(F.min(first).alias("first"))
     links = fingerprint_links(nodes.select(F.col("bits").alias("node"), "bits"), radius)
@@ -189,7 +192,9 @@ def drop_near_duplicates(
     groups = nodes.join(roots, F.col("bits") == F.col("node"), "left").groupBy(F.coalesce("component", "bits"))
     kept = groups.agg(F.min("first").alias("first")).select("first.*").checkpoint()
 
-    same = (F.col("__row") == F.col("__kept")) & F.col(id_col).cast("long").eqNullSafe(F.col("__id"))
-    single, equal = (keyed.join(kept.where(c), same, "left_semi").select(*docs.columns) for c in ("count = 1", "count > 1"))
+    kept_id, kept_row = unused_name(keyed, "kept_id"), unused_name(keyed, "kept_row")
+    same = (F.col(row) == F.col(kept_row)) & F.col(id_col).cast("long").eqNullSafe(F.col(kept_id))
+    chosen = (kept.where(c).select(F.col("__id").alias(kept_id), F.col("__kept").alias(kept_row)) for c in ("count = 1", "count > 1"))
+    single, equal = (keyed.join(some, same, "left_semi").select(*docs.columns) for some in chosen)
     # Equal rows are rare: without any, the texts are read only once.
     return single if kept.where("count > 1").isEmpty() else single.unionByName(equal.distinct())

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from orderlens.llm.arrow_text import find_words, text_slices
 
 MOST_TRAINING_ROWS = 10_000
-MOST_SENTENCES = 20_000
 LEAST_DEVIATION = 4.5
 STEMS = (4, 5, 6)
 
@@ -110,22 +109,23 @@ class SparseRows:
 
 
 def fit(
-    held: SparseRows, labels: np.ndarray, counts: np.ndarray, swapped: SparseRows, penalty: float, ridge: float = 1e-4, steps: int = 40
+    held: SparseRows, labels: np.ndarray, counts: np.ndarray, swapped: SparseRows, sentences: np.ndarray, penalty: float, ridge: float = 1e-4, steps: int = 40
 ) -> np.ndarray:
     """Logistic regression by Newton steps; returns the weights, the constant last.
 
     ``held`` has a 0/1 column per feature, and each of its rows stands for
-    ``counts`` equal texts.  ``swapped`` has a row per sentence: its
-    features minus those of its swapped copy.  ``penalty`` weighs the mean
+    ``counts`` equal texts.  ``swapped`` has the features of sentences minus those
+    of their swapped copies; each of its rows stands for as many ``sentences``
+    with the same difference.  ``penalty`` weighs the mean
     squared change of score between the two.  Both labels count equally.
     """
     share = counts * np.where(labels == 1, 0.5 / counts[labels == 1].sum(), 0.5 / counts[labels == 0].sum())
     fixed = np.append(np.full(held.shape[1], ridge), 1e-9)
-    penalty = penalty / max(swapped.shape[0], 1)
-    changes = penalty * np.bincount(swapped.column, minlength=held.shape[1])
+    weight = penalty * sentences / max(sentences.sum(), 1)
+    changes = np.bincount(swapped.column, weight[swapped.row], held.shape[1])
 
     def pull(weights: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        fair = penalty * swapped.back(swapped.times(weights[:-1]))
+        fair = swapped.back(weight * swapped.times(weights[:-1]))
         return np.append(held.back(amounts) + fair, amounts.sum()) + fixed * weights
 
     weights = np.zeros(held.shape[1] + 1)
@@ -164,14 +164,13 @@ def train_toxicity_model(
     groups: Sequence[Sequence[str]] = IDENTITY_TERMS,
     penalty: float = 1.0,
     most_rows: int = MOST_TRAINING_ROWS,
-    most_sentences: int = MOST_SENTENCES,
 ) -> ToxicityModel:
     """Fit the classifier to labelled documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and a 0/1
-    ``label``.  At most ``most_rows`` rows of each label and ``most_sentences``
-    of their sentences with a group term are used, picked by hashes.  Null ids
-    and labels are left out.  Without rows of both labels, every text gets the
+    ``label``.  At most ``most_rows`` rows of each label are used, picked by hashes,
+    and all of their sentences with a group term.  Only numbers of features reach
+    the driver, no texts.  Null ids and labels are left out.  Without rows of both labels, every text gets the
     share of label 1 as its score.
 
     Copies of a text count once, so that the ordinary words of a text copied
@@ -218,23 +217,39 @@ def train_toxicity_model(
 
     # Most texts hold no feature at all or the same few.
     alike = sample.mapInArrow(hold, "label int, held array<int>").groupBy("label", "held").count().orderBy("label", "held").toArrow()
-    lists = alike["held"].combine_chunks()
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    held = SparseRows(row, lists.flatten().to_numpy().astype(np.int64), np.ones(len(row), np.int8), (len(lists), len(chosen)))
+    row, column = _entries(alike["held"])
+    held = SparseRows(row, column, np.ones(len(row), np.int8), (len(alike), len(chosen)))
     terms = "|".join(re.escape(term) for row in groups for term in row)
     sentences = sample.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence")).where(F.col("sentence").rlike(rf"(?i)\b({terms})\b"))
-    sentences = [r[0] for r in sentences.distinct().orderBy(F.xxhash64("sentence"), "sentence").limit(most_sentences).collect()] if terms else []
-    swapped = _changes(sentences, [swap_terms(s, groups) for s in sentences], chosen)
-    weights = fit(held, alike["label"].to_numpy(), alike["count"].to_numpy().astype(float), swapped, penalty)
+
+    def swap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "sentence"):
+            other = pa.array([swap_terms(s, groups) for s in part["sentence"].to_pylist()], pa.string())
+            yield pa.record_batch({"changes": _changes(part["sentence"], other, chosen)})
+
+    sentences = sentences.where(F.lit(bool(terms))).distinct()
+    changes = sentences.mapInArrow(swap, "changes array<int>").groupBy("changes").count().orderBy("changes").toArrow()
+    row, change = _entries(changes["changes"])
+    swapped = SparseRows(row, np.abs(change) - 1, np.sign(change), (len(changes), len(chosen)))
+    counts = (table["count"].to_numpy().astype(float) for table in (alike, changes))
+    weights = fit(held, alike["label"].to_numpy(), next(counts), swapped, next(counts), penalty)
     return ToxicityModel(chosen, weights[:-1], float(weights[-1]))
 
 
-def _changes(before: list[str], after: list[str], features: np.ndarray) -> SparseRows:
-    """Features of each text minus those of its changed copy."""
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and value of each entry of a column of lists."""
+    lists = lists.combine_chunks()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy().astype(np.int64)
+
+
+def _changes(before: pa.Array, after: pa.Array, features: np.ndarray) -> pa.Array:
+    """Numbers, from 1, of the features that each text has and its changed copy lacks, and negative ones for the reverse."""
     width = max(len(features), 1)
-    old, new = (text * width + feature for text, feature in (held_features(pa.array(t, pa.string()), features) for t in (before, after)))
+    old, new = (text * width + feature for text, feature in (held_features(texts, features) for texts in (before, after)))
     changed = np.setxor1d(old, new, assume_unique=True)
-    return SparseRows(changed // width, changed % width, np.where(np.isin(changed, old), 1, -1), (len(before), len(features)))
+    bounds = np.searchsorted(changed // width, np.arange(len(before) + 1))
+    signed = (changed % width + 1) * np.where(np.isin(changed, old), 1, -1)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(signed, pa.int32()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

@@ -2,7 +2,7 @@
 
 A rule such as ``example.org/shop/`` fits its host, all subdomains and every
 path that starts like its own.  Each URL is expanded into the host suffixes and
-path prefixes that a rule could name.  Expressions and rules meet in an
+path prefixes that a rule could name, judging by its number of labels and its length.  Expressions and rules meet in an
 equi-join on short hash prefixes; full digests then confirm the match.
 """
 
@@ -26,6 +26,11 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def label_count(host: str) -> Column:
+    """Number of a host's labels, the parts between its dots."""
+    return F.length(host) - F.length(F.replace(F.col(host), F.lit("."))) + 1
+
+
 def split_rules(rules: DataFrame) -> DataFrame:
     """Rules with ``rule`` (host, then path) and ``verdict`` as host, path, digest and short hash.
 
@@ -38,7 +43,7 @@ def split_rules(rules: DataFrame) -> DataFrame:
     rules = rules.withColumn("host", host).where("host != ''")
     rules = rules.withColumn("path", F.expr("substring(rule, length(host) + 1)"))
     digest = F.sha2(F.concat_ws("\n", "host", "path"), 256)
-    return rules.select("rule", "verdict", F.length("path").alias("path_length"), digest.alias("digest")).withColumn(
+    return rules.select("rule", "verdict", label_count("host").alias("labels"), F.length("path").alias("path_length"), digest.alias("digest")).withColumn(
         "short", F.substring("digest", 1, PREFIX_DIGITS)
     )
 
@@ -54,16 +59,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     repeated or null: host and path alone decide.  Extra columns are ignored.
     """
     known = split_rules(rules)
-    # Only path lengths that occur in rules can match: a short list, whatever the number of rules.
-    lengths = F.array(*(F.lit(r[0]) for r in known.select("path_length").distinct().collect())).cast("array<int>")
+    # Only shapes that occur in rules can match: a short list, whatever the number of rules and the length of hosts.
+    found = known.select("labels", "path_length").distinct().collect()
+    shapes = F.array(*(F.struct(F.lit(r[0]).alias("labels"), F.lit(r[1]).alias("length")) for r in found)).cast("array<struct<labels:int,length:int>>")
     urls = pages.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    labels = F.split("host", r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     expressions = (
         urls.where("host != ''")
-        .withColumn("suffix", F.explode(suffixes))
-        .withColumn("length", F.explode(F.filter(lengths, lambda n: n <= F.length("path"))))
-        .select("host", "path", F.sha2(F.concat_ws("\n", "suffix", F.expr("substring(path, 1, length)")), 256).alias("full"))
+        .withColumns({"labels": label_count("host"), "path_length": F.length("path")})
+        .withColumn("shape", F.explode(F.filter(shapes, lambda s: (s["labels"] <= F.col("labels")) & (s["length"] <= F.col("path_length")))))
+        .withColumns({"suffix": F.expr("substring_index(host, '.', -shape.labels)"), "prefix": F.expr("substring(path, 1, shape.length)")})
+        .select("host", "path", F.sha2(F.concat_ws("\n", "suffix", "prefix"), 256).alias("full"))
         .withColumn("short", F.substring("full", 1, PREFIX_DIGITS))
     )
     hits = expressions.join(known, "short").where("full = digest")

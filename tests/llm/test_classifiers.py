@@ -8,7 +8,7 @@ import pytest
 
 from orderlens.llm.boosting import train
 from orderlens.llm.quality import STATISTICS, score_quality, text_statistics, train_quality_model
-from orderlens.llm.toxicity import score_toxicity, swap_terms, train_toxicity_model
+from orderlens.llm.toxicity import SparseRows, fit, score_toxicity, swap_terms, train_toxicity_model
 
 WORDS = "the river ran past a quiet mill where people met every morning to talk about weather bread and roads".split()
 ODD = [None, "", " \n", "a", "é" * 20000, "word " * 50000]
@@ -86,6 +86,51 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert len(odd) == len(ODD) and all(r.score < 0.5 for r in odd)
 
 
+def test_long_texts_without_sentence_ends_and_no_documents(spark):
+    rng = random.Random(9)
+    texts = [abusive(rng, "women", i % 2 == 0).replace(".", " ") * (20_000 if i < 2 else 1) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(300)], "doc_id long, label int")
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert (model.score(pa.array(texts[:20])) > 0.5).tolist() == [i % 2 == 0 for i in range(20)]
+    assert len(train_toxicity_model(documents(spark, texts).limit(0), labels).features) == 0
+
+
+def test_weights_agree_with_plain_gradient_descent():
+    rng = np.random.default_rng(3)
+    held, labels, counts = (rng.random((30, 4)) < 0.4).astype(float), rng.integers(0, 2, 30), rng.integers(1, 5, 30).astype(float)
+    swapped, sentences = rng.integers(-1, 2, (6, 4)).astype(float), rng.integers(1, 4, 6).astype(float)
+
+    def sparse(matrix):
+        return SparseRows(*np.nonzero(matrix), matrix[np.nonzero(matrix)], matrix.shape)
+
+    found = fit(sparse(held), labels, counts, sparse(swapped), sentences, penalty=2.0, ridge=0.01)
+    share = counts * np.where(labels == 1, 0.5 / counts[labels == 1].sum(), 0.5 / counts[labels == 0].sum())
+    weights, base = np.zeros(4), 0.0
+    for _ in range(40_000):
+        slope = share * (1 / (1 + np.exp(-(held @ weights + base))) - labels)
+        fair = swapped.T @ (sentences / sentences.sum() * (swapped @ weights))
+        weights, base = weights - 0.3 * (held.T @ slope + 2.0 * fair + 0.01 * weights), base - 0.3 * slope.sum()
+    assert np.allclose(found, [*weights, base], atol=1e-3)
+
+
+def walk(model, row):
+    """The score of one row, from node to node."""
+    total = model.base
+    for feature, threshold, value in zip(model.feature, model.threshold, model.value):
+        node = 0
+        while node < len(feature):
+            node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+        total += value[node - len(feature)]
+    return 1 / (1 + np.exp(-total))
+
+
+def test_trees_agree_with_a_row_by_row_walk():
+    rng = np.random.default_rng(5)
+    rows = rng.random((500, 4))
+    model = train(rows, (rows[:, 1] * rows[:, 3] > 0.2).astype(float))
+    assert np.allclose(model.score(rows), [walk(model, row) for row in rows])
+
+
 def test_toxicity_keeps_rare_signs_beside_a_text_copied_often(spark):
     """Insults of a few texts each count, however many words a much copied toxic text holds."""
     rng = random.Random(6)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -52,6 +53,18 @@ def test_null_ids(spark):
     assert kept_and_mixed(spark, rows) == [expected, expected]
 
 
+def test_other_columns_pass_through(spark, data_dir):
+    """Columns named like those that operators add keep their values, also in an empty table."""
+    tables = f"{data_dir}/sf0.001"
+    names = ["__text", "__score", "__row", "score", "scored_text", "row_hash", "kept_id", "kept_row", "count", "bits"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        assert stage(spark, docs.limit(0), tables).collect() == []
+        after = stage(spark, docs, tables)
+        assert number == 4 or after.columns == docs.columns
+        assert after.count() == after.where(" and ".join(f"`{c}` = concat('{c}', doc_id)" for c in names)).count() > 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_run_equals_itself(spark, data_dir):
     first, second = (corpus_pipeline.run(spark, f"{data_dir}/sf0.001") for _ in range(2))

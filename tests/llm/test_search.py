@@ -44,6 +44,13 @@ def test_nearest_of_few_or_no_vectors(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).collect() == []
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [2.0]), (4, [1.0]), (5, [3.0]), (6, [1.0, 1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in nearest_vectors(table, table, 1).collect())
+    assert got == [(1, 1, 2, 0.5), (2, 1, 1, 0.5), (3, 1, 5, 6.0), (4, 1, 5, 3.0), (5, 1, 3, 6.0)]
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]

@@ -11,6 +11,7 @@ URLS = [
     None, "", "no scheme.org/", "http://", "http:///path", "http://org/", "https://ORG", "https://org?/", "http://example.org/es/1",
     "http://WWW.Example.org/en/12?q=/", "http://example.org/en/2", "http://myexample.org/es/1", "ftp://a.com/x#y", "ftp://a.com/X", "http://z.a.com?u=http://example.org/es/",
     "http://user@b.net:80/", "http://b.net/", "http://.b.net/", "http://b.net./", "http://c.de/é/ü", "http://c.de/e", "a\n://x.org/\n", "x://y://org/", "http://" + "a." * 300 + "org/" + "p" * 5000,
+    "http://" + "a." * 50_000 + "example.org/es/",
 ]
 
 
