@@ -18,7 +18,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -73,7 +73,7 @@ class BytePairEncoder:
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special or ["\n"])) + ")").split
         self.tokens = {i: t.encode() for t, i in {**vocab, **self.special}.items()}
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.library = Tokenizer.from_str(tokenizer_json)
+        self.json = tokenizer_json
         self.byte_of = {c: b for b, c in enumerate(byte_characters())}
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
         self.inner = np.array([vocab[c] for c in byte_characters()], np.int64)
@@ -147,6 +147,11 @@ class BytePairEncoder:
         breaks = np.flatnonzero(symbols == WORD_BREAK)
         return np.append(0, breaks - np.arange(len(breaks))), symbols[symbols != WORD_BREAK]
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The ``tokenizers`` library's own encoder: large, and hardly ever needed."""
+        return Tokenizer.from_str(self.json)
+
     def split_by_library(self, word: str) -> list[str]:
         """The pieces of a word as the ``tokenizers`` library normalizes and splits it."""
         pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
