@@ -1,5 +1,6 @@
 """Structured Streaming jobs over arriving order and payment files."""
 
+from orderlens.streaming.decline_alerts import create_alert_state, read_alerts, start_unrecovered_decline_alerts
 from orderlens.streaming.ingest import (
     order_file_stream,
     payment_file_stream,
@@ -11,14 +12,17 @@ from orderlens.streaming.order_history import create_order_history, read_order_h
 from orderlens.streaming.report_stream import read_streamed_report, start_declined_legitimate_report_stream
 
 __all__ = [
+    "create_alert_state",
     "create_order_history",
     "order_file_stream",
     "payment_file_stream",
     "run_to_completion",
+    "read_alerts",
     "read_order_history",
     "read_streamed_report",
     "start_declined_legitimate_report_stream",
     "start_order_history",
     "start_order_ingest",
     "start_payment_ingest",
+    "start_unrecovered_decline_alerts",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from orderlens.schemas import ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.parts import PARTS, complete_merges, part_count, read_parts, touched_parts, write_parts
-from orderlens.streaming.ingest import order_file_stream
+from orderlens.streaming.ingest import logged_arrival, order_file_stream
 
 VALUES = [c for c in ORDER_COLUMNS if c != "order_id"]
 HISTORY_COLUMNS = [*ORDER_COLUMNS, "valid_from", "valid_to"]
@@ -85,10 +85,7 @@ def _batch_merger(path: str, arrivals: DataFrame | None):
             return  # merged before a stop, but not yet recorded in the stream's progress
         # A file's lines reach a task in order.
         arrived = batch.withColumn("row", F.monotonically_increasing_id()).where("order_id is not null")
-        if arrivals is not None:
-            logged = arrivals.select(F.col("file_name").alias("source_file"), F.col("arrived_at").alias("logged"))
-            arrived = arrived.join(logged, "source_file", "left").withColumn("arrived_at", F.coalesce("logged", "arrived_at"))
-        arrived = arrived.checkpoint()
+        arrived = logged_arrival(arrived, arrivals).checkpoint()
         parts = part_count(spark, path)
         touched = touched_parts(arrived, parts)
         if touched:
