@@ -25,6 +25,8 @@ from orderlens.llm.arrow_text import HASH_BASE, find_words
 from orderlens.llm.ragged import offsets_of
 
 SLICE_BYTES = 8 << 20
+# A small corpus has this many buckets whatever the session's settings, so that they never change a score.
+LEAST_BUCKETS = 256
 SMOOTHING = 20.0
 
 # Stand in for the hashes of the boundary between texts and of the count of all words.
@@ -195,14 +197,15 @@ def cross_entropy_difference(
 
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // slice_bytes))
+    n_buckets = max(LEAST_BUCKETS, -(-size // slice_bytes))
     # Documents without an id are dealt by their texts.
     place = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id"))
     texts = rows.select(F.pmod(F.coalesce(place, F.xxhash64("text")), F.lit(n_slices)).cast("int").alias("slice"), "doc_id", "text")
     ids = ids.select(F.pmod(place, F.lit(n_slices)).cast("int").alias("slice"), "doc_id")
 
-    counts = texts.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_count_slice(n_slices), _COUNTS)
+    counts = texts.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_count_slice(n_buckets), _COUNTS)
     sums = counts.groupBy("bucket").applyInArrow(_add_up, _SUMS)
     found = sums.unionByName(ids, allowMissingColumns=True)
     result = f"doc_id {id_type.simpleString()}, n_words long, target_loss double, background_loss double, score double"
     schema = spark.createDataFrame([], result).toArrow().schema
-    return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(_score_slice(n_slices, schema), result)
+    return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(_score_slice(n_buckets, schema), result)
