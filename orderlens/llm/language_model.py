@@ -11,6 +11,8 @@ into slices of a few megabytes.  Each slice sends its distinct words and pairs,
 with their counts, to buckets by hash; a bucket adds up the counts of all slices
 and returns to each slice the sums of just the words and pairs it asked about.
 A frequent word costs its bucket one entry per slice, however often it occurs.
+Beyond a few thousand slices a bucket adds up in two steps, first within sets of
+slices and then over the sets, so that no task reads an entry from every slice.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from orderlens.llm.ragged import offsets_of
 SLICE_BYTES = 8 << 20
 # A small corpus has this many buckets whatever the session's settings, so that they never change a score.
 LEAST_BUCKETS = 256
+# Slices whose counts one task adds up.
+SET_SLICES = 4096
 SMOOTHING = 20.0
 
 # Stand in for the hashes of the boundary between texts and of the count of all words.
@@ -34,6 +38,8 @@ BOUNDARY, ALL_WORDS = 1, np.uint64(0)
 
 _COUNTS = "slice int, bucket int, grams array<int>, every array<int>, wanted array<int>"
 _SUMS = "slice int, bucket int, every array<float>, wanted array<float>"
+# Sums of a set of slices may exceed 32 bits.
+_SET_COUNTS = "slice int, bucket int, grams array<int>, every array<double>, wanted array<double>"
 
 
 def _mix(hashes: np.ndarray) -> np.ndarray:
@@ -133,6 +139,32 @@ def _add_up(asked: pa.Table) -> pa.Table:
     return pa.table({"slice": asked["slice"], "bucket": asked["bucket"], "every": sums[0], "wanted": sums[1]})
 
 
+def _add_up_set(asked: pa.Table) -> pa.Table:
+    """Sums of one set of slices, in the form of a slice's own counts; ``slice`` is the number of the set."""
+    grams, place = np.unique(_flat(asked["grams"]), return_inverse=True)
+    sums = [_lists(np.array([0, len(grams)]), np.bincount(place, _flat(asked[c]), len(grams))) for c in ("every", "wanted")]
+    return pa.table({"slice": asked["set"][:1], "bucket": asked["bucket"][:1], "grams": _lists(np.array([0, len(grams)]), grams), "every": sums[0], "wanted": sums[1]})
+
+
+def _answer_set(asked: pa.Table, sums: pa.Table) -> pa.Table:
+    """Hand the sums over all sets, which follow the set's sorted words and pairs, to each slice of the set."""
+    _, place = np.unique(_flat(asked["grams"]), return_inverse=True)
+    offsets = offsets_of(pc.list_value_length(asked["grams"]).to_numpy())
+    found = [_lists(offsets, _flat(sums[c])[place]) for c in ("every", "wanted")]
+    return pa.table({"slice": asked["slice"], "bucket": asked["bucket"], "every": found[0], "wanted": found[1]})
+
+
+def _add_up_buckets(counts: DataFrame, n_slices: int) -> DataFrame:
+    """Sums of every bucket for each slice that asked, added up by sets of slices where there are many."""
+    n_sets = -(-n_slices // SET_SLICES)
+    if n_sets == 1:
+        return counts.groupBy("bucket").applyInArrow(_add_up, _SUMS)
+    counts = counts.withColumn("set", F.pmod("slice", F.lit(n_sets)))
+    of_sets = counts.groupBy("bucket", "set").applyInArrow(_add_up_set, _SET_COUNTS)
+    sums = of_sets.groupBy("bucket").applyInArrow(_add_up, _SUMS).withColumnRenamed("slice", "set")
+    return counts.groupBy("bucket", "set").cogroup(sums.groupBy("bucket", "set")).applyInArrow(_answer_set, _SUMS)
+
+
 def document_losses(grams: Grams, every: np.ndarray, wanted: np.ndarray, listed: np.ndarray) -> list[np.ndarray]:
     """Mean loss per word of each text, in nats, by the target and by the background model.
 
@@ -204,8 +236,7 @@ def cross_entropy_difference(
     ids = ids.select(F.pmod(place, F.lit(n_slices)).cast("int").alias("slice"), "doc_id")
 
     counts = texts.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_count_slice(n_buckets), _COUNTS)
-    sums = counts.groupBy("bucket").applyInArrow(_add_up, _SUMS)
-    found = sums.unionByName(ids, allowMissingColumns=True)
+    found = _add_up_buckets(counts, n_slices).unionByName(ids, allowMissingColumns=True)
     result = f"doc_id {id_type.simpleString()}, n_words long, target_loss double, background_loss double, score double"
     schema = spark.createDataFrame([], result).toArrow().schema
     return texts.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(_score_slice(n_buckets, schema), result)

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orderlens.llm import nearest
+from orderlens.llm import language_model, nearest
 from orderlens.llm.language_model import SMOOTHING, cross_entropy_difference
 from orderlens.llm.nearest import nearest_vectors
 from orderlens.llm.order_min_hash import add_fingerprints, likeness
+from orderlens.tables import read_table
 
 
 @pytest.mark.parametrize("block", [16_384, 150])
@@ -69,8 +70,9 @@ def test_fingerprints_follow_edits(spark):
     assert add_fingerprints(docs.limit(0), {"a": "c"}).collect() == []
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 20, 8])
-def test_language_models_match_plain_counts(spark, slice_bytes):
+@pytest.mark.parametrize("slice_bytes, set_slices", [(1 << 20, 4096), (8, 4096), (8, 3)])
+def test_language_models_match_plain_counts(spark, monkeypatch, slice_bytes, set_slices):
+    monkeypatch.setattr(language_model, "SET_SLICES", set_slices)
     texts = {0: None, 1: "", 2: "a b a b c", 3: "A  B\nrare", 4: "c c c", 5: "b a " * 30, 6: "c c a", 7: "c c a", None: "a c"}
     wanted = [4, 6, 6, 99, None]
 
@@ -107,3 +109,16 @@ def test_language_models_match_plain_counts(spark, slice_bytes):
     assert got[7].score < 0 < got[5].score
     assert {r.score for r in cross_entropy_difference(docs, ids.limit(0)).collect()} == {0}
     assert cross_entropy_difference(docs.limit(0), ids).collect() == []
+
+
+def test_language_models_do_not_depend_on_partitions(spark, data_dir):
+    docs = read_table(spark, str(data_dir / "sf0.001"), "documents")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    scores = []
+    try:
+        for partitions in (3, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append(sorted(cross_entropy_difference(docs, docs.where("doc_id % 3 = 0")).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
