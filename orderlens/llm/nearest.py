@@ -2,8 +2,9 @@
 
 Every vector is turned by one random rotation and stored as the signs of its
 coordinates, with two numbers that correct the inner products estimated from
-them and bound their error (RaBitQ, Gao and Long, 2024).  Only vectors whose
-bound reaches the best ones found are compared in full precision.
+them and bound their error (RaBitQ, Gao and Long, 2024).  The likeliest few
+by these estimates are compared in full precision first; of the others, only
+those whose bound reaches the best ones found.
 
 Queries and vectors meet in blocks: each task holds one block of either, so
 memory stays bounded, and only the nearest of each block are passed on.
@@ -24,6 +25,8 @@ VECTOR_BLOCK = 16_384
 QUERY_BLOCK = 2_048
 # Deviations of the estimate that its bound allows for; beyond it lies about one in a thousand.
 DEVIATIONS = 3.0
+# Vectors compared first for each one asked for, so that the best of them are hard to reach.
+LIKELY = 8
 SEED = 11
 
 
@@ -63,16 +66,18 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.nda
     turn = rotation(vectors.shape[1])
     codes = OneBitCodes(vectors, turn)
     turned = queries.astype(np.float32) @ turn
+    rest = max(len(ids) - LIKELY * (count + 1), 0)
     found = []
     for start in range(0, len(queries), 64):
         guess, error = codes.estimate(turned[start : start + 64])
-        low = guess - error
-        # One more than asked for, since the query itself may be among them.
-        kept = min(count + 1, len(ids))
-        reach = np.partition(low, len(ids) - kept, axis=1)[:, len(ids) - kept]
-        for i, near in enumerate(guess + error >= reach[:, None], start):
-            at = np.flatnonzero(near)
-            at = at[ids[at] != query_ids[i]]
+        likely = np.argpartition(guess, rest, axis=1)[:, rest:]
+        for i, (highest, first) in enumerate(zip(guess + error, likely), start):
+            others = ids != query_ids[i]
+            first = first[others[first]]
+            reach = np.sort((vectors[first] * queries[i]).sum(axis=1))[-count:]
+            near = highest >= reach[0] if len(reach) == count else np.ones(len(ids), bool)
+            near[first] = True
+            at = np.flatnonzero(near & others)
             scores = (vectors[at] * queries[i]).sum(axis=1)
             best = np.lexsort((ids[at], -scores))[:count]
             found.append((np.full(len(best), query_ids[i]), ids[at][best], scores[best]))
