buyer_erasure: read tables less often when erasing buyers

Symptom: Erasing buyers read each table once to look for very frequent order ids, again to filter it, and the new copy once more to count it; file lines were parsed in full for the first of these, and all tables were shuffled even for a short list of erased orders.
Evidence: Over 0.10 GB buyer_erasure read 19.9 million rows and took 770 CPU seconds a GB. Over 0.01 GB it read 1.99 million rows and shuffled 36 MB, as Spark planned the joins by the size of the source tables and not of the list.
Fix: Store the list of erased orders so that Spark knows its size; where Spark broadcasts it, don't look for frequent ids. Otherwise take the sample before computing keys, from the filtered table only. Count rows while writing them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1268 -> 1063 s, shuffle 3.55 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5298 -> 3812 s, shuffle 21.64 -> 21.63 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 21.20 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 808 -> 808 MB; with hot keys, at 1 GB of input CPU 1248 -> 1081 s, shuffle 3.53 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.52 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -32,31 +32,49 @@ class HotKeys:
         return bool(self.left or self.right)
 
 
+def is_broadcast(side: DataFrame) -> bool:
+    """Whether Spark takes a join side for so small that it sends it to every task instead of shuffling both."""
+    size = side.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def find_hot_keys(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    key: str | Column,
     max_rows_per_task: int = 1_000_000,
     fraction: float = 0.01,
     seed: int = 17,
+    how: str = "inner",
 ) -> HotKeys:
     """Keys of either side with more rows than one join task should take.
 
-    One Spark job: the key columns of both sides are sampled (``fraction``
-    of the rows), counted per (side, key) with partial aggregation, and only
+    One Spark job: both sides are sampled (``fraction`` of the rows), the keys
+    of these rows are counted per (side, key) with partial aggregation, and only
     keys whose estimated count exceeds half of ``max_rows_per_task`` come
     back: at most two per ``max_rows_per_task`` rows of input.  Each gets
     ``ceil(estimate / max_rows_per_task)`` salt buckets.  Keys that are not
     returned simply take the ordinary join path, so the estimate only steers
     balance, never the result.  A key hot on both sides is split on both.
+
+    For the joins ``left_semi`` and ``left_anti`` only keys hot on the left
+    count, and ``key`` may be an expression over the left rows.  Give ``right``
+    as it is joined: if Spark broadcasts it, no key gathers in one task, and
+    nothing is read here.
     """
-    k = F.col(key)
-    tagged = left.where(k.isNotNull()).select(F.lit("left").alias("_side"), k.alias("_k")).unionByName(
-        right.where(k.isNotNull()).select(F.lit("right").alias("_side"), k.alias("_k"))
-    )
+    if how != "inner" and is_broadcast(right):
+        return HotKeys()
+    k = F.col(key) if isinstance(key, str) else key
+
+    def sampled(side: DataFrame, name: str) -> DataFrame:
+        return side.sample(fraction=fraction, seed=seed).select(F.lit(name).alias("_side"), k.alias("_k"))
+
+    tagged = sampled(left, "left")
+    if how == "inner":
+        tagged = tagged.unionByName(sampled(right, "right"))
     threshold = max(1, int(max_rows_per_task * fraction / 2))
     counted = (
-        tagged.sample(fraction=fraction, seed=seed)
+        tagged.where("_k is not null")
         .groupBy("_side", "_k")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= threshold)

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from orderlens import tables
 from orderlens.functions.feed_lines import is_blank, order_line_typed_fields, payment_line_records
 from orderlens.operators.skew import find_hot_keys, salted_join
 from orderlens.plans.feeds import complete_loads, read_store
-from orderlens.session import prunable_timestamps
+from orderlens.sources.files import write_report
 
 _KEY = "_erased_key"
 
@@ -41,20 +43,19 @@ def erased_orders(orders: DataFrame, order_lines: DataFrame, customer_ids: Itera
 
 def _without(rows: DataFrame, key: Column, erased: DataFrame) -> DataFrame:
     # One order may have a large share of all payments.
-    keyed = rows.withColumn(_KEY, key)
-    return salted_join(keyed, erased, _KEY, find_hot_keys(keyed.select(_KEY), erased, _KEY), "left_anti").select(*rows.columns)
+    hot = find_hot_keys(rows, erased, key, how="left_anti")
+    return salted_join(rows.withColumn(_KEY, key), erased, _KEY, hot, "left_anti").select(*rows.columns)
 
 
 def erase_order_rows(orders: DataFrame, erased: DataFrame, customer_ids: Iterable[int]) -> DataFrame:
     """Order rows that name neither a buyer nor an erased order."""
-    return _without(orders.where(~_is_buyer(F.col("customer_id"), customer_ids)), loose_key("order_id"), erased)
+    return _without(orders, loose_key("order_id"), erased).where(~_is_buyer(F.col("customer_id"), customer_ids))
 
 
 def erase_order_lines(lines: DataFrame, erased: DataFrame, customer_ids: Iterable[int]) -> DataFrame:
     """Lines of order files that name neither a buyer nor an erased order; a file's first line may hold data too."""
-    read = lines.withColumn("_fields", order_line_typed_fields("line"))
-    others = read.where(~_is_buyer(F.col("_fields.customer_id"), customer_ids))
-    return _without(others, loose_key("_fields.order_id"), erased).drop("_fields")
+    fields = order_line_typed_fields("line")
+    return _without(lines, loose_key(fields["order_id"]), erased).where(~_is_buyer(fields["customer_id"], customer_ids))
 
 
 def erase_payment_rows(payments: DataFrame, erased: DataFrame) -> DataFrame:
@@ -70,15 +71,25 @@ def erase_payment_lines(lines: DataFrame, erased: DataFrame) -> DataFrame:
     quoted = F.split("line", '"', -1)
     quoted = F.slice(quoted, 2, F.greatest(F.size(quoted) - 2, F.lit(0)))
     named = F.transform(F.concat(quoted, F.transform(payment_line_records("line"), lambda r: r["id_pedido"])), loose_key)
-    named = lines.select("file_name", "line_no", F.explode(F.array_distinct(named)).alias(_KEY)).where(f"{_KEY} is not null")
-    hot = find_hot_keys(named.select(_KEY), erased, _KEY)
+    named = F.explode(F.array_distinct(named))
+    hot = find_hot_keys(lines, erased, named, how="left_semi")
+    named = lines.select("file_name", "line_no", named.alias(_KEY)).where(f"{_KEY} is not null")
     found = salted_join(named, erased, _KEY, hot, "left_semi").select("file_name", "line_no").distinct()
     return lines.join(found, ["file_name", "line_no"], "left_anti")
 
 
-def _write_once(rows: DataFrame, path: str) -> None:
-    with prunable_timestamps(rows.sparkSession):
-        rows.write.parquet(f"{path}/load-{uuid.uuid4().hex}")
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, stored while the block runs.
+
+    Spark plans joins with stored rows by their own size, otherwise by that of the tables they come from.
+    """
+    rows = rows.checkpoint().persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def erase_buyers(spark: SparkSession, tables_dir: str, reports_path: str, target_dir: str, customer_ids: Iterable[int]) -> DataFrame:
@@ -97,16 +108,18 @@ def erase_buyers(spark: SparkSession, tables_dir: str, reports_path: str, target
     buyers = list(customer_ids)
     names = ["order_records", "payment_records", "order_feed_lines", "payment_feed_lines"]
     orders, payments, order_lines, payment_lines = before = [tables.read_table(spark, tables_dir, name) for name in names]
-    erased = erased_orders(orders, order_lines, buyers).checkpoint()
-    kept = {
-        "order_records": lambda: erase_order_rows(orders, erased, buyers),
-        "payment_records": lambda: erase_payment_rows(payments, erased),
-        "order_feed_lines": lambda: erase_order_lines(order_lines, erased, buyers),
-        "payment_feed_lines": lambda: erase_payment_lines(payment_lines, erased),
-        "reports": lambda: erase_payment_rows(spark.read.parquet(reports_path), erased),
-    }
-    for name, rows in kept.items():
-        if not complete_loads(spark, f"{target_dir}/{name}"):
-            _write_once(rows(), f"{target_dir}/{name}")
-    counts = [(name, rows.count(), read_store(spark, f"{target_dir}/{name}").count()) for name, rows in zip(names, before)]
-    return spark.createDataFrame([(name, n, n - left) for name, n, left in counts], "store string, rows_before long, rows_erased long")
+    left = {}
+    with sized(erased_orders(orders, order_lines, buyers)) as erased:
+        kept = {
+            "order_records": lambda: erase_order_rows(orders, erased, buyers),
+            "payment_records": lambda: erase_payment_rows(payments, erased),
+            "order_feed_lines": lambda: erase_order_lines(order_lines, erased, buyers),
+            "payment_feed_lines": lambda: erase_payment_lines(payment_lines, erased),
+            "reports": lambda: erase_payment_rows(spark.read.parquet(reports_path), erased),
+        }
+        for name, rows in kept.items():
+            store = f"{target_dir}/{name}"
+            done = complete_loads(spark, store)
+            left[name] = read_store(spark, store).count() if done else write_report(rows(), f"{store}/load-{uuid.uuid4().hex}")
+    counts = [(name, rows.count()) for name, rows in zip(names, before)]
+    return spark.createDataFrame([(name, n, n - left[name]) for name, n in counts], "store string, rows_before long, rows_erased long")

@@ -7,12 +7,21 @@ from pathlib import Path
 import pytest
 
 from orderlens import tables
-from orderlens.plans.erasure import erase_buyers, erase_order_lines, erase_payment_lines, erased_orders
+from orderlens.plans.erasure import (
+    erase_buyers,
+    erase_order_lines,
+    erase_order_rows,
+    erase_payment_lines,
+    erase_payment_rows,
+    erased_orders,
+    sized,
+)
 from orderlens.plans.feeds import read_store, typed_order_lines
 from orderlens.plans.table_reports import declined_legitimate_report_by_year
 from orderlens.functions.feed_lines import payment_line_records
+from orderlens.session import setting
 from orderlens.sources.files import write_report_by_year
-from tests.fixtures import orders_df
+from tests.fixtures import orders_df, payments_df
 
 NAMES = ["order_records", "payment_records", "order_feed_lines", "payment_feed_lines"]
 
@@ -74,7 +83,8 @@ def test_a_stopped_run_is_completed_and_another_erases_nothing(spark, data_dir,
     assert [erased for _, _, erased in erase(f"{tmp_dir}/tables", f"{tmp_dir}/left", f"{tmp_dir}/again")] == [0] * 4
 
 
-def test_odd_keys(spark):
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_odd_keys(spark, threshold):
     # Lines made up for the test, some deliberately broken.
     order_lines = ["A;P;1;1;2025-01-01;SP;7", " b ;P;1;1;2025-01-01;SP;8", " ;P;1;1;2025-01-01;SP;7", ";;;;;;7", "", "c;P", "É;P;1;1;;SP;7"]
     payment_lines = ['{"id_pedido": " a "}', '{"id_pedido": "A', '{"x": "B", "id', '{"id_pedido": "\\u0041"}', '{"id_pedido": " "}', "", '"', "A", '{"id_pedido": "é"}', '[{}, {"id_pedido": "b"}]']
@@ -82,7 +92,18 @@ def test_odd_keys(spark):
         spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string") for lines in (order_lines, payment_lines)
     )
     orders = orders_df(spark, [("B", None, None, None, None, None, 7), (None, None, None, None, None, None, 7), ("c", None, None, None, None, None, None)])
-    erased = erased_orders(orders, order_lines, [7])
-    assert {r[0] for r in erased.collect()} == {"a", "b", "É"}
-    assert sorted(r.line_no for r in erase_order_lines(order_lines, erased, [7]).collect()) == [4, 5]
-    assert sorted(r.line_no for r in erase_payment_lines(payment_lines, erased).collect()) == [1, 4, 5, 6, 7, 8]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold), sized(erased_orders(orders, order_lines, [7])) as erased:
+        assert {r[0] for r in erased.collect()} == {"a", "b", "É"}
+        assert sorted(r.line_no for r in erase_order_lines(order_lines, erased, [7]).collect()) == [4, 5]
+        assert sorted(r.line_no for r in erase_payment_lines(payment_lines, erased).collect()) == [1, 4, 5, 6, 7, 8]
+        assert [r.order_id for r in erase_order_rows(orders, erased, [7]).collect()] == ["c"]
+
+
+def test_tables_are_not_shuffled_for_a_short_list_of_orders(spark):
+    orders = orders_df(spark, [("a", None, None, None, None, None, 7), ("b", None, None, None, None, None, 8)])
+    order_lines = spark.createDataFrame([], "file_name string, line_no long, line string")
+    payments = payments_df(spark, [("A ", "CARD", 1.0, True, None), ("b", "CARD", 1.0, True, None), (None, "CARD", 1.0, True, None)] * 2)
+    with sized(erased_orders(orders, order_lines, [7])) as erased:
+        left = erase_payment_rows(payments, erased)
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+        assert Counter(r.order_id for r in left.collect()) == {"b": 2, None: 2}

@@ -27,6 +27,16 @@ def test_find_hot_keys_on_both_sides(spark):
     assert not find_hot_keys(left, right, "order_id", max_rows_per_task=10_000, fraction=1.0)
 
 
+def test_semi_and_anti_joins_look_for_hot_keys_on_the_left_only(spark):
+    left, right = _sides(spark)
+    for how in ("left_semi", "left_anti"):
+        hot = find_hot_keys(left, right, F.upper("order_id"), max_rows_per_task=150, fraction=1.0, how=how)
+        assert hot == HotKeys(left={"HOTL": 3})
+        # Spark knows that this side is short and broadcasts it.
+        short = spark.range(3).select(F.col("id").cast("string").alias("order_id"))
+        assert not find_hot_keys(left, short, "order_id", max_rows_per_task=150, fraction=1.0, how=how)
+
+
 def test_salted_join_gives_the_plain_join(spark):
     left, right = _sides(spark)
     hot = find_hot_keys(left, right, "order_id", max_rows_per_task=150, fraction=1.0)
