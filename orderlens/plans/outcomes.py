@@ -79,17 +79,23 @@ def buyer_return_after_decline(spark: SparkSession, tables_dir: str, days: int =
     with very many orders is never gathered: two numbers per period tell.
     """
     span = days * DAY_MICROS
+    placed = F.unix_micros("created_at")
+    period = F.floor(placed / F.lit(float(span)))
     orders = tables.order_records(spark, tables_dir).where("order_id is not null and customer_id is not null and created_at is not null")
     orders = orders.groupBy("customer_id", "order_id").agg(F.min("created_at").alias("created_at"))
-    orders = orders.withColumn("placed", F.unix_micros("created_at")).withColumn("period", F.expr(f"floor(placed / {span}D)").cast("long"))
-    periods = orders.groupBy("customer_id", "period").agg(F.min("placed").alias("first"), F.max("placed").alias("last"))
-    following = periods.select("customer_id", (F.col("period") - 1).alias("period"), F.col("first").alias("next_first"))
-    periods = periods.select("customer_id", "period", "last").join(following, ["customer_id", "period"], "left")
-
-    attempts = attempt_outcomes(tables.payment_records(spark, tables_dir)).where("paid or declined_legitimate")
-    returned = (F.col("placed") < F.col("last")) | F.coalesce(F.col("next_first") <= F.col("placed") + span, F.lit(False))
-    judged = orders.join(attempts, "order_id").join(periods, ["customer_id", "period"])
-    counted = judged.groupBy(utc_month("created_at").alias("order_month"), _outcome().alias("outcome")).agg(
+    # Every order counts in its own period, and as one of the next period in the period before.
+    none = F.lit(None)
+    seen = F.stack(F.lit(2), period, placed, none, period - 1, none, placed).alias("period", "placed", "next")
+    periods = orders.select("customer_id", seen).groupBy("customer_id", "period").agg(F.max("placed").alias("last"), F.min("next").alias("next_first"))
+
+    # Other attempts give no outcome that is counted here.
+    attempts = tables.payment_records(spark, tables_dir).where("approved or not fraud_check.is_fraud")
+    attempts = attempt_outcomes(attempts).where("paid or declined_legitimate")
+    outcome = F.when(F.col("paid"), "paid").otherwise("lost_legitimate")
+    judged = orders.join(attempts, "order_id").select("customer_id", "created_at", period.alias("period"), outcome.alias("outcome"))
+    judged = judged.join(periods, ["customer_id", "period"])
+    returned = (placed < F.col("last")) | F.coalesce(F.col("next_first") <= placed + span, F.lit(False))
+    counted = judged.groupBy(utc_month("created_at").alias("order_month"), "outcome").agg(
         F.count("*").alias("orders"), F.count_if(returned).alias("returned_orders")
     )
     return counted.withColumn("return_share", F.col("returned_orders") / F.col("orders"))
