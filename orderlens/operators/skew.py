@@ -12,8 +12,11 @@ only that key's rows on the other side, so no task takes more than about
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -32,6 +35,20 @@ class HotKeys:
         return bool(self.left or self.right)
 
 
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, stored while the block runs.
+
+    Spark plans joins with stored rows by their own size, otherwise by that of the tables they come from.
+    """
+    rows = rows.checkpoint().persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def is_broadcast(side: DataFrame) -> bool:
     """Whether Spark takes a join side for so small that it sends it to every task instead of shuffling both."""
     size = side.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -8,16 +8,14 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import tables
 from orderlens.functions.feed_lines import is_blank, order_line_typed_fields, payment_line_records
-from orderlens.operators.skew import find_hot_keys, salted_join
+from orderlens.operators.skew import find_hot_keys, salted_join, sized
 from orderlens.plans.feeds import complete_loads, read_store
 from orderlens.sources.files import write_report
 
@@ -78,20 +76,6 @@ def erase_payment_lines(lines: DataFrame, erased: DataFrame) -> DataFrame:
     return lines.join(found, ["file_name", "line_no"], "left_anti")
 
 
-@contextmanager
-def sized(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, stored while the block runs.
-
-    Spark plans joins with stored rows by their own size, otherwise by that of the tables they come from.
-    """
-    rows = rows.checkpoint().persist(StorageLevel.DISK_ONLY)
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def erase_buyers(spark: SparkSession, tables_dir: str, reports_path: str, target_dir: str, customer_ids: Iterable[int]) -> DataFrame:
     """Write the four order and payment tables and the yearly reports without the given buyers.
 

@@ -30,7 +30,7 @@ from orderlens.functions.feed_lines import (
     payment_line_rejection,
 )
 from orderlens.functions.timestamps import parse_order_timestamp
-from orderlens.operators.skew import HotKeys, salted_join
+from orderlens.operators.skew import HotKeys, salted_join, sized
 from orderlens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from orderlens.session import prunable_timestamps, setting
 from orderlens.sources.files import typed_orders, typed_payments
@@ -142,7 +142,7 @@ def new_files(lines: DataFrame, path: str) -> DataFrame:
     if loads:
         lists = ["/files-".join(load.rsplit("/load-", 1)) for load in loads]
         files = files.join(lines.sparkSession.read.parquet(*lists), "file_name", "left_anti")
-    return files.checkpoint()
+    return files
 
 
 def _quarantine(
@@ -156,8 +156,8 @@ def _quarantine(
         F.col("file_name").alias("source_file"), *LINE_KEYS, "reason", "line"
     )
     for rows, path in ((valid, store_path), (rejected, quarantine_path)):
-        files = new_files(classified, path)
-        write_load(rows.join(files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi"), files, path)
+        with sized(new_files(classified, path)) as files:
+            write_load(rows.join(files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi"), files, path)
     return classified.select(*LINE_KEYS, "status", "reason")
 
 
@@ -246,12 +246,12 @@ def append_payment_lines(spark: SparkSession, lines: DataFrame, store_path: str)
     (``redelivered_files`` lists such files).  The session needs a checkpoint
     folder.
     """
-    files = new_files(lines, store_path)
-    n_files = files.count()
-    if n_files:
-        fresh = parse_payment_lines(lines.join(files, "file_name", "left_semi"))
-        write_load(fresh.select(*PAYMENT_COLUMNS, F.col("file_name").alias("source_file")), files, store_path)
-    return n_files
+    with sized(new_files(lines, store_path)) as files:
+        n_files = files.count()
+        if n_files:
+            fresh = parse_payment_lines(lines.join(files, "file_name", "left_semi"))
+            write_load(fresh.select(*PAYMENT_COLUMNS, F.col("file_name").alias("source_file")), files, store_path)
+        return n_files
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def merge_orders(spark: SparkSession, path: str, feed_rows: DataFrame) -> int:
     touched = touched_parts(latest, parts)
     if touched:
         stored = read_parts(spark, path, ORDER_SCHEMA, touched)
-        hot = find_hot_keys(stored.select("order_id"), latest.select("order_id"), "order_id")
+        hot = find_hot_keys(stored.select("order_id"), latest.select("order_id"), "order_id", how="left_anti")
         write_parts(replace_orders(stored, latest, hot), path, parts, max(complete_merges(spark, path)) + 1)
     return len(touched)
 
