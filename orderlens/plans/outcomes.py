@@ -83,10 +83,11 @@ def buyer_return_after_decline(spark: SparkSession, tables_dir: str, days: int =
     period = F.floor(placed / F.lit(float(span)))
     orders = tables.order_records(spark, tables_dir).where("order_id is not null and customer_id is not null and created_at is not null")
     orders = orders.groupBy("customer_id", "order_id").agg(F.min("created_at").alias("created_at"))
-    # Every order counts in its own period, and as one of the next period in the period before.
+    periods = orders.groupBy("customer_id", period.alias("period")).agg(F.min(placed).alias("first"), F.max(placed).alias("last"))
+    # Each period also tells the one before it when the next order came.
     none = F.lit(None)
-    seen = F.stack(F.lit(2), period, placed, none, period - 1, none, placed).alias("period", "placed", "next")
-    periods = orders.select("customer_id", seen).groupBy("customer_id", "period").agg(F.max("placed").alias("last"), F.min("next").alias("next_first"))
+    told = F.stack(F.lit(2), "period", "last", none, F.col("period") - 1, none, "first").alias("period", "last", "next_first")
+    periods = periods.select("customer_id", told).groupBy("customer_id", "period").agg(F.max("last").alias("last"), F.min("next_first").alias("next_first"))
 
     # Other attempts give no outcome that is counted here.
     attempts = tables.payment_records(spark, tables_dir).where("approved or not fraud_check.is_fraud")
